@@ -91,3 +91,25 @@ def rank_within(df: DataFrame, keys: list[str], order: str, name: str = "occurre
     return numbered.join(pk, cond).select(
         *[F.col(c) for c in df.columns], (F.col("__g") - F.col("__start") + 1).cast("long").alias(name)
     )
+
+
+def number_rows(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Add ``name`` = 1..N in storage order, without sorting or a single-partition window.
+
+    Each partition is numbered locally and shifted by the sizes of the partitions
+    before it. The numbered rows are checkpointed, so reading the result twice
+    (or recomputing a lost task) gives the same numbers.
+    """
+    staged = df.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    staged = storage.cut_lineage(staged)
+    counts = staged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(
+        _PID,
+        F.coalesce(F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
+    )
+    local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
+    return (
+        staged.join(F.broadcast(offsets), _PID)
+        .withColumn(name, (local + F.col("__off") + 1).cast("long"))
+        .drop(_PID, _MID, "__off")
+    )
