@@ -101,3 +101,8 @@ def table_location(spark: SparkSession, name: str) -> str | None:
         if r[0] == "Location":
             return r[1]
     return None
+
+
+def new_output_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's written files, under the session warehouse."""
+    return _join(warehouse_root(spark), "_exports", job, f"run-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
