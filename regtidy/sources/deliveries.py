@@ -173,6 +173,6 @@ def parse_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def text_files(spark, path: str) -> DataFrame:
     """Each file under ``path`` as one row ``(file_id, conteudo)``, for parsing written exports back."""
-    return spark.read.option("wholetext", True).text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.xxhash64(F.input_file_name()).alias("file_id"), F.col("value").alias("conteudo")
     )
