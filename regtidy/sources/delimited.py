@@ -24,6 +24,9 @@ from regtidy.functions.cells import NULL_TEXT, escape_null_text
 SEPARATORS = {"csv": ",", "tsv": "\t", "ssv": ";", "psv": "\U0001F4A9"}
 CRLF = "\r\n"
 
+# Rows per written part file; keeps every file small enough to be read back as one value.
+MAX_ROWS_PER_FILE = 5_000
+
 
 def _regex_class_escape(s: str) -> str:
     return "".join("\\" + ch if ch in "\\^]-[" else ch for ch in s)
@@ -50,26 +53,38 @@ def delimited_lines(df: DataFrame, fmt: str = "csv") -> DataFrame:
     return df.select(F.concat_ws(sep, *fields).alias("value"))
 
 
-def _with_header(header: str):
+def _with_headers(header: str, rows_per_file: int):
+    """Insert the header before every ``rows_per_file`` data lines of a partition.
+
+    The writer cuts files every ``rows_per_file + 1`` lines, so each part file
+    starts with exactly one header.
+    """
+
     def prepend(batches):
         import pandas as pd
 
-        first = True
+        seen = 0
         for batch in batches:
-            if first:
-                batch = pd.concat([pd.DataFrame({"value": [header]}), batch], ignore_index=True)
-                first = False
-            yield batch
+            out = []
+            for v in batch["value"].tolist():
+                if seen % rows_per_file == 0:
+                    out.append(header)
+                out.append(v)
+                seen += 1
+            yield pd.DataFrame({"value": out})
 
     return prepend
 
 
-def write_delimited(df: DataFrame, path: str, fmt: str = "csv", line_sep: str = CRLF) -> None:
+def write_delimited(df: DataFrame, path: str, fmt: str = "csv", line_sep: str = CRLF,
+                    rows_per_file: int | None = None) -> None:
     """Write ``df`` as delimited part files, each starting with the header line."""
     sep = SEPARATORS[fmt]
+    n = rows_per_file or MAX_ROWS_PER_FILE
     header = sep.join(format_field_name(f.name, sep) for f in df.schema.fields)
-    lines = delimited_lines(df, fmt).mapInPandas(_with_header(header), "value string")
-    lines.write.mode("errorifexists").option("lineSep", line_sep).text(path)
+    lines = delimited_lines(df, fmt).mapInPandas(_with_headers(header, n), "value string")
+    # Bounded part files: each is later read back whole as one value.
+    lines.write.mode("errorifexists").option("lineSep", line_sep).option("maxRecordsPerFile", n + 1).text(path)
 
 
 def format_field_name(name: str, sep: str) -> str:

@@ -28,8 +28,10 @@ DELIVERY_FIELDS = (
 RECORD_COLUMNS = ["file_id", "registro", *DELIVERY_FIELDS]
 QUARANTINE_COLUMNS = ["file_id", "registro", "formato", "motivo"]
 
-# A record: quoted strings (closed, or an unterminated one running to the end) and plain characters, then a line end.
-_RECORD = r'((?:"(?:[^"]|"")*"|"(?:[^"]|"")*$|[^"\r\n])*)(?:\r?\n|$)'
+# A record: plain characters and quoted strings (closed, or an unterminated one running to the end), then a line end.
+# Written as "unrolled" loops with possessive quantifiers so the regex engine iterates instead of recursing.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_RECORD = r'([^"\r\n]*+(?:' + _QUOTED + r'(?:"|$)[^"\r\n]*+)*+)(?:\r?\n|$)'
 
 
 def _quoted(sep: str) -> str:
@@ -55,7 +57,7 @@ def split_fields(record: Column, sep: str) -> Column:
     """
     q = _quoted(sep)
     plain = "[^\"" + "".join("\\t" if ch == "\t" else ch for ch in sep) + "]*"
-    pattern = f'(?:(?<={q})|^)("(?:[^"]|"")*"|{plain})(?:{q}|$)'
+    pattern = f'(?:(?<={q})|^)({_QUOTED}"|{plain})(?:{q}|$)'
     return F.regexp_extract_all(record, F.lit(pattern), 1)
 
 
@@ -78,11 +80,13 @@ def parse_delimited(files: DataFrame, fmt: str, fields: tuple[str, ...] = DELIVE
     """``files(file_id, conteudo)`` -> (records with ``fields`` as text, quarantine)."""
     sep = SEPARATORS[fmt]
     recs = files.select("file_id", split_records(F.col("conteudo")).alias("__recs"))
-    header = F.transform(split_fields(F.element_at("__recs", 1), sep), field_value)
-    rows = recs.select(
-        "file_id", header.alias("__hdr"),
-        F.posexplode(F.slice(F.col("__recs"), 2, 1 << 30)).alias("__i", "__rec"),
-    ).select(
+    # Header and data are split before exploding, so no generated row carries the whole file.
+    split = recs.select(
+        "file_id",
+        F.transform(split_fields(F.element_at("__recs", 1), sep), field_value).alias("__hdr"),
+        F.slice(F.col("__recs"), 2, 1 << 30).alias("__data"),
+    )
+    rows = split.select("file_id", "__hdr", F.posexplode("__data").alias("__i", "__rec")).select(
         "file_id", "__hdr", (F.col("__i") + 1).cast("long").alias("registro"), "__rec",
         F.transform(split_fields(F.col("__rec"), sep), field_value).alias("__vals"),
     )

@@ -59,10 +59,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as the catalog table ``name``, replacing a previous one; return the stored table."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return spark.table(name)
+    """Store ``df`` as the catalog table ``name``, replacing a previous one; return the stored table.
+
+    Each store writes a new version folder and then points the table at it (see
+    ``publish_version``), so a reader of the previous version is never disturbed
+    and no existing path is overwritten or removed.
+    """
+    return publish_version(df, name)
 
 
 def _safe_name(name: str) -> str:
