@@ -70,3 +70,33 @@ def diff_prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return pos.join(near, pos["r_pos"] == near["__n"], "left").groupBy("coluna", "r_pos").agg(
         (F.max(F.col("__n").isNotNull()) | F.max(F.col("coluna") == KEY)).alias("mantida")
     )
+
+
+def flat_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    from regtidy.operators.flat import flat_layout
+    from regtidy.operators.order import context_rows, display_order
+
+    pai, rem = _versions(spark, data_dir, "pai", "remoto")
+    ordered = display_order(registry_changes(pai, rem), "position")
+    shown = context_rows(ordered, "position", "action", 1)
+    return flat_layout(pai, rem, shown, POS, separator_for(pai, rem).select(F.col("separador").alias("sep")))
+
+
+def export_diff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parent -> remote diff in the flat text layout (header, schema, type and data rows)."""
+    return flat_diff(spark, data_dir)
+
+
+def import_diff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the flat layout of the parent -> remote diff back into classified cells."""
+    from regtidy.operators.flat import read_flat
+
+    return read_flat(flat_diff(spark, data_dir))
+
+
+def split_metadata_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading property rows of the flat diff layout, one row per (row, column)."""
+    from regtidy.operators.flat import split_head
+
+    head, _ = split_head(flat_diff(spark, data_dir))
+    return head

@@ -67,3 +67,19 @@ def test_changed_cells_follow_diff(spark, mid_dir):
     n_changed = sum(len(r.alteradas) for r in diff_tables(spark, mid_dir).filter("acao = 'update'").collect())
     assert n_cells == n_changed
     assert cells.filter("celula.before <=> celula.after").count() == 0
+
+
+def test_flat_layout_round_trip(spark, mid_dir):
+    from collections import Counter
+
+    cells = X.export_diff_cells(spark, mid_dir).collect()
+    rem_only = {"nivel_escolaridade", "equipe"}
+    want_changed = Counter((r.coluna, r.celula.before, r.celula.after) for r in cells if r.coluna not in rem_only)
+    want_added = Counter((r.coluna, r.celula.after) for r in cells if r.coluna in rem_only)
+    back = X.import_diff_table(spark, mid_dir).collect()
+    got_changed = Counter((r.coluna, r.antes, r.depois) for r in back if r.classe == "changed")
+    got_added = Counter((r.coluna, r.depois) for r in back if r.classe == "added" and r.acao == "update")
+    assert got_changed == want_changed
+    assert got_added == want_added
+    head = X.split_metadata_rows(spark, mid_dir)
+    assert {r.marca for r in head.collect()} == {"@@", "!", "@tipo"}
