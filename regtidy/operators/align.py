@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regtidy import storage
 from regtidy.operators.sequence import null_safe_on, rank_within
 
 L_POS, R_POS, P_POS = "l_pos", "r_pos", "p_pos"
@@ -112,3 +113,105 @@ def align_three_way(parent: DataFrame, local: DataFrame, remote: DataFrame, keys
         *keys, F.lit(None).cast("long").alias(P_POS), F.lit(None).cast("long").alias(L_POS), F.col(R_POS)
     )
     return with_parent.unionByName(local_only).unionByName(remote_only)
+
+
+def _first_match_wins(candidates: DataFrame) -> DataFrame:
+    """Accept candidate pairs in subset order; a row already paired is never paired again.
+
+    Equivalent to walking the subsets one by one, but done in rounds: a candidate
+    whose subset is the earliest remaining one for both its rows is certainly
+    accepted; candidates touching accepted rows are then dropped. The earliest
+    candidate overall always qualifies, so every round makes progress.
+    """
+    accepted = None
+    remaining = candidates
+    while not remaining.isEmpty():
+        ml = remaining.groupBy(F.col(L_POS).alias("__l")).agg(F.min("mask").alias("__ml"))
+        mr = remaining.groupBy(F.col(R_POS).alias("__r")).agg(F.min("mask").alias("__mr"))
+        now = remaining.join(ml, F.col(L_POS) == F.col("__l")).join(mr, F.col(R_POS) == F.col("__r")).filter(
+            (F.col("mask") == F.col("__ml")) & (F.col("mask") == F.col("__mr"))
+        ).select("mask", L_POS, R_POS)
+        now = storage.cut_lineage(now)
+        accepted = now if accepted is None else storage.cut_lineage(accepted.unionByName(now))
+        remaining = remaining.join(now.select(F.col(L_POS).alias("__al")), F.col(L_POS) == F.col("__al"), "left_anti")
+        remaining = remaining.join(now.select(F.col(R_POS).alias("__ar")), F.col(R_POS) == F.col("__ar"), "left_anti")
+        remaining = storage.cut_lineage(remaining)
+    if accepted is None:
+        accepted = candidates.limit(0)
+    return accepted
+
+
+def rank_key_columns(left: DataFrame, right: DataFrame, exclude: list[str], top: int = 5) -> list[tuple[str, int]]:
+    """Shared columns ranked by distinct values in ``left`` plus in ``right`` (null counts as a value).
+
+    Ties go to the column earlier in ``left``. Counting is one unpivot and two
+    aggregations per table; only the per-column totals reach the driver.
+    """
+    shared = [c for c in left.columns if c in right.columns and c not in exclude]
+
+    def distinct_counts(df: DataFrame) -> DataFrame:
+        cells = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("coluna"), F.col(c).cast("string").alias("v"), F.col(c).isNull().alias("z"))
+            for c in shared
+        ])))
+        return cells.groupBy("coluna", "v", "z").agg(F.lit(1).alias("one")).groupBy("coluna").agg(
+            F.count(F.lit(1)).alias("n"))
+
+    totals = distinct_counts(left).unionByName(distinct_counts(right)).groupBy("coluna").agg(F.sum("n").alias("n"))
+    counts = {r["coluna"]: int(r["n"]) for r in totals.collect()}
+    ranked = sorted(shared, key=lambda c: (-counts.get(c, 0), shared.index(c)))
+    return [(c, counts.get(c, 0)) for c in ranked[:top]]
+
+
+def align_without_key(left: DataFrame, right: DataFrame, pos: str, columns: list[str] | None = None,
+                      max_columns: int = 5, skip_share: float = 0.1) -> DataFrame:
+    """Pair rows without a trusted key by trying subsets of the best candidate columns.
+
+    Columns: all shared ones when there are at most ``max_columns``, else the top
+    ``max_columns`` by distinct values. Subsets are tried in binary counting order
+    (bit i = i-th ranked column). A subset whose most frequent key covers
+    ``skip_share`` or more of ``max(rows) + 21`` is skipped, unless it is the last
+    and nothing was used. Within a subset, keys unique on both whole tables pair
+    their rows; a row paired by an earlier subset is never re-paired.
+
+    Returns ``(l_pos, r_pos, subset)`` for every row of either table.
+    """
+    spark = left.sparkSession
+    if columns is None:
+        shared = [c for c in left.columns if c in right.columns and c != pos]
+        columns = shared if len(shared) <= max_columns else [c for c, _ in rank_key_columns(left, right, [pos], max_columns)]
+    k = len(columns)
+    masks = list(range(1, 2 ** k))
+
+    def keyed(df: DataFrame, side: str) -> DataFrame:
+        entries = F.array(*[
+            F.struct(F.lit(m).alias("mask"),
+                     F.array(*[F.col(c).cast("string") if m >> i & 1 else F.lit(None).cast("string")
+                               for i, c in enumerate(columns)]).alias("key"))
+            for m in masks
+        ])
+        return df.select(F.col(pos).alias("__p"), F.lit(side).alias("__s"), F.inline(entries))
+
+    stats = keyed(left, "L").unionByName(keyed(right, "R")).groupBy("mask", "key").agg(
+        F.count_if(F.col("__s") == "L").alias("nl"), F.count_if(F.col("__s") == "R").alias("nr"),
+        F.min(F.when(F.col("__s") == "L", F.col("__p"))).alias(L_POS),
+        F.min(F.when(F.col("__s") == "R", F.col("__p"))).alias(R_POS),
+    )
+    stats = storage.cut_lineage(stats)
+    height = max(left.count(), right.count()) + 1
+    # One row per subset: bounded by 2^max_columns.
+    top = {r["mask"]: r["t"] for r in stats.groupBy("mask").agg(F.max(F.greatest("nl", "nr")).alias("t")).collect()}
+    usable = [m for m in masks if top.get(m, 0) / (height + 20) < skip_share] or masks[-1:]
+    candidates = stats.filter((F.col("nl") == 1) & (F.col("nr") == 1) & F.col("mask").isin(*usable)).select(
+        "mask", L_POS, R_POS)
+    accepted = _first_match_wins(storage.cut_lineage(candidates))
+    names = spark.createDataFrame(
+        [(m, "+".join(c for i, c in enumerate(columns) if m >> i & 1)) for m in masks], "mask int, subset string"
+    )
+    pairs = accepted.join(F.broadcast(names), "mask").select(L_POS, R_POS, "subset")
+    lonly = left.select(F.col(pos).alias(L_POS)).join(pairs.select(F.col(L_POS).alias("__x")), F.col(L_POS) == F.col("__x"), "left_anti")
+    ronly = right.select(F.col(pos).alias(R_POS)).join(pairs.select(F.col(R_POS).alias("__y")), F.col(R_POS) == F.col("__y"), "left_anti")
+    none = F.lit(None)
+    return pairs.unionByName(lonly.select(L_POS, none.cast("long").alias(R_POS), none.cast("string").alias("subset"))).unionByName(
+        ronly.select(none.cast("long").alias(L_POS), R_POS, none.cast("string").alias("subset"))
+    )

@@ -19,29 +19,34 @@ from regtidy.operators.skew import attach_key_facts
 VALUE_ENTRY = T.StructType([T.StructField("coluna", T.StringType()), T.StructField("valor", T.StringType())])
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, source: DataFrame, pos: str) -> DataFrame:
+def apply_changes(target: DataFrame, changes: DataFrame, source: DataFrame, pos: str,
+                  new_position: str | None = None) -> DataFrame:
     """Apply a change set (``l_pos, r_pos, action, changed``) of ``target`` -> ``source``.
 
     Deleted rows go, updated rows take the source value of every changed column
     (a change to null included), inserted rows come from ``source``. The result
     has ``source``'s columns except ``pos``; ``target`` must already have them
-    (see ``compare.cast_like``).
+    (see ``compare.cast_like``). With ``new_position`` each row also carries the
+    position the source version gives it (kept rows take their partner's).
     """
     cols = [c for c in source.columns if c != pos]
     src = source.select(F.col(pos).alias("__rp"), *[F.col(c).alias(f"s__{c}") for c in cols])
-    ch = changes.filter(F.col("action") != "insert").select(F.col(L_POS).alias("__lp"), "action", "changed")
+    ch = changes.filter(F.col("action") != "insert").select(
+        F.col(L_POS).alias("__lp"), F.col(R_POS).alias("__crp"), "action", "changed")
     kept = target.join(ch, target[pos] == ch["__lp"], "left").filter(
         F.col("action").isNull() | (F.col("action") != "delete")
     )
     upd = changes.filter(F.col("action") == "update").select(F.col(L_POS).alias("__ulp"), F.col(R_POS).alias("__urp"))
     kept = kept.join(upd, kept[pos] == upd["__ulp"], "left").join(src, F.col("__urp") == src["__rp"], "left")
+    extra = [F.col("__crp").alias(new_position)] if new_position else []
     applied = kept.select(*[
         F.when(F.array_contains(F.coalesce(F.col("changed"), F.array().cast("array<string>")), c),
                F.col(f"s__{c}")).otherwise(F.col(c)).alias(c)
         for c in cols
-    ])
+    ], *extra)
     inserts = changes.filter(F.col("action") == "insert").select(F.col(R_POS).alias("__irp"))
-    added = source.join(inserts, source[pos] == inserts["__irp"], "left_semi").select(*cols)
+    added = source.join(inserts, source[pos] == inserts["__irp"], "left_semi").select(
+        *cols, *([F.col(pos).alias(new_position)] if new_position else []))
     return applied.unionByName(added)
 
 

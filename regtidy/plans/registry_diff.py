@@ -225,3 +225,14 @@ def _distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
         for c in cols
     ])).alias("cell")).select("cell.*")
     return cells.groupBy("coluna", "v", "z").agg(F.lit(1).alias("one")).groupBy("coluna").agg(F.count(F.lit(1)).alias("n"))
+
+
+def align_rows_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair parent and remote rows without trusting the id, on ranked subsets of shared columns."""
+    pai, rem = _versions(spark, data_dir, "pai", "remoto")
+    out = A.align_without_key(pai, rem, POS)
+    ids_l = pai.select(F.col(POS).alias("__lp"), F.col(KEY).alias("__lid"))
+    ids_r = rem.select(F.col(POS).alias("__rp"), F.col(KEY).alias("__rid"))
+    j = out.join(ids_l, out[A.L_POS] == ids_l["__lp"], "left").join(ids_r, out[A.R_POS] == ids_r["__rp"], "left")
+    return j.select(F.coalesce("__lid", "__rid").alias(KEY), F.col(A.L_POS).alias("l_ordem"),
+                    F.col(A.R_POS).alias("r_ordem"), F.col("subset").alias("colunas"))

@@ -49,6 +49,21 @@ def patch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.apply_changes(target, changes, rem, POS)
 
 
+def patch_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patched registry numbered in the newer version's order (moved and inserted rows in place).
+
+    Every patched row descends from a remote row, whose position it takes; the
+    positions are then renumbered 1..N without a single-partition window.
+    """
+    from regtidy.operators.sequence import number_in_order
+
+    target, rem, changes = _patch(spark, data_dir)
+    placed = P.apply_changes(target, changes, rem, POS, new_position="__new_pos")
+    return number_in_order(placed, ["__new_pos"], "posicao").drop("__new_pos").select(
+        "posicao", *[c for c in rem.columns if c != POS]
+    )
+
+
 def unmatched_patch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch rows whose target row cannot be found (reported, never silently dropped)."""
     target, _, changes = _patch(spark, data_dir)

@@ -123,3 +123,10 @@ def test_change_feed_matches_sequential_replay(spark, small_dir):
     want_ms = Counter(tuple(norm(r[c]) for c in pai.columns) for r in want)
     assert _multiset(got) == want_ms
     assert FD.rejected_messages(feed).filter(F.col("acao").isin("update", "insert", "delete")).count() == 0
+
+
+def test_patch_row_order_follows_remote(spark, mid_dir):
+    got = registry_patch.patch_row_order(spark, mid_dir).orderBy("posicao")
+    rem = read_registry(spark, mid_dir, "remoto").orderBy("ordem").drop("ordem")
+    assert [tuple(norm(x) for x in r) for r in got.drop("posicao").collect()] == [tuple(norm(x) for x in r) for r in rem.collect()]
+    assert [r.posicao for r in got.select("posicao").collect()] == list(range(1, rem.count() + 1))

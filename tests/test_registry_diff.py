@@ -78,3 +78,48 @@ def test_tolerant_diff_laws(spark):
     got = {r.l_pos: (r.action, list(r.changed)) for r in
            D.diff_rows(lo, ne, ["k"], "ordem", ignore=["id"], equal=D.tolerant_equal_fn(0.01)).collect()}
     assert got[1] == ("same", []) and got[2] == ("update", ["kg"])
+
+
+def _greedy_without_key(lrows, rrows, columns, pos):
+    """Sequential reference: walk subsets in binary order, pairing keys unique on both sides."""
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, float):
+            return repr(v) if v != int(v) else f"{v:.1f}"
+        return str(v)
+
+    masks = range(1, 2 ** len(columns))
+    height = max(len(lrows), len(rrows)) + 1
+    taken_l, taken_r, pairs = set(), set(), {}
+    stats = {}
+    for m in masks:
+        def key(r):
+            return tuple(text(r[c]) if m >> i & 1 else None for i, c in enumerate(columns))
+        lc, rc = {}, {}
+        for r in lrows:
+            lc.setdefault(key(r), []).append(r[pos])
+        for r in rrows:
+            rc.setdefault(key(r), []).append(r[pos])
+        top = max([len(v) for v in lc.values()] + [len(v) for v in rc.values()])
+        stats[m] = (lc, rc, top)
+    usable = [m for m in masks if stats[m][2] / (height + 20) < 0.1] or [list(masks)[-1]]
+    for m in usable:
+        lc, rc, _ = stats[m]
+        for k, ls in lc.items():
+            rs = rc.get(k, [])
+            if len(ls) == 1 and len(rs) == 1 and ls[0] not in taken_l and rs[0] not in taken_r:
+                pairs[ls[0]] = rs[0]
+                taken_l.add(ls[0])
+                taken_r.add(rs[0])
+    return pairs
+
+
+def test_align_without_key_matches_sequential(spark, small_dir):
+    pai = spark.read.parquet(f"{small_dir}/cadastro_pai.parquet")
+    rem = spark.read.parquet(f"{small_dir}/cadastro_remoto.parquet")
+    columns = [c for c, _ in A.rank_key_columns(pai, rem, ["ordem"], 5)]
+    got = {r.l_pos: r.r_pos for r in A.align_without_key(pai, rem, "ordem", columns).collect()
+           if r.l_pos is not None and r.r_pos is not None}
+    want = _greedy_without_key([r.asDict() for r in pai.collect()], [r.asDict() for r in rem.collect()], columns, "ordem")
+    assert got == want
