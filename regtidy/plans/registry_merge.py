@@ -34,6 +34,11 @@ def merge_three_way_marked(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ordem(M.merged_rows(pai, loc, rem, [KEY], POS, marked=True))
 
 
+def merge_conflict_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the number of conflicting cells; non-zero means the merge needs attention."""
+    return merge_conflicts(spark, data_dir).agg(F.count(F.lit(1)).alias("n_conflitos"))
+
+
 def merge_exit_status(spark: SparkSession, data_dir: str) -> int:
     """Number of conflicting cells; a non-zero value is a failing merge status."""
     n = merge_conflicts(spark, data_dir).count()
