@@ -167,3 +167,12 @@ def remote_changes_with_conflicts(parent: DataFrame, local: DataFrame, remote: D
         F.when(both, changed).otherwise(empty).alias("changed"),
         F.when(both, conflict).otherwise(empty).alias("conflicts"),
     )
+
+
+def nested_conflict_cells(parent: DataFrame, local: DataFrame, remote: DataFrame, keys: list[str], pos: str) -> DataFrame:
+    """Conflicting cells in nested form: ``(p_pos, key..., column, cell{before, ours, theirs})``."""
+    flat = conflict_cells(parent, local, remote, keys, pos)
+    return flat.select(
+        F.col(P_POS), *keys, "column",
+        F.struct(F.col("parent").alias("before"), F.col("local").alias("ours"), F.col("remote").alias("theirs")).alias("cell"),
+    )
