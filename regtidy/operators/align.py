@@ -54,8 +54,13 @@ def _complete(pairs: DataFrame, left: DataFrame, right: DataFrame, keys: list[st
 
 
 def align_by_key(left: DataFrame, right: DataFrame, keys: list[str], pos: str) -> DataFrame:
-    """Pair rows whose key occurs exactly once on each side; every other row stays unpaired."""
-    return _complete(unique_pairs(left, right, keys, pos), left, right, keys, pos)
+    """Pair rows whose key occurs exactly once on each side; every other row stays unpaired.
+
+    The pairs feed three branches (the pairs and both anti-joins), so they are
+    materialised once instead of re-aggregating both tables per branch.
+    """
+    pairs = storage.cut_lineage(unique_pairs(left, right, keys, pos))
+    return _complete(pairs, left, right, keys, pos)
 
 
 def align_by_key_expr(left: DataFrame, right: DataFrame, key: Column, pos: str, name: str = "__key") -> DataFrame:
@@ -112,7 +117,7 @@ def align_three_way(parent: DataFrame, local: DataFrame, remote: DataFrame, keys
     remote_only = pr_full.filter(F.col(L_POS).isNull()).select(
         *keys, F.lit(None).cast("long").alias(P_POS), F.lit(None).cast("long").alias(L_POS), F.col(R_POS)
     )
-    return with_parent.unionByName(local_only).unionByName(remote_only)
+    return storage.cut_lineage(with_parent.unionByName(local_only).unionByName(remote_only))
 
 
 def _first_match_wins(candidates: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regtidy import storage
 from regtidy.operators.patch import typed_value
 from regtidy.operators.skew import attach_key_facts
 
@@ -39,17 +40,17 @@ def upsert_feed(target: DataFrame, feed: DataFrame, key: str, pos: str, stamp: s
     """The table after applying every valid message of ``feed``; ``target`` keeps its schema."""
     types = {f.name: f.dataType for f in target.schema.fields}
     settable = [c for c in target.columns if c not in (key, pos)]
-    msgs = normalize_messages(feed).filter(F.col("action").isin(*ACTIONS)).withColumn(
+    msgs = storage.cut_lineage(normalize_messages(feed).filter(F.col("action").isin(*ACTIONS)).withColumn(
         "__o", F.struct(F.col("alterado_em"), F.col("seq"))
-    )
+    ))
     k1 = msgs.groupBy(key).agg(
         F.max(F.when(F.col("action") == "delete", F.col("__o"))).alias("__last_del"),
         F.count(F.lit(1)).alias("__n"),
     )
     # Messages after the key's last delete (deletes themselves excluded).
-    cand = attach_key_facts(msgs, k1, [key], "__n").filter(
+    cand = storage.cut_lineage(attach_key_facts(msgs, k1, [key], "__n").filter(
         (F.col("action") != "delete") & (F.col("__last_del").isNull() | (F.col("__o") > F.col("__last_del")))
-    )
+    ))
     k2 = cand.groupBy(key).agg(
         F.min(F.when(F.col("action") == "insert", F.col("__o"))).alias("__first_ins"),
         F.max_by(F.col("alterado_em"), F.col("__o")).alias("__last_at"),
@@ -64,6 +65,7 @@ def upsert_feed(target: DataFrame, feed: DataFrame, key: str, pos: str, stamp: s
         .withColumn("__start", F.when(F.col("__base"), F.lit(None)).otherwise(F.col("__first_ins")))
         .withColumn("__created", ~F.col("__base") & F.col("__first_ins").isNotNull())
     )
+    info = storage.cut_lineage(info)
     cells = (
         cand.select(key, "__o", F.explode("valores").alias("__v"))
         .select(key, "__o", F.col("__v.coluna").alias("__c"), F.col("__v.valor").alias("__val"))
@@ -80,6 +82,7 @@ def upsert_feed(target: DataFrame, feed: DataFrame, key: str, pos: str, stamp: s
         info.join(sets.withColumnRenamed(key, "__sk"), F.col(key).eqNullSafe(F.col("__sk")), "left")
         .select(key, "__last_del", "__base", "__created", "__last_at", "__set", "__rows")
     )
+    facts = storage.cut_lineage(facts)
     # Existing rows: dropped after a delete, otherwise updated in place.
     row_facts = facts.filter(F.col("__rows") > 0).select(
         key, F.col("__last_del").isNotNull().alias("__gone"), "__set", "__last_at", "__rows"

@@ -47,6 +47,7 @@ def display_order(changes: DataFrame, name: str = "position") -> DataFrame:
     before the first new-version row whose paired ``l_pos`` is greater than its
     own, or at the end; several such deletes keep ``l_pos`` order.
     """
+    changes = storage.cut_lineage(changes)
     paired = changes.filter(F.col(L_POS).isNotNull() & F.col(R_POS).isNotNull()).select(
         F.col(L_POS).alias("__l"), F.col(R_POS).alias("__r"), F.lit(False).alias("__del")
     )
@@ -94,7 +95,7 @@ def reordered(pairs: DataFrame) -> DataFrame:
     With unique positions that happens exactly when some row's rank by ``r_pos``
     differs from its rank by ``l_pos``.
     """
-    p = pairs.filter(F.col(L_POS).isNotNull() & F.col(R_POS).isNotNull()).select(L_POS, R_POS)
+    p = storage.cut_lineage(pairs.filter(F.col(L_POS).isNotNull() & F.col(R_POS).isNotNull()).select(L_POS, R_POS))
     by_r = number_in_order(p, [R_POS], "__rr")
     by_l = number_in_order(p, [L_POS], "__rl").select(F.col(R_POS).alias("__r2"), "__rl")
     j = by_r.join(by_l, by_r[R_POS] == by_l["__r2"])
@@ -108,7 +109,7 @@ def run_summaries(pairs: DataFrame) -> DataFrame:
     maximal stretch of constant ``rank_r - rank_l`` with consecutive ``rank_r``
     (gaps and islands), found with the skew-safe ``rank_within``.
     """
-    p = pairs.filter(F.col(L_POS).isNotNull() & F.col(R_POS).isNotNull()).select(L_POS, R_POS)
+    p = storage.cut_lineage(pairs.filter(F.col(L_POS).isNotNull() & F.col(R_POS).isNotNull()).select(L_POS, R_POS))
     by_r = number_in_order(p, [R_POS], "__rr")
     by_l = number_in_order(p, [L_POS], "__rl").select(F.col(R_POS).alias("__r2"), "__rl")
     ranks = by_r.join(by_l, by_r[R_POS] == by_l["__r2"]).select(L_POS, R_POS, "__rr", "__rl").withColumn(

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regtidy import storage
+
 
 # A key with at least this many rows is handled map-side.
 HOT_KEY_ROWS = 1_000_000
@@ -20,6 +22,8 @@ def attach_key_facts(rows: DataFrame, facts: DataFrame, keys: list[str], weight:
                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Inner-join ``facts`` (one row per key, with a row-count column ``weight``) onto ``rows``."""
     fact_cols = [c for c in facts.columns if c not in keys]
+    # The facts feed three branches (hot join, hot anti-join, cold join): materialise them once.
+    facts = storage.cut_lineage(facts)
     renamed = facts.select(*[F.col(k).alias(f"__f_{k}") for k in keys], *fact_cols)
 
     def on(df: DataFrame) -> "F.Column":

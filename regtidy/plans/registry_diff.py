@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regtidy import storage
 from regtidy.operators import align as A
 from regtidy.operators import compare as C
 from regtidy.operators import diff as D
@@ -111,7 +112,7 @@ def diff_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     reverse; updated: differing pairs of ids unique on both sides.
     """
     pai, rem = _versions(spark, data_dir, "pai", "remoto")
-    stats = A.key_stats(pai, rem, [KEY], POS).withColumn("__w", F.col("n_left") + F.col("n_right"))
+    stats = storage.cut_lineage(A.key_stats(pai, rem, [KEY], POS).withColumn("__w", F.col("n_left") + F.col("n_right")))
     facts = stats.select(KEY, "n_left", "n_right", "__w")
     ins = attach_key_facts(rem.select(KEY, F.col(POS).alias("r_ordem")), facts, [KEY], "__w").filter(
         F.col("n_left") == 0).select(F.lit("insert").alias("acao"), KEY, F.lit(None).cast("long").alias("l_ordem"), "r_ordem")
