@@ -42,25 +42,35 @@ def unique_pairs(left: DataFrame, right: DataFrame, keys: list[str], pos: str) -
 
 
 def _complete(pairs: DataFrame, left: DataFrame, right: DataFrame, keys: list[str], pos: str) -> DataFrame:
-    """Add every row of either side missing from ``pairs`` as an unpaired row."""
-    lonly = left.select(*keys, F.col(pos).alias(L_POS)).join(
-        pairs.select(F.col(L_POS).alias("__lp")), F.col(L_POS) == F.col("__lp"), "left_anti"
-    ).withColumn(R_POS, F.lit(None).cast("long"))
-    ronly = right.select(*keys, F.col(pos).alias(R_POS)).join(
-        pairs.select(F.col(R_POS).alias("__rp")), F.col(R_POS) == F.col("__rp"), "left_anti"
-    ).withColumn(L_POS, F.lit(None).cast("long"))
-    cols = [*keys, L_POS, R_POS]
-    return pairs.select(*cols).unionByName(lonly.select(*cols)).unionByName(ronly.select(*cols))
+    """Every row of either side, with its partner's position when ``pairs`` pairs it.
+
+    Left positions take their partner through a left join on the position; the
+    result then meets the right positions in one full outer join on a surrogate:
+    ``(True, partner)`` for a paired left row, ``(False, own position)`` for an
+    unpaired one, ``(True, own position)`` for a right row. Unpaired rows thus
+    never share a null join key (which would send them all to one task), and
+    ``pairs`` is read once.
+    """
+    lp = left.select(*[F.col(k).alias(f"__lk_{k}") for k in keys], F.col(pos).alias(L_POS)).join(
+        pairs.select(F.col(L_POS).alias("__pl"), F.col(R_POS).alias("__pr")), F.col(L_POS) == F.col("__pl"), "left"
+    ).select(
+        *[f"__lk_{k}" for k in keys], L_POS,
+        F.when(F.col("__pr").isNotNull(), F.struct(F.lit(True).alias("p"), F.col("__pr").alias("v")))
+        .otherwise(F.struct(F.lit(False).alias("p"), F.col(L_POS).alias("v"))).alias("__jl"),
+    )
+    rp = right.select(*[F.col(k).alias(f"__rk_{k}") for k in keys], F.col(pos).alias(R_POS)).withColumn(
+        "__jr", F.struct(F.lit(True).alias("p"), F.col(R_POS).alias("v"))
+    )
+    full = lp.join(rp, F.col("__jl") == F.col("__jr"), "full_outer")
+    return full.select(
+        *[F.when(F.col(L_POS).isNotNull(), F.col(f"__lk_{k}")).otherwise(F.col(f"__rk_{k}")).alias(k) for k in keys],
+        F.col(L_POS), F.col(R_POS),
+    )
 
 
 def align_by_key(left: DataFrame, right: DataFrame, keys: list[str], pos: str) -> DataFrame:
-    """Pair rows whose key occurs exactly once on each side; every other row stays unpaired.
-
-    The pairs feed three branches (the pairs and both anti-joins), so they are
-    materialised once instead of re-aggregating both tables per branch.
-    """
-    pairs = storage.cut_lineage(unique_pairs(left, right, keys, pos))
-    return _complete(pairs, left, right, keys, pos)
+    """Pair rows whose key occurs exactly once on each side; every other row stays unpaired."""
+    return _complete(unique_pairs(left, right, keys, pos), left, right, keys, pos)
 
 
 def align_by_key_expr(left: DataFrame, right: DataFrame, key: Column, pos: str, name: str = "__key") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regtidy.operators.align import L_POS, R_POS, align_by_key
+from regtidy.operators.sequence import position_key
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -89,9 +90,10 @@ def diff_rows(left: DataFrame, right: DataFrame, keys: list[str], pos: str, *,
                        *[F.col(c).alias(f"lc__{c}") for c in carry])
     rsel = right.select(F.col(pos).alias("__rp"), *[F.col(c).alias(f"r__{c}") for c, _ in cols],
                         *[F.col(c).alias(f"rc__{c}") for c in carry])
-    joined = alignment.join(lsel, alignment[L_POS] == lsel["__lp"], "left").join(
-        rsel, alignment[R_POS] == rsel["__rp"], "left"
-    )
+    # Null positions (inserts, deletes) join on spread surrogates instead of one null key.
+    joined = alignment.join(
+        lsel, position_key(alignment[L_POS], alignment[R_POS]) == position_key(lsel["__lp"]), "left"
+    ).join(rsel, position_key(F.col(R_POS), F.col(L_POS)) == position_key(rsel["__rp"]), "left")
     flags = []
     for c, shared in cols:
         if shared:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from regtidy.functions.cells import NULL_TEXT, cell_text, escape_null_text, unescape_null_text
 from regtidy.operators.align import L_POS, R_POS
+from regtidy.operators.sequence import position_key
 
 TAG = "@@"
 DATA_TAGS = ("+++", "---", "->", "+", "", "...")
@@ -45,7 +46,9 @@ def flat_layout(left: DataFrame, right: DataFrame, ordered: DataFrame, pos: str,
     rt = {f.name: f.dataType for f in right.schema.fields}
     ls = left.select(F.col(pos).alias("__lp"), *[cell_text(F.col(c), lt[c]).alias(f"l__{c}") for c in cols if c in lt])
     rs = right.select(F.col(pos).alias("__rp"), *[cell_text(F.col(c), rt[c]).alias(f"r__{c}") for c in cols if c in rt])
-    j = ordered.join(ls, ordered[L_POS] == ls["__lp"], "left").join(rs, ordered[R_POS] == rs["__rp"], "left")
+    pos_col = F.col("position")
+    j = ordered.join(ls, position_key(ordered[L_POS], ordered[R_POS], ordered["position"]) == position_key(ls["__lp"]), "left").join(
+        rs, position_key(F.col(R_POS), F.col(L_POS), pos_col) == position_key(rs["__rp"]), "left")
     j = j.crossJoin(F.broadcast(sep_col))
     shared_changed = F.exists(F.col("changed"), lambda x: ~x.isin(*[c for c in rcols if c not in lt] or ["\u0000"]))
     tag = (

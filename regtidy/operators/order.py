@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from regtidy import storage
 from regtidy.operators.align import L_POS, R_POS
-from regtidy.operators.sequence import number_in_order, rank_within
+from regtidy.operators.sequence import number_in_order, position_key, rank_within
 
 _PID = "__order_pid"
 # Largest number of row runs the greedy move detection will rank on the driver.
@@ -58,7 +58,7 @@ def display_order(changes: DataFrame, name: str = "position") -> DataFrame:
         F.col("__l").alias("__dl"), "__anchor"
     )
     end = F.lit(2**62).cast("long")
-    keyed = changes.join(anchors, changes[L_POS] == anchors["__dl"], "left").withColumn(
+    keyed = changes.join(anchors, position_key(changes[L_POS], changes[R_POS]) == position_key(anchors["__dl"]), "left").withColumn(
         "__k1", F.when(F.col(R_POS).isNotNull(), F.col(R_POS)).otherwise(F.coalesce(F.col("__anchor"), end))
     ).withColumn("__k2", F.when(F.col(R_POS).isNotNull(), F.lit(1)).otherwise(F.lit(0))).withColumn(
         "__k3", F.when(F.col(R_POS).isNotNull(), F.lit(0)).otherwise(F.col(L_POS))

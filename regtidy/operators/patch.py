@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from regtidy.functions.cells import cell_text
 from regtidy.operators.align import L_POS, R_POS
+from regtidy.operators.sequence import position_key
 from regtidy.operators.skew import attach_key_facts
 
 VALUE_ENTRY = T.StructType([T.StructField("coluna", T.StringType()), T.StructField("valor", T.StringType())])
@@ -37,7 +38,8 @@ def apply_changes(target: DataFrame, changes: DataFrame, source: DataFrame, pos:
         F.col("action").isNull() | (F.col("action") != "delete")
     )
     upd = changes.filter(F.col("action") == "update").select(F.col(L_POS).alias("__ulp"), F.col(R_POS).alias("__urp"))
-    kept = kept.join(upd, kept[pos] == upd["__ulp"], "left").join(src, F.col("__urp") == src["__rp"], "left")
+    kept = kept.join(upd, kept[pos] == upd["__ulp"], "left").join(
+        src, position_key(F.col("__urp"), F.col(pos)) == position_key(src["__rp"]), "left")
     extra = [F.col("__crp").alias(new_position)] if new_position else []
     applied = kept.select(*[
         F.when(F.array_contains(F.coalesce(F.col("changed"), F.array().cast("array<string>")), c),
@@ -70,7 +72,8 @@ def change_records(changes: DataFrame, left: DataFrame, right: DataFrame, key: s
                                   for f in rcols]).alias("__all"))
     lsel = left.select(F.col(pos).alias("__lp"), F.col(key).alias("__lkey"))
     live = changes.filter(F.col("action") != "same")
-    j = live.join(rsel, live[R_POS] == rsel["__rp"], "left").join(lsel, live[L_POS] == lsel["__lp"], "left")
+    j = live.join(rsel, position_key(live[R_POS], live[L_POS]) == position_key(rsel["__rp"]), "left").join(
+        lsel, position_key(F.col(L_POS), F.col(R_POS)) == position_key(lsel["__lp"]), "left")
     values = (
         F.when(F.col("action") == "update",
                F.transform(F.col("changed"), lambda c: F.struct(c.alias("coluna"), F.col("__vals")[c].alias("valor"))))

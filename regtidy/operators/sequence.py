@@ -113,3 +113,17 @@ def number_rows(df: DataFrame, name: str = "row_id") -> DataFrame:
         .withColumn(name, (local + F.col("__off") + 1).cast("long"))
         .drop(_PID, _MID, "__off")
     )
+
+
+def position_key(pos: Column, *spread: Column) -> Column:
+    """Join key for a nullable position column.
+
+    Non-null positions give ``(False, pos)``, matching ``position_key(table_pos)``.
+    A null position gives ``(True, <first non-null of spread>)``, which matches
+    nothing but keeps such rows spread over tasks: a plain null join key would
+    send every one of them to the same shuffle partition.
+    """
+    filler = F.coalesce(*spread) if spread else F.lit(None).cast("long")
+    return F.when(pos.isNotNull(), F.struct(F.lit(False).alias("n"), pos.cast("long").alias("v"))).otherwise(
+        F.struct(F.lit(True).alias("n"), filler.cast("long").alias("v"))
+    )

@@ -14,6 +14,7 @@ from regtidy import storage
 from regtidy.operators import align as A
 from regtidy.operators import compare as C
 from regtidy.operators import diff as D
+from regtidy.operators.sequence import position_key
 from regtidy.operators.skew import attach_key_facts
 from regtidy.sources.registry import read_registry
 
@@ -234,6 +235,7 @@ def align_rows_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
     out = A.align_without_key(pai, rem, POS)
     ids_l = pai.select(F.col(POS).alias("__lp"), F.col(KEY).alias("__lid"))
     ids_r = rem.select(F.col(POS).alias("__rp"), F.col(KEY).alias("__rid"))
-    j = out.join(ids_l, out[A.L_POS] == ids_l["__lp"], "left").join(ids_r, out[A.R_POS] == ids_r["__rp"], "left")
+    j = out.join(ids_l, position_key(out[A.L_POS], out[A.R_POS]) == position_key(ids_l["__lp"]), "left").join(
+        ids_r, position_key(F.col(A.R_POS), F.col(A.L_POS)) == position_key(ids_r["__rp"]), "left")
     return j.select(F.coalesce("__lid", "__rid").alias(KEY), F.col(A.L_POS).alias("l_ordem"),
                     F.col(A.R_POS).alias("r_ordem"), F.col("subset").alias("colunas"))
