@@ -7,7 +7,7 @@ registry's Portuguese names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtidy import storage
@@ -209,24 +209,9 @@ def key_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_candidate_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five shared columns by distinct values in parent plus distinct values in remote."""
     pai, rem = _versions(spark, data_dir, "pai", "remoto")
-    shared = [c for c in pai.columns if c in rem.columns and c != POS]
-    counts = _distinct_counts(pai, shared).unionByName(_distinct_counts(rem, shared))
-    per_col = counts.groupBy("coluna").agg(F.sum("n").alias("distintos"))
-    order = spark.createDataFrame([(c, i) for i, c in enumerate(shared)], "coluna string, __i int")
-    ranked = per_col.join(F.broadcast(order), "coluna")
-    w = Window.orderBy(F.col("distintos").desc(), F.col("__i"))
-    return ranked.withColumn("posto", F.row_number().over(w).cast("int")).filter(F.col("posto") <= 5).select(
-        "posto", "coluna", F.col("distintos").cast("long")
-    )
-
-
-def _distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Exact distinct values per column (null counts as one), via one unpivot and two aggregations."""
-    cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("coluna"), F.col(c).cast("string").alias("v"), F.col(c).isNull().alias("z"))
-        for c in cols
-    ])).alias("cell")).select("cell.*")
-    return cells.groupBy("coluna", "v", "z").agg(F.lit(1).alias("one")).groupBy("coluna").agg(F.count(F.lit(1)).alias("n"))
+    # One row per ranked column: bounded by the schema.
+    ranked = A.rank_key_columns(pai, rem, [POS], 5)
+    return spark.createDataFrame([(i + 1, c, n) for i, (c, n) in enumerate(ranked)], "posto int, coluna string, distintos bigint")
 
 
 def align_rows_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
