@@ -10,6 +10,10 @@ from regtidy import storage
 # Files taken per micro-batch; bounds the size of each batch.
 FILES_PER_BATCH = 1
 
+# Layout version of the state and output each stream keeps; a new layout starts fresh
+# instead of reading state written by an older one.
+STATE_LAYOUT = "v2"
+
 
 def exact_glob(path: str) -> str:
     """A glob matching exactly ``path`` (file or folder): the stream source needs a glob or a folder."""
@@ -27,7 +31,7 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
 def stream_folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """(checkpoint folder, output folder) of one job over one source; stable across restarts."""
-    base = storage.job_folder(spark, job, source)
+    base = storage.job_folder(spark, f"{job}-{STATE_LAYOUT}", source)
     return f"{base}/checkpoint", f"{base}/output"
 
 
