@@ -26,11 +26,13 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set only if the session has none."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = _join(warehouse_root(spark), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` when the session names one.
+
+    Otherwise (a bare local session) a stable folder inside the warehouse is used.
+    The setting itself cannot change at runtime, so the fallback is only handed to
+    the SparkContext for ``DataFrame.checkpoint``.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or _join(warehouse_root(spark), "_checkpoints")
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -16,12 +16,9 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run in a bare local session: give it its own scratch warehouse and,
-    # only if the session names none, its own checkpoint folder.
-    scratch = tempfile.mkdtemp(prefix="regtidy-tests-")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    # Only if the session names no checkpoint folder, give it a scratch one.
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(os.path.join(tempfile.mkdtemp(prefix="regtidy-tests-"), "checkpoints"))
     yield session
 
 
