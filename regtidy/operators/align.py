@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regtidy import storage
-from regtidy.operators.sequence import null_safe_on, rank_within
+from regtidy.operators.sequence import rank_within
 
 L_POS, R_POS, P_POS = "l_pos", "r_pos", "p_pos"
 
