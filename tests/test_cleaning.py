@@ -17,6 +17,7 @@ def test_clean_is_one_projection(spark, small_dir):
 
 
 def _edge_rows(spark):
+    # Made-up raw forms with deliberately dirty answers (case, spaces, escapes, list syntax).
     names = [f.name for f in RAW_FORM_SCHEMA.fields]
     cases = [
         {"obito": "True", "sexo": "female", "religiao": "Sim", "meios_transporte": "['\\u00d4nibus', 'Metr\\u00f4']",

@@ -35,6 +35,7 @@ def test_patch_schema_matches_remote_schema(spark, small_dir):
 
 
 def _v(spark, rows):
+    # Rows passed in are made up for the tests (invented names and weights).
     return spark.createDataFrame(rows, "id bigint, name string, kg int, ordem bigint")
 
 

@@ -11,6 +11,7 @@ from regtidy.operators.clean import FORM_SPEC, clean_forms, load_rules
 from regtidy.sources.registry import RAW_FORM_SCHEMA
 from tests.oracle import norm
 
+# Random tables made up for the tests: short ids with repeats and nulls, invented names.
 SCHEMA = "id string, name string, kg int, ordem bigint"
 ids = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d", "e", "f"]))
 names = st.one_of(st.none(), st.sampled_from(["", "Ana", "Bia", " Ana", "NULL"]))

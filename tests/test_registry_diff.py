@@ -41,6 +41,7 @@ def test_self_diff_has_no_changes(spark, small_dir):
 
 
 def _table(spark, rows):
+    # Rows passed in are made up for the tests (invented names and weights).
     return spark.createDataFrame(rows, "id bigint, name string, kg int, ordem bigint")
 
 
@@ -71,6 +72,7 @@ def test_hot_keys_are_joined_map_side(spark):
 
 
 def test_tolerant_diff_laws(spark):
+    # Made-up rows: ids and labels differing only in case and padding.
     old = spark.createDataFrame([("A1", "Centro", 70.0, 1), ("b2", "Lapa", 55.0, 2)], "id string, b string, kg double, ordem bigint")
     new = spark.createDataFrame([(" a1", "CENTRO ", 70.001, 1), ("B2", "Lapa", 55.5, 2)], "id string, b string, kg double, ordem bigint")
     nk = F.lower(F.btrim(F.col("id"), F.lit(D.OUTER_WHITESPACE)))

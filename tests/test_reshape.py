@@ -24,6 +24,7 @@ def test_remap_and_stitch(spark):
 
 
 def test_nested_conflict_cells(spark):
+    # Made-up parent/local/remote versions of one row.
     p = spark.createDataFrame([(1, 70, 1)], "id long, kg int, ordem long")
     l = spark.createDataFrame([(1, 72, 1)], "id long, kg int, ordem long")
     r = spark.createDataFrame([(1, 71, 1)], "id long, kg int, ordem long")
