@@ -12,7 +12,7 @@ FILES_PER_BATCH = 1
 
 # Layout version of the state and output each stream keeps; a new layout starts fresh
 # instead of reading state written by an older one.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def exact_glob(path: str) -> str:

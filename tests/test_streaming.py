@@ -42,8 +42,9 @@ def test_clean_stream_survives_restarts(spark, mid_dir, scratch_dir):
     assert _ms(again) == _ms(cleaning.cleaned_forms(spark, scratch_dir))
 
 
-def test_profile_stream_survives_restarts(spark, mid_dir, scratch_dir):
-    staged, files = _split_source(spark, mid_dir, scratch_dir, 3)
+def test_profile_stream_survives_restarts(spark, mid_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(SP, "COMPACT_EVERY", 2)  # exercise snapshots as well as deltas
+    staged, files = _split_source(spark, mid_dir, scratch_dir, 5)
     source = f"{scratch_dir}/ficha_raw.parquet"
     os.makedirs(source)
     shutil.copy(f"{staged}/{files[0]}", source)
