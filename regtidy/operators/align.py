@@ -213,9 +213,12 @@ def align_without_key(left: DataFrame, right: DataFrame, pos: str, columns: list
         F.min(F.when(F.col("__s") == "R", F.col("__p"))).alias(R_POS),
     )
     stats = storage.cut_lineage(stats)
-    height = max(left.count(), right.count()) + 1
-    # One row per subset: bounded by 2^max_columns.
-    top = {r["mask"]: r["t"] for r in stats.groupBy("mask").agg(F.max(F.greatest("nl", "nr")).alias("t")).collect()}
+    # One row per subset (bounded by 2^max_columns); every subset sees each row once, so the
+    # sums are the table heights.
+    per_mask = stats.groupBy("mask").agg(
+        F.max(F.greatest("nl", "nr")).alias("t"), F.sum("nl").alias("hl"), F.sum("nr").alias("hr")).collect()
+    top = {r["mask"]: r["t"] for r in per_mask}
+    height = max([max(r["hl"], r["hr"]) for r in per_mask] or [0]) + 1
     usable = [m for m in masks if top.get(m, 0) / (height + 20) < skip_share] or masks[-1:]
     candidates = stats.filter((F.col("nl") == 1) & (F.col("nr") == 1) & F.col("mask").isin(*usable)).select(
         "mask", L_POS, R_POS)
