@@ -115,19 +115,27 @@ def align_three_way(parent: DataFrame, local: DataFrame, remote: DataFrame, keys
 
     Parent-local and parent-remote are each paired by unique key. One row per
     parent row with its partners, then one per local-only and per remote-only
-    row; local and remote inserts are never paired with each other.
+    row; local and remote inserts are never paired with each other. Both
+    alignments meet in one full outer join on a surrogate key (parent position,
+    or a tagged position for an insert), so each is computed and read once.
     """
-    pl = align_by_key(parent, local, keys, pos).select(*keys, F.col(L_POS).alias(P_POS), F.col(R_POS).alias(L_POS))
-    pr_full = align_by_key(parent, remote, keys, pos)
-    pr = pr_full.select(F.col(L_POS).alias("__pp"), F.col(R_POS).alias(R_POS))
-    with_parent = pl.filter(F.col(P_POS).isNotNull()).join(
-        pr.filter(F.col("__pp").isNotNull()), F.col(P_POS) == F.col("__pp"), "left"
-    ).select(*keys, P_POS, L_POS, R_POS)
-    local_only = pl.filter(F.col(P_POS).isNull()).select(*keys, P_POS, L_POS, F.lit(None).cast("long").alias(R_POS))
-    remote_only = pr_full.filter(F.col(L_POS).isNull()).select(
-        *keys, F.lit(None).cast("long").alias(P_POS), F.lit(None).cast("long").alias(L_POS), F.col(R_POS)
+    def tagged(al: DataFrame, side: int, prefix: str) -> DataFrame:
+        return al.select(
+            *[F.col(k).alias(f"{prefix}{k}") for k in keys],
+            F.col(L_POS).alias(f"{prefix}p"), F.col(R_POS).alias(f"{prefix}o"),
+            F.when(F.col(L_POS).isNotNull(), F.struct(F.lit(0).alias("s"), F.col(L_POS).alias("v")))
+            .otherwise(F.struct(F.lit(side).alias("s"), F.col(R_POS).alias("v"))).alias(f"{prefix}j"),
+        )
+
+    pl = tagged(align_by_key(parent, local, keys, pos), 1, "__a_")
+    pr = tagged(align_by_key(parent, remote, keys, pos), 2, "__b_")
+    full = pl.join(pr, F.col("__a_j") == F.col("__b_j"), "full_outer")
+    return full.select(
+        *[F.when(F.col("__a_j").isNotNull(), F.col(f"__a_{k}")).otherwise(F.col(f"__b_{k}")).alias(k) for k in keys],
+        F.coalesce(F.col("__a_p"), F.col("__b_p")).alias(P_POS),
+        F.col("__a_o").alias(L_POS),
+        F.col("__b_o").alias(R_POS),
     )
-    return storage.cut_lineage(with_parent.unionByName(local_only).unionByName(remote_only))
 
 
 def _first_match_wins(candidates: DataFrame) -> DataFrame:
