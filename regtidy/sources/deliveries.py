@@ -49,16 +49,27 @@ def split_records(content: Column) -> Column:
     return F.slice(recs, 1, last)
 
 
-def split_fields(record: Column, sep: str) -> Column:
+def field_pattern(sep: str) -> str:
+    """Regular expression of one field token followed by its separator (or the record end)."""
+    q = _quoted(sep)
+    plain = "[^\"" + "".join("\\t" if ch == "\t" else ch for ch in sep) + "]*+"
+    return f'(?:(?<={q})|^)({_QUOTED}"|{plain})(?:{q}|$)'
+
+
+def split_fields(record: Column, sep: str | Column) -> Column:
     """Raw field tokens of one record (quotes still on).
 
     Each match starts at the record start or right after a separator and
-    consumes the separator that ends the field.
+    consumes the separator that ends the field. ``sep`` may be a column of
+    format names (``csv``, ``tsv``, ...) to split mixed formats in one pass.
     """
-    q = _quoted(sep)
-    plain = "[^\"" + "".join("\\t" if ch == "\t" else ch for ch in sep) + "]*"
-    pattern = f'(?:(?<={q})|^)({_QUOTED}"|{plain})(?:{q}|$)'
-    return F.regexp_extract_all(record, F.lit(pattern), 1)
+    if isinstance(sep, str):
+        return F.regexp_extract_all(record, F.lit(field_pattern(sep)), 1)
+    pattern = None
+    for name, s in SEPARATORS.items():
+        pattern = (F.when(sep == name, F.lit(field_pattern(s))) if pattern is None
+                   else pattern.when(sep == name, F.lit(field_pattern(s))))
+    return F.regexp_extract_all(record, pattern, 1)
 
 
 def field_value(token: Column) -> Column:
@@ -76,18 +87,27 @@ def unterminated(record: Column) -> Column:
     return (F.length(record) - F.length(F.replace(record, F.lit('"'), F.lit("")))) % 2 == 1
 
 
-def parse_delimited(files: DataFrame, fmt: str, fields: tuple[str, ...] = DELIVERY_FIELDS) -> tuple[DataFrame, DataFrame]:
-    """``files(file_id, conteudo)`` -> (records with ``fields`` as text, quarantine)."""
-    sep = SEPARATORS[fmt]
-    recs = files.select("file_id", split_records(F.col("conteudo")).alias("__recs"))
+def parse_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...] = DELIVERY_FIELDS,
+                    carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """``files(file_id, conteudo[, formato])`` -> (records with ``fields`` as text, quarantine).
+
+    With ``fmt`` None each file's own ``formato`` picks its separator, so files of
+    every delimited format are parsed in one pass. ``carry`` columns of the file
+    row are kept on its records.
+    """
+    fmt_col = F.lit(fmt) if fmt is not None else F.col("formato")
+    keep = list(carry)
+    # A fixed format splits on its separator; otherwise each row's format name picks it.
+    sep = SEPARATORS[fmt] if fmt is not None else F.col("__fmt")
+    recs = files.select("file_id", *keep, fmt_col.alias("__fmt"), split_records(F.col("conteudo")).alias("__recs"))
     # Header and data are split before exploding, so no generated row carries the whole file.
     split = recs.select(
-        "file_id",
+        "file_id", *keep, "__fmt",
         F.transform(split_fields(F.element_at("__recs", 1), sep), field_value).alias("__hdr"),
         F.slice(F.col("__recs"), 2, 1 << 30).alias("__data"),
     )
-    rows = split.select("file_id", "__hdr", F.posexplode("__data").alias("__i", "__rec")).select(
-        "file_id", "__hdr", (F.col("__i") + 1).cast("long").alias("registro"), "__rec",
+    rows = split.select("file_id", *keep, "__fmt", "__hdr", F.posexplode("__data").alias("__i", "__rec")).select(
+        "file_id", *keep, "__fmt", "__hdr", (F.col("__i") + 1).cast("long").alias("registro"), "__rec",
         F.transform(split_fields(F.col("__rec"), sep), field_value).alias("__vals"),
     )
     bad_quote = unterminated(F.col("__rec"))
@@ -95,11 +115,11 @@ def parse_delimited(files: DataFrame, fmt: str, fields: tuple[str, ...] = DELIVE
     reason = F.when(bad_quote, F.lit("unterminated_quote")).when(bad_count, F.lit("field_count"))
     tagged = rows.withColumn("__why", reason)
     good = tagged.filter(F.col("__why").isNull()).select(
-        "file_id", "registro",
+        *keep, "file_id", "registro",
         *[F.when(F.array_position("__hdr", name) > 0,
                  F.element_at("__vals", F.array_position("__hdr", name).cast("int"))).alias(name) for name in fields],
     )
-    bad = tagged.filter(F.col("__why").isNotNull()).select("file_id", "registro", F.lit(fmt).alias("formato"),
+    bad = tagged.filter(F.col("__why").isNotNull()).select("file_id", "registro", F.col("__fmt").alias("formato"),
                                                            F.col("__why").alias("motivo"))
     return good, bad
 
@@ -107,15 +127,17 @@ def parse_delimited(files: DataFrame, fmt: str, fields: tuple[str, ...] = DELIVE
 _FIELD_SCHEMA = ", ".join(f"`{n}` string" for n in DELIVERY_FIELDS)
 
 
-def parse_ndjson(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS) -> tuple[DataFrame, DataFrame]:
+def parse_ndjson(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS,
+                 carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """One JSON object per non-blank line; registro is the line number."""
-    lines = files.select("file_id", F.posexplode(F.split(F.col("conteudo"), "\r?\n", -1)).alias("__i", "__line")).filter(
+    keep = list(carry)
+    lines = files.select("file_id", *keep, F.posexplode(F.split(F.col("conteudo"), "\r?\n", -1)).alias("__i", "__line")).filter(
         F.trim(F.col("__line")) != ""
-    ).select("file_id", (F.col("__i") + 1).cast("long").alias("registro"), "__line")
+    ).select("file_id", *keep, (F.col("__i") + 1).cast("long").alias("registro"), "__line")
     schema = ", ".join(f"`{n}` string" for n in fields)
     ok = F.json_object_keys(F.col("__line")).isNotNull()
-    good = lines.filter(ok).select("file_id", "registro", F.from_json("__line", schema).alias("__r")).select(
-        "file_id", "registro", *[F.col(f"__r.{n}").alias(n) for n in fields]
+    good = lines.filter(ok).select(*keep, "file_id", "registro", F.from_json("__line", schema).alias("__r")).select(
+        *keep, "file_id", "registro", *[F.col(f"__r.{n}").alias(n) for n in fields]
     )
     bad = lines.filter(~ok).select(
         "file_id", "registro", F.lit("ndjson").alias("formato"), F.lit("bad_json").alias("motivo")
@@ -123,18 +145,20 @@ def parse_ndjson(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS) ->
     return good, bad
 
 
-def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS) -> tuple[DataFrame, DataFrame]:
+def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS,
+                      carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """``{"columns": [...], "rows": [...]}`` documents; rows are arrays or objects."""
+    keep = list(carry)
     doc = files.select(
-        "file_id",
+        "file_id", *keep,
         F.from_json("conteudo", "columns array<string>, rows array<string>").alias("__d"),
         F.json_object_keys("conteudo").isNotNull().alias("__ok"),
     )
     ok = F.col("__ok") & F.col("__d.rows").isNotNull()
     rows = doc.filter(ok).select(
-        "file_id", F.col("__d.columns").alias("__cols"), F.posexplode("__d.rows").alias("__i", "__row")
+        "file_id", *keep, F.col("__d.columns").alias("__cols"), F.posexplode("__d.rows").alias("__i", "__row")
     ).select(
-        "file_id", (F.col("__i") + 1).cast("long").alias("registro"), "__cols",
+        "file_id", *keep, (F.col("__i") + 1).cast("long").alias("registro"), "__cols",
         F.from_json("__row", "array<string>").alias("__arr"),
         F.from_json("__row", "map<string,string>").alias("__obj"),
     )
@@ -145,34 +169,28 @@ def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELD
         from_obj = F.col("__obj").getItem(name)
         return F.when(F.col("__arr").isNotNull(), from_arr).otherwise(from_obj).alias(name)
 
-    good = rows.select("file_id", "registro", *[value(n) for n in fields])
+    good = rows.select(*keep, "file_id", "registro", *[value(n) for n in fields])
     bad = doc.filter(~ok).select("file_id", F.lit(0).cast("long").alias("registro"), F.lit("json").alias("formato"),
                                  F.lit("bad_json").alias("motivo"))
     return good, bad
 
 
 def parse_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All formats of ``(file_id, nome, formato, conteudo)``: each file once, records plus quarantine."""
+    """All formats of ``(file_id, nome, formato, conteudo)``: each file once, records plus quarantine.
+
+    Three passes over the distinct files: every delimited format at once, NDJSON,
+    and JSON tables. File name and format travel with the records.
+    """
     files = deliveries.dropDuplicates(["file_id"])
-    goods, bads = [], []
-    for fmt in SEPARATORS:
-        g, b = parse_delimited(files.filter(F.col("formato") == fmt), fmt)
-        goods.append(g)
-        bads.append(b)
-    for parser, fmt in ((parse_ndjson, "ndjson"), (parse_json_tables, "json")):
-        g, b = parser(files.filter(F.col("formato") == fmt))
-        goods.append(g)
-        bads.append(b)
-    good = goods[0]
-    for g in goods[1:]:
-        good = good.unionByName(g)
-    bad = bads[0]
-    for b in bads[1:]:
-        bad = bad.unionByName(b)
-    meta = files.select(F.col("file_id").alias("__fid"), "formato", "nome")
-    # One row of metadata per file joins onto that file's records.
-    good = good.join(meta, good["file_id"] == meta["__fid"]).select("formato", "nome", *RECORD_COLUMNS)
-    return good, bad
+    carry = ("formato", "nome")
+    parts = [
+        parse_delimited(files.filter(F.col("formato").isin(*SEPARATORS)), None, carry=carry),
+        parse_ndjson(files.filter(F.col("formato") == "ndjson"), carry=carry),
+        parse_json_tables(files.filter(F.col("formato") == "json"), carry=carry),
+    ]
+    good = parts[0][0].unionByName(parts[1][0]).unionByName(parts[2][0])
+    bad = parts[0][1].unionByName(parts[1][1]).unionByName(parts[2][1])
+    return good.select("formato", "nome", *RECORD_COLUMNS), bad
 
 
 def text_files(spark, path: str) -> DataFrame:
