@@ -99,6 +99,8 @@ def clean_forms(raw: DataFrame, rules: Rules, spec: FormSpec = FORM_SPEC) -> Dat
     Works unchanged on a streaming DataFrame when the rules are inline.
     """
     if not rules.inline:
+        if raw.isStreaming:
+            raise ValueError("streaming cleaning needs rule tables small enough to compile into the plan")
         return _clean_with_joins(raw, rules, spec)
     exprs = []
     translated = dict(spec.translated)
