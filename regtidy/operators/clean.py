@@ -2,7 +2,7 @@
 
 The rules are data: accepted values and their labels come from a vocabulary
 table (``coluna, valor, rotulo``) and escape repairs from an escape table
-(``coluna, sequencia, caractere``). Both are small reference tables. When they
+(``coluna, sequencia, caractere``). Both are small lookup tables. When they
 fit under ``max_inline_values`` they are compiled into literal ``CASE`` / ``isin``
 expressions, so cleaning is one projection over the scan: no shuffle, no join,
 whole-stage codegen. A vocabulary larger than that bound is applied with joins
@@ -75,7 +75,7 @@ def load_rules(domains: DataFrame, escapes: DataFrame, max_inline_values: int =
     # Escape maps are folded into a chain of literal replaces, so they must be small.
     esc_rows = escapes.orderBy("coluna", "sequencia").limit(max_inline_values + 1).collect()
     if len(esc_rows) > max_inline_values:
-        raise ValueError("escape map larger than the inline bound; it must be a small reference table")
+        raise ValueError("escape map larger than the inline bound; it must be a small lookup table")
     for r in esc_rows:
         pairs = rules.escape_map.setdefault(r["coluna"], [])
         if (r["sequencia"], r["caractere"]) not in pairs:

@@ -74,7 +74,7 @@ def audit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     ]))).select("coluna", F.explode(F.split(F.col("v"), ",", -1)).alias("e")).select(
         "coluna", F.trim(F.col("e")).alias("valor")
     ).filter(F.col("valor") != "")
-    # The vocabulary is a small reference table; Spark broadcasts it by its own size estimate.
+    # The vocabulary is a small lookup table; Spark broadcasts it by its own size estimate.
     bad = scalar.unionByName(lists).join(
         vocab.select("coluna", "valor"), ["coluna", "valor"], "left_anti"
     )

@@ -89,7 +89,12 @@ def publish_version(df: DataFrame, name: str, root: str | None = None) -> DataFr
     version = f"v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
     path = _join(root, name, version)
     df.write.mode("errorifexists").parquet(path)
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in df.schema]:
+        # A new layout: re-register the name (the table is external, so no files are removed).
+        spark.sql(f"DROP TABLE {name}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:

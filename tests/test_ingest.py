@@ -9,7 +9,7 @@ FIELDS = DV.DELIVERY_FIELDS
 
 
 def _tokenize(text, sep):
-    """Character-level reference parser: returns records as lists of (token, quoted), plus an unclosed flag."""
+    """Character-level brute-force parser: returns records as lists of (token, quoted), plus an unclosed flag."""
     records, fields, cur, quoted, in_q, i = [], [], [], False, False, 0
     while i < len(text):
         ch = text[i]
@@ -59,7 +59,7 @@ def _value(tok, quoted):
     return tok
 
 
-def _reference(files):
+def _brute_force(files):
     good, bad = {}, set()
     for fid, fmt, text in files:
         if fmt in SEPARATORS:
@@ -94,11 +94,11 @@ def _jtext(v):
     return json.dumps(v)
 
 
-def test_parsers_match_reference(spark, data_root):
+def test_parsers_match_brute_force(spark, data_root):
     for sf in ("sf0.01", "sf0.1"):
         d = f"{data_root}/{sf}"
         _, files = duck_rows("SELECT DISTINCT file_id, formato, conteudo FROM remessa_arquivos", d, ["remessa_arquivos"])
-        want_good, want_bad = _reference([f for f in files if f[1] != "json"])
+        want_good, want_bad = _brute_force([f for f in files if f[1] != "json"])
         got = DV.parse_deliveries(spark.read.parquet(f"{d}/remessa_arquivos.parquet"))
         got_good = {(r.file_id, r.registro): tuple(r[f] for f in FIELDS)
                     for r in got[0].filter("formato <> 'json'").collect()}
@@ -108,7 +108,7 @@ def test_parsers_match_reference(spark, data_root):
         assert got_good == want_good
 
 
-def test_json_tables_match_reference(spark, mid_dir):
+def test_json_tables_match_brute_force(spark, mid_dir):
     _, files = duck_rows("SELECT DISTINCT file_id, conteudo FROM remessa_arquivos WHERE formato = 'json'", mid_dir,
                          ["remessa_arquivos"])
     want = {}

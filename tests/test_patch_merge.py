@@ -66,7 +66,7 @@ def test_merge_jobs_consistent(spark, mid_dir):
 
 
 def _replay(pai_rows, msgs, cols, types):
-    """Sequential reference: apply messages one by one in (alterado_em, seq) order."""
+    """Sequential brute force: apply messages one by one in (alterado_em, seq) order."""
     seen, valid = set(), []
     for m in sorted(msgs, key=lambda m: m["seq"]):
         if m["seq"] in seen:

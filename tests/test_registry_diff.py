@@ -83,7 +83,7 @@ def test_tolerant_diff_laws(spark):
 
 
 def _greedy_without_key(lrows, rrows, columns, pos):
-    """Sequential reference: walk subsets in binary order, pairing keys unique on both sides."""
+    """Sequential brute force: walk subsets in binary order, pairing keys unique on both sides."""
     def text(v):
         if v is None:
             return None
