@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from regtidy import storage
 from regtidy.operators.sequence import rank_within
+from regtidy.operators.skew import attach_key_facts
 
 L_POS, R_POS, P_POS = "l_pos", "r_pos", "p_pos"
 
@@ -88,14 +89,13 @@ def pair_repeated_keys(left: DataFrame, right: DataFrame, keys: list[str], pos:
     """
     stats = key_stats(left, right, keys, pos).filter(
         ((F.col("n_left") > 1) | (F.col("n_right") > 1)) & (F.col("n_left") >= 1) & (F.col("n_right") >= 1)
-    ).select(*keys)
-    # Keep only rows of those keys: rank every row of both sides, then join on (key, occurrence).
+    ).select(*keys, (F.col("n_left") + F.col("n_right")).alias("__w"))
     tagged = left.select(*keys, F.col(pos).alias("__p"), F.lit("L").alias("__side")).unionByName(
         right.select(*keys, F.col(pos).alias("__p"), F.lit("R").alias("__side"))
     )
-    # Groups are (key, side); the repeated-key filter is applied per (partition, key), never per row.
-    sided = stats.select(*keys, F.explode(F.array(F.lit("L"), F.lit("R"))).alias("__side"))
-    chosen = rank_within(tagged, keys + ["__side"], "__p", "__occ", only_keys=sided)
+    # Only rows of those keys are ranked; heavy keys are selected map-side (see skew.attach_key_facts).
+    rows = attach_key_facts(tagged, stats, keys, "__w").drop("__w")
+    chosen = rank_within(rows, keys + ["__side"], "__p", "__occ")
     lrows = chosen.filter(F.col("__side") == "L").select(
         *[F.col(k).alias(f"__l_{k}") for k in keys], F.col("__occ").alias("__locc"), F.col("__p").alias(L_POS))
     rrows = chosen.filter(F.col("__side") == "R").select(
