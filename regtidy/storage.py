@@ -102,6 +102,19 @@ def publish_version(df: DataFrame, name: str, root: str | None = None) -> DataFr
     return spark.table(name)
 
 
+def register_location(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Point the catalog table ``name`` at an existing folder (created or moved); no data is copied."""
+    _safe_name(name)
+    if spark.catalog.tableExists(name):
+        if table_location(spark, name) != path:
+            spark.sql(f"DROP TABLE {name}")
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    return spark.table(name)
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
     """The current storage location of a catalog table, or None if it does not exist."""
     if not spark.catalog.tableExists(name):
