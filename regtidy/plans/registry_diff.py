@@ -175,16 +175,10 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_table_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change counts for each old:new table pair."""
-    out = None
-    for pair in TABLE_PAIRS:
-        old, new = pair.split(":")
-        a = read_registry(spark, data_dir, old.removeprefix("cadastro_"))
-        b = read_registry(spark, data_dir, new.removeprefix("cadastro_"))
-        counts = D.summarize(registry_changes(a, b)).select(
-            F.lit(pair).alias("tabela"), "n_insert", "n_delete", "n_update", "n_same"
-        )
-        out = counts if out is None else out.unionByName(counts)
-    return out
+    from regtidy.operators.table_sets import diff_table_pairs
+    from regtidy.sources.registry import read_table
+
+    return diff_table_pairs(lambda name: read_table(spark, data_dir, name), TABLE_PAIRS, [KEY], POS)
 
 
 def diff_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:

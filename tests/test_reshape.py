@@ -30,3 +30,21 @@ def test_nested_conflict_cells(spark):
     r = spark.createDataFrame([(1, 71, 1)], "id long, kg int, ordem long")
     cell = M.nested_conflict_cells(p, l, r, ["id"], "ordem").first().cell
     assert (cell.before, cell.ours, cell.theirs) == ("70", "72", "71")
+
+
+def test_catalog_table_pairs(spark, scratch_dir):
+    from regtidy.operators.table_sets import catalog_pairs, diff_table_pairs
+
+    for db in ("regtidy_old", "regtidy_new"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    # Made-up versions of two small tables in two databases.
+    old = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "id long, v string, ordem long")
+    new = spark.createDataFrame([(1, "a", 1), (3, "c", 2)], "id long, v string, ordem long")
+    for db, df in (("regtidy_old", old), ("regtidy_new", new)):
+        for t in ("cadastro_x", "outra"):
+            df.write.mode("overwrite").parquet(f"{scratch_dir}/{db}_{t}")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{t} USING parquet LOCATION '{scratch_dir}/{db}_{t}'")
+    pairs = catalog_pairs(spark, "regtidy_old", "regtidy_new", "cadastro_*")
+    assert pairs == ["regtidy_old.cadastro_x:regtidy_new.cadastro_x"]
+    row = diff_table_pairs(spark.table, pairs, ["id"], "ordem").first()
+    assert (row.n_insert, row.n_delete, row.n_update, row.n_same) == (1, 1, 0, 1)
