@@ -25,31 +25,35 @@ def apply_changes(target: DataFrame, changes: DataFrame, source: DataFrame, pos:
     """Apply a change set (``l_pos, r_pos, action, changed``) of ``target`` -> ``source``.
 
     Deleted rows go, updated rows take the source value of every changed column
-    (a change to null included), inserted rows come from ``source``. The result
-    has ``source``'s columns except ``pos``; ``target`` must already have them
-    (see ``compare.cast_like``). With ``new_position`` each row also carries the
-    position the source version gives it (kept rows take their partner's).
+    (a change to null included), inserted rows come from ``source``, target rows
+    the change set does not mention stay. The result has ``source``'s columns
+    except ``pos``; ``target`` must already have them (see ``compare.cast_like``).
+    With ``new_position`` each row also carries the position the source version
+    gives it. The change set is read once: a full outer join with the target on
+    the old position, then a join with the source on the new one. Changes naming
+    a target row that does not exist are left out (see ``unmatched_changes``).
     """
     cols = [c for c in source.columns if c != pos]
-    src = source.select(F.col(pos).alias("__rp"), *[F.col(c).alias(f"s__{c}") for c in cols])
-    ch = changes.filter(F.col("action") != "insert").select(
-        F.col(L_POS).alias("__lp"), F.col(R_POS).alias("__crp"), "action", "changed")
-    kept = target.join(ch, target[pos] == ch["__lp"], "left").filter(
-        F.col("action").isNull() | (F.col("action") != "delete")
+    t = target.select(F.col(pos).alias("__tp"), *[F.col(c).alias(f"t__{c}") for c in cols])
+    s = source.select(F.col(pos).alias("__sp"), *[F.col(c).alias(f"s__{c}") for c in cols])
+    ch = changes.select(F.col(L_POS).alias("__cl"), F.col(R_POS).alias("__cr"), "action", "changed")
+    tc = t.join(ch, position_key(F.col("__tp")) == position_key(F.col("__cl"), F.col("__cr")), "full_outer").filter(
+        (F.col("action").isNull() | (F.col("action") != "delete"))
+        & (F.col("__tp").isNotNull() | (F.col("action") == "insert"))
     )
-    upd = changes.filter(F.col("action") == "update").select(F.col(L_POS).alias("__ulp"), F.col(R_POS).alias("__urp"))
-    kept = kept.join(upd, kept[pos] == upd["__ulp"], "left").join(
-        src, position_key(F.col("__urp"), F.col(pos)) == position_key(src["__rp"]), "left")
-    extra = [F.col("__crp").alias(new_position)] if new_position else []
-    applied = kept.select(*[
-        F.when(F.array_contains(F.coalesce(F.col("changed"), F.array().cast("array<string>")), c),
-               F.col(f"s__{c}")).otherwise(F.col(c)).alias(c)
-        for c in cols
-    ], *extra)
-    inserts = changes.filter(F.col("action") == "insert").select(F.col(R_POS).alias("__irp"))
-    added = source.join(inserts, source[pos] == inserts["__irp"], "left_semi").select(
-        *cols, *([F.col(pos).alias(new_position)] if new_position else []))
-    return applied.unionByName(added)
+    j = tc.join(s, position_key(F.col("__cr"), F.col("__tp")) == position_key(F.col("__sp")), "left")
+    changed = F.coalesce(F.col("changed"), F.array().cast("array<string>"))
+
+    def value(c: str):
+        return (
+            F.when(F.col("action") == "insert", F.col(f"s__{c}"))
+            .when((F.col("action") == "update") & F.array_contains(changed, c), F.col(f"s__{c}"))
+            .otherwise(F.col(f"t__{c}"))
+            .alias(c)
+        )
+
+    extra = [F.col("__cr").alias(new_position)] if new_position else []
+    return j.select(*[value(c) for c in cols], *extra)
 
 
 def unmatched_changes(target: DataFrame, changes: DataFrame, pos: str) -> DataFrame:
