@@ -5,13 +5,14 @@ either input: both positions for a pair, one null for an unpaired row. Positions
 are the tables' own unique position column (``ordem`` in the registry).
 
 Pairing by key is done with one aggregation per key (partial aggregation, so a
-key holding a large share of the rows costs no more than any other) and
-anti-joins on the unique position, which spread evenly whatever the key skew.
+key holding a large share of the rows costs no more than any other); rows then
+meet their partners through joins on the unique positions, which spread evenly
+whatever the key skew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regtidy import storage
@@ -74,11 +75,6 @@ def align_by_key(left: DataFrame, right: DataFrame, keys: list[str], pos: str) -
     return _complete(unique_pairs(left, right, keys, pos), left, right, keys, pos)
 
 
-def align_by_key_expr(left: DataFrame, right: DataFrame, key: Column, pos: str, name: str = "__key") -> DataFrame:
-    """``align_by_key`` on a computed key (for example a trimmed, lower-cased id)."""
-    return align_by_key(left.withColumn(name, key), right.withColumn(name, key), [name], pos)
-
-
 def pair_repeated_keys(left: DataFrame, right: DataFrame, keys: list[str], pos: str) -> DataFrame:
     """Pair rows of repeated keys by occurrence order.
 
