@@ -128,5 +128,6 @@ def summarize(changes: DataFrame) -> DataFrame:
         F.count_if(F.col("action") == "delete").alias("n_delete"),
         F.count_if(F.col("action") == "update").alias("n_update"),
         F.count_if(F.col("action") == "same").alias("n_same"),
+        # The set holds distinct combinations of changed column names: bounded by the schema, not the rows.
         F.size(F.array_distinct(F.flatten(F.collect_set(F.col("changed"))))).cast("long").alias("col_updates"),
     )
