@@ -34,14 +34,31 @@ def schema_changes(spark: SparkSession, left: DataFrame, right: DataFrame) -> Da
     return spark.createDataFrame(rows, schema)
 
 
+def column_properties(df: DataFrame) -> dict[str, dict[str, str]]:
+    """Each column's properties as text: ``tipo`` (type name), ``anulavel`` and any column-metadata keys."""
+    out = {}
+    for f in df.schema.fields:
+        props = {"tipo": f.dataType.simpleString(), "anulavel": str(f.nullable).lower()}
+        props.update({k: str(v) for k, v in (f.metadata or {}).items()})
+        out[f.name] = props
+    return out
+
+
 def property_changes(spark: SparkSession, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Differences of column properties (the data type name) for columns in both tables."""
-    lt = {f.name: f.dataType.simpleString() for f in left.schema.fields}
-    rows = [
-        (f.name, "tipo", lt[f.name], f.dataType.simpleString())
-        for f in right.schema.fields
-        if f.name in lt and lt[f.name] != f.dataType.simpleString()
-    ]
+    """Column properties that differ between two tables, for columns present in both.
+
+    One row per (column, property) with both values (null where a property is
+    set on one side only). Schemas are metadata, so this is a small local table.
+    """
+    lp, rp = column_properties(left), column_properties(right)
+    rows = []
+    for f in right.schema.fields:
+        if f.name not in lp:
+            continue
+        a, b = lp[f.name], rp[f.name]
+        for prop in sorted(set(a) | set(b), key=lambda k: (k != "tipo", k)):
+            if a.get(prop) != b.get(prop):
+                rows.append((f.name, prop, a.get(prop), b.get(prop)))
     return spark.createDataFrame(rows, "coluna string, propriedade string, l_valor string, r_valor string")
 
 

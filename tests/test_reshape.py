@@ -48,3 +48,15 @@ def test_catalog_table_pairs(spark, scratch_dir):
     assert pairs == ["regtidy_old.cadastro_x:regtidy_new.cadastro_x"]
     row = diff_table_pairs(spark.table, pairs, ["id"], "ordem").first()
     assert (row.n_insert, row.n_delete, row.n_update, row.n_same) == (1, 1, 0, 1)
+
+
+def test_column_properties_compared(spark):
+    from pyspark.sql import functions as F
+
+    from regtidy.operators.compare import property_changes
+
+    a = spark.createDataFrame([(1, "x")], "id long, v string")
+    b = spark.createDataFrame([(1, "x")], "id int, v string").select(
+        F.col("id").alias("id", metadata={"primary_key": True}), "v")
+    got = {(r.coluna, r.propriedade): (r.l_valor, r.r_valor) for r in property_changes(spark, a, b).collect()}
+    assert got == {("id", "tipo"): ("bigint", "int"), ("id", "primary_key"): (None, "True")}
