@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtidy.functions.cells import cell_text
+from regtidy.sources.delimited import SEPARATORS
 from regtidy.operators import align as A
 from regtidy.plans.registry_diff import KEY, POS, _versions, registry_changes
 
@@ -82,9 +83,42 @@ def flat_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_layout(pai, rem, shown, POS, separator_for(pai, rem).select(F.col("separador").alias("sep")))
 
 
+def write_flat_diff(flat: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write a flat diff layout as delimited text: the ``@@`` row is each file's header line."""
+    from regtidy.operators.flat import TAG
+    from regtidy.sources.delimited import write_ordered_table
+
+    write_ordered_table(flat.filter(F.col(TAG) != TAG), path, "linha", flat.filter(F.col(TAG) == TAG).drop("linha"), fmt)
+
+
+def read_flat_diff(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Read a written flat diff back into the layout (``linha`` numbered in file order)."""
+    from regtidy.sources import deliveries
+
+    files = deliveries.text_files(spark, path).withColumn("__name", F.input_file_name())
+    recs = files.select("__name", deliveries.split_records(F.col("conteudo")).alias("__recs"))
+    header = recs.select(F.transform(deliveries.split_fields(F.element_at("__recs", 1), SEPARATORS[fmt]),
+                                     deliveries.field_value).alias("h")).first()["h"]
+    good, _ = deliveries.parse_delimited(files, fmt, tuple(header), carry=("__name",))
+    from regtidy.operators.sequence import number_in_order
+
+    body = number_in_order(good, ["__name", "registro"], "__n")
+    head = spark.createDataFrame([(1, *header)], ", ".join(["linha long"] + [f"`{h}` string" for h in header]))
+    return head.unionByName(body.select((F.col("__n") + 1).cast("long").alias("linha"), *[F.col(f"`{h}`") for h in header]))
+
+
 def export_diff_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parent -> remote diff in the flat text layout (header, schema, type and data rows)."""
-    return flat_diff(spark, data_dir)
+    """Write the parent -> remote diff in the flat text layout and return the layout as written.
+
+    Header, schema and type rows come first, then data rows in display order;
+    the files are CSV with the layout's own ``@@`` row as header line.
+    """
+    from regtidy import storage
+
+    flat = flat_diff(spark, data_dir)
+    path = storage.new_output_folder(spark, "diff_plano")
+    write_flat_diff(flat, path)
+    return read_flat_diff(spark, path)
 
 
 def import_diff_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,22 @@ def write_delimited(df: DataFrame, path: str, fmt: str = "csv", line_sep: str =
     lines.write.mode("errorifexists").option("lineSep", line_sep).option("maxRecordsPerFile", n + 1).text(path)
 
 
+def write_ordered_table(df: DataFrame, path: str, order: str, header_row: DataFrame, fmt: str = "csv",
+                        line_sep: str = CRLF) -> None:
+    """Write rows of ``df`` in ``order`` as delimited text whose header line is ``header_row``.
+
+    For layouts whose first row is itself the header (such as the flat diff
+    layout). Rows are range-sorted, so part files hold consecutive ranges and
+    read in name order give the whole sequence; each part file starts with the
+    header line so it can be read on its own.
+    """
+    cols = [c for c in df.columns if c != order]
+    header = delimited_lines(header_row.select(*cols), fmt).first()[0]
+    lines = delimited_lines(df.orderBy(order).select(*cols), fmt)
+    lines.mapInPandas(_with_headers(header, MAX_ROWS_PER_FILE), "value string").write.mode("errorifexists").option(
+        "lineSep", line_sep).option("maxRecordsPerFile", MAX_ROWS_PER_FILE + 1).text(path)
+
+
 def format_field_name(name: str, sep: str) -> str:
     if name == "" or sep in name or any(ch in name for ch in '"\r\n') or name != name.strip():
         return '"' + name.replace('"', '""') + '"'

@@ -83,3 +83,18 @@ def test_flat_layout_round_trip(spark, mid_dir):
     assert got_added == want_added
     head = X.split_metadata_rows(spark, mid_dir)
     assert {r.marca for r in head.collect()} == {"@@", "!", "@tipo"}
+
+
+def test_flat_layout_text_round_trip(spark, mid_dir):
+    from collections import Counter
+
+    from tests.oracle import norm
+
+    flat = X.flat_diff(spark, mid_dir)
+    written = X.export_diff_table(spark, mid_dir)
+    assert written.columns == flat.columns
+    want = Counter(tuple(norm(x) for x in r[1:]) for r in flat.collect())
+    got = Counter(tuple(norm(x) for x in r[1:]) for r in written.collect())
+    assert got == want
+    order = [r[1] for r in written.orderBy("linha").collect()][:3]
+    assert order == ["@@", "!", "@tipo"]
