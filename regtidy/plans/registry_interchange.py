@@ -122,10 +122,10 @@ def export_diff_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_diff_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the flat layout of the parent -> remote diff back into classified cells."""
+    """Read the written flat text of the parent -> remote diff back into classified cells."""
     from regtidy.operators.flat import read_flat
 
-    return read_flat(flat_diff(spark, data_dir))
+    return read_flat(export_diff_table(spark, data_dir))
 
 
 def split_metadata_rows(spark: SparkSession, data_dir: str) -> DataFrame:
