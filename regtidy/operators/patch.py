@@ -104,11 +104,18 @@ def apply_records(target: DataFrame, records: DataFrame, key: str) -> tuple[Data
     """
     types = {f.name: f.dataType for f in target.schema.fields}
     cols = target.columns
-    recs = records.select("action", F.col(key).alias("__k"), "values")
-    per_key = recs.filter(F.col("action").isin("update", "delete")).groupBy("__k").agg(
-        F.bool_or(F.col("action") == "delete").alias("__del"),
-        F.map_from_entries(F.flatten(F.collect_list(F.coalesce(F.col("values"), F.array().cast(T.ArrayType(VALUE_ENTRY)))))).alias("__set"),
-    )
+    recs = records.select("action", F.col(key).alias("__k"), "values",
+                          F.coalesce(F.col(R_POS), F.col(L_POS)).alias("__o") if R_POS in records.columns else F.lit(0).alias("__o"))
+    deletes = recs.filter(F.col("action") == "delete").groupBy("__k").agg(F.lit(True).alias("__del"))
+    # Values are reduced per (key, column) before they are gathered per key, so a key's
+    # list is bounded by the column count however many records name it.
+    cells = recs.filter(F.col("action") == "update").select("__k", "__o", F.inline("values")).groupBy("__k", "coluna").agg(
+        F.max_by("valor", "__o").alias("valor"))
+    sets = cells.groupBy("__k").agg(F.map_from_entries(F.collect_list(F.struct("coluna", "valor"))).alias("__set"))
+    dk = deletes.withColumnRenamed("__k", "__dk")
+    per_key = dk.join(sets, F.col("__dk").eqNullSafe(F.col("__k")), "full_outer").select(
+        F.when(F.col("__del").isNotNull(), F.col("__dk")).otherwise(F.col("__k")).alias("__k"),
+        F.coalesce(F.col("__del"), F.lit(False)).alias("__del"), "__set")
     weights = target.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__w"))
     # One row per target key (no key can be hot here), then attached to the rows skew-safely.
     facts = weights.join(per_key.withColumnRenamed("__k", "__pk"), F.col("__k").eqNullSafe(F.col("__pk")), "left").select(
@@ -119,8 +126,13 @@ def apply_records(target: DataFrame, records: DataFrame, key: str) -> tuple[Data
         F.when(F.map_contains_key(F.col("__set"), c), typed_value(F.col("__set")[c], types[c])).otherwise(F.col(c)).alias(c)
         for c in cols
     ])
-    ins = recs.filter(F.col("action") == "insert").select(F.map_from_entries("values").alias("__m"))
-    added = ins.select(*[typed_value(F.col("__m")[c], types[c]).alias(c) for c in cols])
+    ins = recs.filter(F.col("action") == "insert").select("__k", F.map_from_entries("values").alias("__m"))
+    # An inserted row takes the listed values; its key falls back to the record's condition.
+    added = ins.select(*[
+        (F.coalesce(typed_value(F.col("__m")[c], types[c]), F.col("__k").cast(types[c])) if c == key
+         else typed_value(F.col("__m")[c], types[c])).alias(c)
+        for c in cols
+    ])
     unmatched = recs.filter(F.col("action").isin("update", "delete")).join(
         weights, recs["__k"].eqNullSafe(weights["__k"]), "left_anti"
     ).select("action", F.col("__k").alias(key))

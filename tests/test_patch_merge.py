@@ -131,3 +131,18 @@ def test_patch_row_order_follows_remote(spark, mid_dir):
     rem = read_registry(spark, mid_dir, "remoto").orderBy("ordem").drop("ordem")
     assert [tuple(norm(x) for x in r) for r in got.drop("posicao").collect()] == [tuple(norm(x) for x in r) for r in rem.collect()]
     assert [r.posicao for r in got.select("posicao").collect()] == list(range(1, rem.count() + 1))
+
+
+def test_apply_records_with_null_and_repeated_keys(spark):
+    from regtidy.operators.patch import apply_records
+
+    # Made-up registry rows: a null id, a repeated id and a plain one.
+    target = spark.createDataFrame([(None, "a"), ("x", "b"), ("x", "c"), ("y", "d")], "id string, v string")
+    records = spark.createDataFrame(
+        [("update", None, [("v", "A")], None, 1), ("delete", "x", None, 2, None), ("delete", "x", None, 3, None),
+         ("update", "y", [("v", "D1")], 4, 4), ("update", "y", [("v", "D2")], 4, 5), ("insert", "z", [("v", "E")], None, 6),
+         ("update", "nobody", [("v", "Q")], 7, 7)],
+        "action string, id string, values array<struct<coluna:string,valor:string>>, l_pos long, r_pos long")
+    rows, unmatched = apply_records(target, records, "id")
+    assert sorted((r.id or "", r.v) for r in rows.collect()) == [("", "A"), ("y", "D2"), ("z", "E")]
+    assert [tuple(r) for r in unmatched.collect()] == [("update", "nobody")]
