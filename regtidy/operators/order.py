@@ -126,13 +126,25 @@ def moved_rows(pairs: DataFrame, max_runs: int = MAX_RUNS) -> DataFrame:
     """Paired rows flagged ``moved`` when their run crosses a longer run that was kept.
 
     Runs are kept greedily, longest first (ties by new position); a run is kept
-    when it does not cross any kept run. The greedy pass works on run summaries
-    only and refuses inputs with more than ``max_runs`` runs.
+    when it does not cross any kept run.
+
+    A run that crosses no other run is always kept and never blocks another, so
+    only crossing runs take part in the greedy pass. A run crosses nothing when
+    every run before it in new order has a smaller old start and every run after
+    it a larger one; prefix maxima and suffix minima of the old start over the
+    new order decide this on the cluster. The greedy pass then works on the
+    summaries of crossing runs only and refuses more than ``max_runs`` of them.
     """
     within, runs = run_summaries(pairs)
-    summary = runs.orderBy(F.col("length").desc(), F.col("start_r")).limit(max_runs + 1).collect()
+    runs = storage.cut_lineage(runs.withColumn("__neg_r", -F.col("start_r")).withColumn("__neg_l", -F.col("start_l")))
+    bounds = suffix_min(suffix_min(runs, "start_r", "start_l", "__after_min"), "__neg_r", "__neg_l", "__before_negmax")
+    crossing = bounds.filter(
+        F.coalesce(F.col("__after_min") < F.col("start_l"), F.lit(False))
+        | F.coalesce(-F.col("__before_negmax") > F.col("start_l"), F.lit(False))
+    )
+    summary = crossing.orderBy(F.col("length").desc(), F.col("start_r")).limit(max_runs + 1).collect()
     if len(summary) > max_runs:
-        raise ValueError(f"more than {max_runs} runs of rows; compare the tables without order instead")
+        raise ValueError(f"more than {max_runs} crossing runs of rows; compare the tables without order instead")
     kept_r: list[int] = []
     kept_l: list[int] = []
     moved_keys = []

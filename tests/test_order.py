@@ -50,6 +50,56 @@ def test_reordered_and_moves(spark):
     assert not any(r.moved for r in O.moved_rows(pairs([1, 2, 3, 4, 5])).collect())
 
 
+def _brute_moved(pairs):
+    """Greedy move detection written plainly: every run checked against every kept run."""
+    by_r = sorted(pairs, key=lambda p: p[1])
+    rank_l = {p: i for i, p in enumerate(sorted(pairs))}
+    runs = []
+    for i, p in enumerate(by_r):
+        if runs and rank_l[p] == rank_l[runs[-1][-1]] + 1:
+            runs[-1].append(p)
+        else:
+            runs.append([p])
+    kept, moved = [], set()
+    start = {id(run): (by_r.index(run[0]), rank_l[run[0]]) for run in runs}
+    for run in sorted(runs, key=lambda run: (-len(run), start[id(run)][0])):
+        r0, l0 = start[id(run)]
+        if any((r0 < kr) != (l0 < kl) for kr, kl in kept):
+            moved |= {p[0] for p in run}
+        else:
+            kept.append((r0, l0))
+    return moved
+
+
+def test_moves_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    for size in (1, 2, 6, 30, 200):
+        for _ in range(3):
+            # Old positions with gaps (deleted rows) shuffled by a few block moves.
+            olds = sorted(rnd.sample(range(1, size * 3 + 1), size))
+            for _ in range(rnd.randint(0, 4)):
+                a, b = sorted(rnd.sample(range(size + 1), 2)) if size > 1 else (0, 1)
+                block, rest = olds[a:b], olds[:a] + olds[b:]
+                at = rnd.randint(0, len(rest))
+                olds = rest[:at] + block + rest[at:]
+            news = sorted(rnd.sample(range(1, size * 3 + 1), size))
+            pairs = list(zip(olds, news))
+            df = spark.createDataFrame(pairs, "l_pos long, r_pos long")
+            got = {r.l_pos for r in O.moved_rows(df).collect() if r.moved}
+            assert got == _brute_moved(pairs), pairs
+
+
+def test_move_bound_counts_only_crossing_runs(spark):
+    # Four runs ([1,2,3], [5], [4], [6,7]); only the swapped pair crosses, so a bound of two suffices.
+    order = [1, 2, 3, 5, 4, 6, 7]
+    df = spark.createDataFrame([(l, r + 1) for r, l in enumerate(order)], "l_pos long, r_pos long")
+    assert {r.l_pos for r in O.moved_rows(df, max_runs=2).collect() if r.moved} == {4}
+    ident = spark.createDataFrame([(2 * i, i) for i in range(1, 50)], "l_pos long, r_pos long")
+    assert not any(r.moved for r in O.moved_rows(ident, max_runs=0).collect())
+
+
 def test_separator_and_pruning(spark, mid_dir):
     # Made-up cells containing arrows of different lengths.
     t = spark.createDataFrame([("a->b", "x"), ("c--->d", None)], "p string, q string")
