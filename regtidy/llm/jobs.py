@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regtidy.llm import language
+from regtidy.llm import language, simhash
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +26,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.languages", "found.shares"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by fingerprints that differ in at most three bits."""
+    found = simhash.near_duplicates(_documents(spark, data_dir))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
