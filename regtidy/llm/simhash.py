@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from regtidy import storage
 from regtidy.llm.components import connected_components
-from regtidy.llm.textbatch import unused_name
+from regtidy.llm.rows import identity, leave_out
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -206,12 +206,10 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
                            radius: int = MAX_DISTANCE) -> DataFrame:
     """The rows of ``docs`` left when one row of every near-duplicate group stays, the one with the smallest key.
 
-    Rows are told apart by an added number, so repeated and null keys are handled like any others.
+    A null key is larger than any other; of rows that repeat key and text, one stays.
     """
-    row = unused_name(docs, "row")
-    numbered = storage.cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
-    place = unused_name(numbered, "place")
-    order = F.struct(F.col(key).isNull(), F.col(key), F.col(row))
-    groups = near_duplicates(numbered.select(order.alias(place), text), place, text, width, radius)
-    dropped = groups.where(F.col(place) != F.col("component")).select(F.col(place).getField(row).alias(row))
-    return numbered.join(dropped, row, "left_anti").drop(row)
+    named = docs.select(identity(F.col(key), F.col(text)).alias("place"), F.col(text).alias("text"))
+    groups = near_duplicates(named, "place", "text", width, radius)
+    counted = storage.cut_lineage(groups.groupBy("place").agg(F.min("component").alias("component"), F.count("*").alias("n")))
+    stays = F.col("place") == F.col("component")
+    return leave_out(docs, counted.where(~stays).select("place"), counted.where(stays & (F.col("n") > 1)).select("place"), key, text)
