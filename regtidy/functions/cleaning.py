@@ -41,13 +41,15 @@ def translate_values(c: Column, mapping: Mapping[str, str]) -> Column:
 def restrict_domain(c: Column, accepted: Mapping[str, str], blank: str = "") -> Column:
     """An accepted raw value becomes its label; anything else, null included, becomes ``blank``.
 
-    Values sharing a label are grouped into one ``isin`` branch, so the expression
-    stays a short CASE whatever the vocabulary order.
+    Values that are their own label share one ``isin`` branch, and so do values with
+    the same other label, so the expression stays a short CASE for large vocabularies.
     """
+    own = [raw for raw, label in accepted.items() if raw == label]
     by_label: dict[str, list[str]] = {}
     for raw, label in accepted.items():
-        by_label.setdefault(label, []).append(raw)
-    out = None
+        if raw != label:
+            by_label.setdefault(label, []).append(raw)
+    out = F.when(c.isin(*own), c) if own else None
     for label, raws in by_label.items():
         cond = c.isin(*raws)
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
@@ -78,7 +80,3 @@ def filter_list_values(c: Column, accepted: Iterable[str], sep: str = ",", joine
     vocab = sorted(set(accepted))
     kept = F.filter(F.split(c, sep, -1), lambda x: F.trim(x).isin(*vocab))
     return F.concat_ws(joiner, kept)
-
-
-def as_text(c: Column) -> Column:
-    return c.cast("string")

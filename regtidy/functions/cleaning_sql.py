@@ -61,9 +61,7 @@ def filtered_list_sql(c: str, accepted) -> str:
 
 
 def clean_select_sql(columns: list[str], rules: Rules, source: str, spec: FormSpec = FORM_SPEC) -> str:
-    """``SELECT <cleaned columns> FROM <source>`` for inline rules."""
-    if not rules.inline:
-        raise ValueError("SQL rendering needs rules small enough to inline")
+    """``SELECT <cleaned columns> FROM <source>`` for these rules."""
     translated = dict(spec.translated)
     out = []
     for name in columns:

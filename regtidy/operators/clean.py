@@ -2,11 +2,9 @@
 
 The rules are data: accepted values and their labels come from a vocabulary
 table (``coluna, valor, rotulo``) and escape repairs from an escape table
-(``coluna, sequencia, caractere``). Both are small lookup tables. When they
-fit under ``max_inline_values`` they are compiled into literal ``CASE`` / ``isin``
-expressions, so cleaning is one projection over the scan: no shuffle, no join,
-whole-stage codegen. A vocabulary larger than that bound is applied with joins
-instead (Spark then picks broadcast or shuffle join from its own size estimate).
+(``coluna, sequencia, caractere``). Both are lookup tables of fixed size, so they
+are read whole and compiled into literal ``CASE`` / ``isin`` expressions: cleaning
+is one projection over the scan, without shuffle or join, whatever the number of rules.
 """
 
 from __future__ import annotations
@@ -18,9 +16,6 @@ from pyspark.sql import functions as F
 
 from regtidy.functions import cleaning as R
 
-# Largest number of rule rows compiled into expressions; beyond it rules are joined.
-MAX_INLINE_VALUES = 5000
-
 
 @dataclass(frozen=True)
 class FormSpec:
@@ -51,11 +46,8 @@ FORM_SPEC = FormSpec()
 
 @dataclass
 class Rules:
-    """Vocabularies and escape maps, either compiled to literals or kept as tables."""
+    """Accepted values with their labels, and escape repairs, by column."""
 
-    domains: DataFrame
-    escapes: DataFrame
-    inline: bool = False
     accepted: dict[str, dict[str, str]] = field(default_factory=dict)
     escape_map: dict[str, list[tuple[str, str]]] = field(default_factory=dict)
 
@@ -63,28 +55,13 @@ class Rules:
         return self.accepted.get(column, {})
 
 
-def load_rules(domains: DataFrame, escapes: DataFrame, max_inline_values: int = MAX_INLINE_VALUES) -> Rules:
-    """Read the rule tables; compile them to literals only when their size is within the bound.
-
-    At most ``max_inline_values + 1`` rows are ever fetched, so nothing unbounded
-    reaches the driver; a larger vocabulary stays a table and is joined.
-    """
-    domains = domains.select("coluna", "valor", "rotulo")
-    escapes = escapes.select("coluna", "sequencia", "caractere")
-    rules = Rules(domains=domains, escapes=escapes)
-    # Escape maps are folded into a chain of literal replaces, so they must be small.
-    esc_rows = escapes.orderBy("coluna", "sequencia").limit(max_inline_values + 1).collect()
-    if len(esc_rows) > max_inline_values:
-        raise ValueError("escape map larger than the inline bound; it must be a small lookup table")
-    for r in esc_rows:
-        pairs = rules.escape_map.setdefault(r["coluna"], [])
-        if (r["sequencia"], r["caractere"]) not in pairs:
-            pairs.append((r["sequencia"], r["caractere"]))
-    dom_rows = domains.limit(max_inline_values + 1).collect()
-    if len(dom_rows) + len(esc_rows) <= max_inline_values:
-        rules.inline = True
-        for r in dom_rows:
-            rules.accepted.setdefault(r["coluna"], {})[r["valor"]] = r["rotulo"]
+def load_rules(domains: DataFrame, escapes: DataFrame) -> Rules:
+    """Read both rule tables whole."""
+    rules = Rules()
+    for column, sequence, letter in escapes.select("coluna", "sequencia", "caractere").distinct().orderBy("coluna", "sequencia").collect():
+        rules.escape_map.setdefault(column, []).append((sequence, letter))
+    for column, value, label in domains.select("coluna", "valor", "rotulo").collect():
+        rules.accepted.setdefault(column, {})[value] = label
     return rules
 
 
@@ -96,12 +73,8 @@ def repaired_list(c: Column, column: str, rules: Rules) -> Column:
 def clean_forms(raw: DataFrame, rules: Rules, spec: FormSpec = FORM_SPEC) -> DataFrame:
     """Clean every row of ``raw``: same rows, same column order, nothing dropped.
 
-    Works unchanged on a streaming DataFrame when the rules are inline.
+    Works unchanged on a streaming DataFrame.
     """
-    if not rules.inline:
-        if raw.isStreaming:
-            raise ValueError("streaming cleaning needs rule tables small enough to compile into the plan")
-        return _clean_with_joins(raw, rules, spec)
     exprs = []
     translated = dict(spec.translated)
     for name in raw.columns:
@@ -120,45 +93,3 @@ def clean_forms(raw: DataFrame, rules: Rules, spec: FormSpec = FORM_SPEC) -> Dat
             e = c
         exprs.append(e.alias(name))
     return raw.select(*exprs)
-
-
-def _clean_with_joins(raw: DataFrame, rules: Rules, spec: FormSpec) -> DataFrame:
-    """Same result as the inline path, for vocabularies too large to compile into the plan."""
-    rid = "__regtidy_row"
-    df = raw.withColumn(rid, F.monotonically_increasing_id())
-    dom = rules.domains
-    translated = dict(spec.translated)
-    for name in spec.domains:
-        v = dom.filter(F.col("coluna") == name).select(
-            F.col("valor").alias(f"__v_{name}"), F.col("rotulo").alias(f"__r_{name}")
-        )
-        df = df.join(v, df[name] == v[f"__v_{name}"], "left")
-    for name in spec.filtered_lists:
-        parts = df.select(
-            F.col(rid), F.posexplode(F.split(repaired_list(F.col(name), name, rules), ",", -1)).alias("pos", "elem")
-        )
-        v = dom.filter(F.col("coluna") == name).select(F.col("valor").alias("__valor"))
-        kept = (
-            parts.join(v, F.trim(parts["elem"]) == v["__valor"], "inner")
-            .groupBy(rid)
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "elem"))).alias("kept"))
-            .select(F.col(rid).alias(f"__k_{name}"), F.concat_ws(R.LIST_JOIN, F.col("kept.elem")).alias(f"__l_{name}"))
-        )
-        df = df.join(kept, df[rid] == kept[f"__k_{name}"], "left")
-    exprs = []
-    for name in raw.columns:
-        c = F.col(name)
-        if name in spec.flags:
-            e = R.normalize_flag(c)
-        elif name in translated:
-            e = R.translate_values(c, dict(translated[name]))
-        elif name in spec.domains:
-            e = F.coalesce(F.col(f"__r_{name}"), F.lit(""))
-        elif name in spec.filtered_lists:
-            e = F.coalesce(F.col(f"__l_{name}"), F.lit(""))
-        elif name in spec.lists:
-            e = repaired_list(c, name, rules)
-        else:
-            e = c
-        exprs.append(e.alias(name))
-    return df.select(*exprs)

@@ -56,14 +56,14 @@ def test_clean_edge_cases(spark, small_dir):
     assert got[3].situacao_profissional == ""
 
 
-def test_join_path_equals_inline_path(spark, mid_dir):
-    raw = spark.read.schema(RAW_FORM_SCHEMA).parquet(f"{mid_dir}/ficha_raw.parquet")
-    dom = spark.read.parquet(f"{mid_dir}/dominio_valores.parquet")
-    esc = spark.read.parquet(f"{mid_dir}/mapa_escapes.parquet")
-    inline = clean_forms(raw, load_rules(dom, esc))
-    joined = clean_forms(raw, load_rules(dom, esc, max_inline_values=20))
-    assert joined.count() == raw.count()
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+def test_large_vocabulary_gives_the_same_values(spark, small_dir):
+    raw = spark.read.schema(RAW_FORM_SCHEMA).parquet(f"{small_dir}/ficha_raw.parquet")
+    dom = spark.read.parquet(f"{small_dir}/dominio_valores.parquet")
+    esc = spark.read.parquet(f"{small_dir}/mapa_escapes.parquet")
+    # Made-up values that no form holds.
+    more = spark.range(6000).selectExpr("'religiao' AS coluna", "concat('inventado ', id) AS valor", "concat('inventado ', id) AS rotulo")
+    plain, large = clean_forms(raw, load_rules(dom, esc)), clean_forms(raw, load_rules(dom.unionByName(more), esc))
+    assert sorted(map(str, plain.collect())) == sorted(map(str, large.collect()))
 
 
 def test_view_sees_appended_rows(spark, mid_dir, scratch_dir):
