@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regtidy.functions.cells import NULL_TEXT
+from regtidy.functions.cells import unescape_null_text
 from regtidy.sources.delimited import SEPARATORS
 
 # The fields a delivered registration record may carry, in output order.
@@ -28,19 +28,43 @@ DELIVERY_FIELDS = (
 RECORD_COLUMNS = ["file_id", "registro", *DELIVERY_FIELDS]
 QUARANTINE_COLUMNS = ["file_id", "registro", "formato", "motivo"]
 
-# A record: plain characters and quoted strings (closed, or an unterminated one running to the end), then a line end.
-# Written as "unrolled" loops with possessive quantifiers so the regex engine iterates instead of recursing.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
-_RECORD = r'([^"\r\n]*+(?:' + _QUOTED + r'(?:"|$)[^"\r\n]*+)*+)(?:\r?\n|$)'
 
 
-def _quoted(sep: str) -> str:
-    return "\\Q" + sep + "\\E"
+def _field(sep: str) -> str:
+    """Regular expression of one field as written.
+
+    A quote opens only at the start of a field; elsewhere it is text. Inside quotes separators and line ends are
+    text, and so is whatever follows the closing quote. A CR without LF is text too. Loops are "unrolled", with
+    possessive quantifiers, so the regex engine iterates instead of recursing.
+    """
+    plain = f"[^{sep}\\r\\n]*+(?:\\r(?!\\n)[^{sep}\\r\\n]*+)*+"
+    after = f"[^\"{sep}\\r\\n]*+(?:\\r(?!\\n)[^\"{sep}\\r\\n]*+)*+"
+    return f"(?:\"[^\"]*+(?:\"{after}\"[^\"]*+)*+(?:\"{after}|\\z)|{plain})"
+
+
+def record_pattern(sep: str) -> str:
+    """Regular expression of one record (group 1) with its line end."""
+    return f"({_field(sep)}(?:{sep}{_field(sep)})*+)(?:\\r?\\n|\\z)"
+
+
+def field_pattern(sep: str) -> str:
+    """Regular expression of one field (group 1) followed by its separator or the record's end."""
+    return f"(?:(?<={sep})|\\A)({_field(sep)})(?:{sep}|\\z)"
+
+
+def _matches(text: Column, sep: str | Column, pattern) -> Column:
+    """Group 1 of all matches; ``sep`` is a separator or a column of format names (``csv``, ``tsv``, ...)."""
+    if isinstance(sep, str):
+        return F.regexp_extract_all(text, F.lit(pattern(sep)), 1)
+    chosen = F
+    for name, s in SEPARATORS.items():
+        chosen = chosen.when(sep == name, F.lit(pattern(s)))
+    return F.regexp_extract_all(text, chosen, 1)
 
 
-def split_records(content: Column) -> Column:
+def split_records(content: Column, sep: str | Column) -> Column:
     """Records of a delimited text, trailing blank lines removed."""
-    recs = F.regexp_extract_all(content, F.lit(_RECORD), 1)
+    recs = _matches(content, sep, record_pattern)
     # The pattern also matches the empty end of the text; drop trailing empty records.
     last = F.aggregate(
         F.transform(recs, lambda r, i: F.when(r != "", i + 1).otherwise(F.lit(0))), F.lit(0),
@@ -49,42 +73,20 @@ def split_records(content: Column) -> Column:
     return F.slice(recs, 1, last)
 
 
-def field_pattern(sep: str) -> str:
-    """Regular expression of one field token followed by its separator (or the record end)."""
-    q = _quoted(sep)
-    plain = "[^\"" + "".join("\\t" if ch == "\t" else ch for ch in sep) + "]*+"
-    return f'(?:(?<={q})|^)({_QUOTED}"|{plain})(?:{q}|$)'
-
-
 def split_fields(record: Column, sep: str | Column) -> Column:
-    """Raw field tokens of one record (quotes still on).
-
-    Each match starts at the record start or right after a separator and
-    consumes the separator that ends the field. ``sep`` may be a column of
-    format names (``csv``, ``tsv``, ...) to split mixed formats in one pass.
-    """
-    if isinstance(sep, str):
-        return F.regexp_extract_all(record, F.lit(field_pattern(sep)), 1)
-    pattern = None
-    for name, s in SEPARATORS.items():
-        pattern = (F.when(sep == name, F.lit(field_pattern(s))) if pattern is None
-                   else pattern.when(sep == name, F.lit(field_pattern(s))))
-    return F.regexp_extract_all(record, pattern, 1)
+    """Fields of one record as written (quotes still on)."""
+    return _matches(record, sep, field_pattern)
 
 
 def field_value(token: Column) -> Column:
-    """Decode a token: quoted text is literal (doubled quotes undone); unquoted NULL is null, _NULL is NULL."""
-    quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
-    inner = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
-    plain = F.when(token == F.lit(NULL_TEXT), F.lit(None).cast("string")).when(
-        token.rlike("^_+NULL$"), F.substring(token, 2, 1 << 30)
-    ).otherwise(token)
-    return F.when(quoted, inner).otherwise(plain)
+    """Decode a field: quoted text is literal (doubled quotes undone); unquoted NULL is null, _NULL is NULL."""
+    quoted = F.regexp_replace(F.substring(token, 2, 1 << 30), '"("?)', "$1")
+    return F.when(token.startswith('"'), quoted).otherwise(unescape_null_text(token))
 
 
-def unterminated(record: Column) -> Column:
-    """True when the record holds an odd number of double quotes (an unclosed quoted field)."""
-    return (F.length(record) - F.length(F.replace(record, F.lit('"'), F.lit("")))) % 2 == 1
+def unterminated(fields: Column) -> Column:
+    """True when a quote is still open at the end of the record's fields as written."""
+    return F.exists(fields, lambda t: t.startswith('"') & (F.length(F.regexp_replace(t, '[^"]+', "")) % 2 == 1))
 
 
 def parse_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...] = DELIVERY_FIELDS,
@@ -99,7 +101,9 @@ def parse_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...] =
     keep = list(carry)
     # A fixed format splits on its separator; otherwise each row's format name picks it.
     sep = SEPARATORS[fmt] if fmt is not None else F.col("__fmt")
-    recs = files.select("file_id", *keep, fmt_col.alias("__fmt"), split_records(F.col("conteudo")).alias("__recs"))
+    recs = files.select("file_id", *keep, fmt_col.alias("__fmt"), F.col("conteudo")).select(
+        "file_id", *keep, "__fmt", split_records(F.col("conteudo"), sep).alias("__recs")
+    )
     # Header and data are split before exploding, so no generated row carries the whole file.
     split = recs.select(
         "file_id", *keep, "__fmt",
@@ -108,9 +112,9 @@ def parse_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...] =
     )
     rows = split.select("file_id", *keep, "__fmt", "__hdr", F.posexplode("__data").alias("__i", "__rec")).select(
         "file_id", *keep, "__fmt", "__hdr", (F.col("__i") + 1).cast("long").alias("registro"), "__rec",
-        F.transform(split_fields(F.col("__rec"), sep), field_value).alias("__vals"),
-    )
-    bad_quote = unterminated(F.col("__rec"))
+        split_fields(F.col("__rec"), sep).alias("__written"),
+    ).withColumn("__vals", F.transform("__written", field_value))
+    bad_quote = unterminated(F.col("__written"))
     bad_count = F.size("__vals") != F.size("__hdr")
     reason = F.when(bad_quote, F.lit("unterminated_quote")).when(bad_count, F.lit("field_count"))
     tagged = rows.withColumn("__why", reason)
@@ -124,7 +128,10 @@ def parse_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...] =
     return good, bad
 
 
-_FIELD_SCHEMA = ", ".join(f"`{n}` string" for n in DELIVERY_FIELDS)
+def _one_object(text: Column) -> Column:
+    """True when a text is one complete JSON object with nothing after it."""
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(alone) == 1), F.lit(False))
 
 
 def parse_ndjson(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS,
@@ -135,7 +142,7 @@ def parse_ndjson(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS,
         F.trim(F.col("__line")) != ""
     ).select("file_id", *keep, (F.col("__i") + 1).cast("long").alias("registro"), "__line")
     schema = ", ".join(f"`{n}` string" for n in fields)
-    ok = F.json_object_keys(F.col("__line")).isNotNull()
+    ok = _one_object(F.col("__line"))
     good = lines.filter(ok).select(*keep, "file_id", "registro", F.from_json("__line", schema).alias("__r")).select(
         *keep, "file_id", "registro", *[F.col(f"__r.{n}").alias(n) for n in fields]
     )
@@ -152,7 +159,7 @@ def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELD
     doc = files.select(
         "file_id", *keep,
         F.from_json("conteudo", "columns array<string>, rows array<string>").alias("__d"),
-        F.json_object_keys("conteudo").isNotNull().alias("__ok"),
+        _one_object(F.col("conteudo")).alias("__ok"),
     )
     ok = F.col("__ok") & F.col("__d.rows").isNotNull()
     rows = doc.filter(ok).select(
@@ -165,7 +172,7 @@ def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELD
 
     def value(name: str) -> Column:
         idx = F.array_position("__cols", name).cast("int")
-        from_arr = F.when(idx > 0, F.element_at("__arr", idx))
+        from_arr = F.when(idx > 0, F.get("__arr", idx - 1))
         from_obj = F.col("__obj").getItem(name)
         return F.when(F.col("__arr").isNotNull(), from_arr).otherwise(from_obj).alias(name)
 
@@ -189,7 +196,10 @@ def parse_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
         parse_json_tables(files.filter(F.col("formato") == "json"), carry=carry),
     ]
     good = parts[0][0].unionByName(parts[1][0]).unionByName(parts[2][0])
-    bad = parts[0][1].unionByName(parts[1][1]).unionByName(parts[2][1])
+    unknown = files.filter(~F.coalesce(F.col("formato").isin(*SEPARATORS, "ndjson", "json"), F.lit(False))).select(
+        "file_id", F.lit(0).cast("long").alias("registro"), "formato", F.lit("unknown_format").alias("motivo")
+    )
+    bad = parts[0][1].unionByName(parts[1][1]).unionByName(parts[2][1]).unionByName(unknown)
     return good.select("formato", "nome", *RECORD_COLUMNS), bad
 
 

@@ -133,3 +133,34 @@ def test_edge_files(spark):
     g = {(r.file_id, r.registro): (r.id_paciente, r.sexo) for r in good.collect()}
     assert g == {(1, 1): ("a\r\nb", None), (1, 2): ("NULL", "NULL"), (2, 1): ("k", "")}
     assert {tuple(r) for r in bad.collect()} == {(1, 3, "csv", "field_count"), (2, 2, "psv", "unterminated_quote")}
+
+
+def _parse(spark, *files):
+    rows = [(i, "n", fmt, text) for i, (fmt, text) in enumerate(files)]
+    good, bad = DV.parse_deliveries(spark.createDataFrame(rows, "file_id long, nome string, formato string, conteudo string"))
+    return ({(r.file_id, r.registro): (r.id_paciente, r.sexo) for r in good.collect()},
+            {(r.file_id, r.registro, r.motivo) for r in bad.collect()})
+
+
+def test_quotes_and_carriage_returns_inside_fields_are_text(spark):
+    # Made-up files with stray quotes and bare carriage returns.
+    good, bad = _parse(
+        spark,
+        ("csv", 'id_paciente,sexo\na"b,M\nc,"d""e"\nf,g"\n'),
+        ("ssv", "id_paciente;sexo\r\nx\ry;M\r\nz;\"p;q\"\r\n"),
+    )
+    assert good == {(0, 1): ('a"b', "M"), (0, 2): ("c", 'd"e'), (0, 3): ("f", 'g"'), (1, 1): ("x\ry", "M"), (1, 2): ("z", "p;q")}
+    assert bad == set()
+
+
+def test_incomplete_json_and_unknown_formats(spark):
+    # Made-up files: a short row, text after an object, two objects on a line, a format nobody announced.
+    good, bad = _parse(
+        spark,
+        ("json", '{"columns": ["id_paciente", "sexo"], "rows": [["a"], ["b", "M"], {"sexo": "F"}]}'),
+        ("ndjson", '{"id_paciente":"a"} junk\n{"id_paciente":"b"}{"sexo":"M"}\n{"id_paciente":"c"}\n'),
+        ("CSV", "id_paciente\na\n"),
+        (None, "id_paciente\na\n"),
+    )
+    assert good == {(0, 1): ("a", None), (0, 2): ("b", "M"), (0, 3): (None, "F"), (1, 3): ("c", None)}
+    assert bad == {(1, 1, "bad_json"), (1, 2, "bad_json"), (2, 0, "unknown_format"), (3, 0, "unknown_format")}
