@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regtidy.functions.cells import typed_value
 from regtidy.operators.align import L_POS, R_POS, align_by_key
 from regtidy.operators.sequence import position_key
 
@@ -50,11 +51,11 @@ def tolerant_equal_fn(eps: float) -> CellTest:
         both_null = l.isNull() & r.isNull()
         one_null = l.isNull() != r.isNull()
         if is_numeric(lt) and is_numeric(rt):
-            same = F.abs(l.cast("double") - r.cast("double")) < F.lit(eps)
+            same = (l == r) | (F.abs(l.cast("double") - r.cast("double")) < F.lit(eps))
         else:
             lt_txt, rt_txt = l.cast("string"), r.cast("string")
-            ln = lt_txt.try_cast("double")
-            rn = rt_txt.try_cast("double")
+            ln = typed_value(lt_txt, T.DoubleType())
+            rn = typed_value(rt_txt, T.DoubleType())
             numeric = ln.isNotNull() & rn.isNotNull() & (F.abs(ln - rn) < F.lit(eps))
             same = (normalize_text(lt_txt) == normalize_text(rt_txt)) | numeric
         return both_null | (~one_null & F.coalesce(same, F.lit(False)))

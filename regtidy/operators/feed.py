@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regtidy import storage
-from regtidy.operators.patch import typed_value
+from regtidy.functions.cells import typed_value
 from regtidy.operators.skew import attach_key_facts
 
 ACTIONS = ("insert", "update", "delete")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regtidy.functions.cells import cell_text
+from regtidy.functions.cells import cell_text, typed_value
 from regtidy.operators.align import L_POS, R_POS
 from regtidy.operators.sequence import position_key
 from regtidy.operators.skew import attach_key_facts
@@ -88,13 +88,6 @@ def change_records(changes: DataFrame, left: DataFrame, right: DataFrame, key: s
     return j.select(F.col("action"), cond.alias(key), F.col(L_POS), F.col(R_POS), values.cast(T.ArrayType(VALUE_ENTRY)).alias("values"))
 
 
-def typed_value(text: Column, t: T.DataType) -> Column:
-    """Text converted to a column type; text that does not wholly parse becomes null."""
-    if isinstance(t, T.StringType):
-        return text
-    return text.try_cast(t)
-
-
 def apply_records(target: DataFrame, records: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Replay ``(action, key, values)`` records on ``target``, matching rows by key.
 
