@@ -25,11 +25,7 @@ SEPARATORS = {"csv": ",", "tsv": "\t", "ssv": ";", "psv": "\U0001F4A9"}
 CRLF = "\r\n"
 
 # Rows per written part file; keeps every file small enough to be read back as one value.
-MAX_ROWS_PER_FILE = 5_000
-
-
-def _regex_class_escape(s: str) -> str:
-    return "".join("\\" + ch if ch in "\\^]-[" else ch for ch in s)
+MAX_ROWS_PER_FILE = 100_000
 
 
 def format_field(c: Column, t: T.DataType, sep: str) -> Column:
@@ -53,27 +49,15 @@ def delimited_lines(df: DataFrame, fmt: str = "csv") -> DataFrame:
     return df.select(F.concat_ws(sep, *fields).alias("value"))
 
 
-def _with_headers(header: str, rows_per_file: int):
-    """Insert the header before every ``rows_per_file`` data lines of a partition.
+def _with_headers(lines: DataFrame, header: str, rows_per_file: int) -> DataFrame:
+    """Insert the header before every ``rows_per_file`` lines of a task.
 
     The writer cuts files every ``rows_per_file + 1`` lines, so each part file
     starts with exactly one header.
     """
-
-    def prepend(batches):
-        import pandas as pd
-
-        seen = 0
-        for batch in batches:
-            out = []
-            for v in batch["value"].tolist():
-                if seen % rows_per_file == 0:
-                    out.append(header)
-                out.append(v)
-                seen += 1
-            yield pd.DataFrame({"value": out})
-
-    return prepend
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    first = row_in_task % rows_per_file == 0
+    return lines.select(F.explode(F.when(first, F.array(F.lit(header), "value")).otherwise(F.array("value"))).alias("value"))
 
 
 def write_delimited(df: DataFrame, path: str, fmt: str = "csv", line_sep: str = CRLF,
@@ -82,7 +66,7 @@ def write_delimited(df: DataFrame, path: str, fmt: str = "csv", line_sep: str =
     sep = SEPARATORS[fmt]
     n = rows_per_file or MAX_ROWS_PER_FILE
     header = sep.join(format_field_name(f.name, sep) for f in df.schema.fields)
-    lines = delimited_lines(df, fmt).mapInPandas(_with_headers(header, n), "value string")
+    lines = _with_headers(delimited_lines(df, fmt), header, n)
     # Bounded part files: each is later read back whole as one value.
     lines.write.mode("errorifexists").option("lineSep", line_sep).option("maxRecordsPerFile", n + 1).text(path)
 
@@ -99,7 +83,7 @@ def write_ordered_table(df: DataFrame, path: str, order: str, header_row: DataFr
     cols = [c for c in df.columns if c != order]
     header = delimited_lines(header_row.select(*cols), fmt).first()[0]
     lines = delimited_lines(df.orderBy(order).select(*cols), fmt)
-    lines.mapInPandas(_with_headers(header, MAX_ROWS_PER_FILE), "value string").write.mode("errorifexists").option(
+    _with_headers(lines, header, MAX_ROWS_PER_FILE).write.mode("errorifexists").option(
         "lineSep", line_sep).option("maxRecordsPerFile", MAX_ROWS_PER_FILE + 1).text(path)
 
 

@@ -33,13 +33,15 @@ def read_objects(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def json_value(c: Column, t: T.DataType) -> Column:
     """A cell as JSON text: strings quoted and escaped, numbers bare, dates and timestamps as ISO strings."""
-    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType,
-                      T.BooleanType)):
+    if isinstance(t, (T.FloatType, T.DoubleType)):
+        # JSON has no number for these, so they become texts.
+        text = F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.concat(F.lit('"'), c.cast("string"), F.lit('"'))).otherwise(c.cast("string"))
+    elif isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.BooleanType)):
         text = c.cast("string")
     else:
         as_text = c if isinstance(t, T.StringType) else c.cast("string")
         wrapped = F.to_json(F.array(as_text))
-        text = F.when(wrapped.isNotNull(), F.regexp_extract(wrapped, r"^\[(.*)\]$", 1))
+        text = F.when(as_text.isNotNull(), F.substring(wrapped, F.lit(2), F.length(wrapped) - 2))
     return F.coalesce(text, F.lit("null"))
 
 
