@@ -33,7 +33,7 @@ changes AS (
 ,
 pos AS (SELECT column_name AS coluna, CAST(ordinal_position AS INTEGER) AS r_pos FROM information_schema.columns WHERE table_name = 'cadastro_remoto'),
 changed AS (SELECT DISTINCT unnest(alteradas) AS c FROM changes WHERE acao = 'update'),
-hit AS (SELECT p.r_pos FROM pos p JOIN changed ON changed.c = p.coluna)
+hit AS (SELECT p.r_pos FROM pos p LEFT JOIN changed ON changed.c = p.coluna WHERE changed.c IS NOT NULL OR p.coluna = 'id_paciente')
 SELECT coluna, r_pos,
-    coluna = 'id_paciente' OR EXISTS (SELECT 1 FROM hit WHERE abs(hit.r_pos - pos.r_pos) <= 1) AS mantida
+    EXISTS (SELECT 1 FROM hit WHERE abs(hit.r_pos - pos.r_pos) <= 1) AS mantida
 FROM pos

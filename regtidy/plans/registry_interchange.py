@@ -63,14 +63,12 @@ def diff_prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     pai, rem = _versions(spark, data_dir, "pai", "remoto")
     changed = registry_changes(pai, rem).filter(F.col("action") == "update").select(
         F.explode("changed").alias("c")
-    ).distinct()
+    ).distinct().unionByName(spark.createDataFrame([(KEY,)], "c string"))
     cols = rem.columns
     pos = spark.createDataFrame([(c, i + 1) for i, c in enumerate(cols)], "coluna string, r_pos int")
     hit = changed.join(F.broadcast(pos), changed["c"] == pos["coluna"]).select(F.col("r_pos").alias("__p"))
     near = hit.select(F.explode(F.array(F.col("__p") - 1, F.col("__p"), F.col("__p") + 1)).alias("__n")).distinct()
-    return pos.join(near, pos["r_pos"] == near["__n"], "left").groupBy("coluna", "r_pos").agg(
-        (F.max(F.col("__n").isNotNull()) | F.max(F.col("coluna") == KEY)).alias("mantida")
-    )
+    return pos.join(near, pos["r_pos"] == near["__n"], "left").select("coluna", "r_pos", F.col("__n").isNotNull().alias("mantida"))
 
 
 def flat_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +94,7 @@ def read_flat_diff(spark: SparkSession, path: str, fmt: str = "csv") -> DataFram
     from regtidy.sources import deliveries
 
     files = deliveries.text_files(spark, path).withColumn("__name", F.input_file_name())
-    recs = files.select("__name", deliveries.split_records(F.col("conteudo")).alias("__recs"))
+    recs = files.select("__name", deliveries.split_records(F.col("conteudo"), SEPARATORS[fmt]).alias("__recs"))
     header = recs.select(F.transform(deliveries.split_fields(F.element_at("__recs", 1), SEPARATORS[fmt]),
                                      deliveries.field_value).alias("h")).first()["h"]
     good, _ = deliveries.parse_delimited(files, fmt, tuple(header), carry=("__name",))

@@ -29,7 +29,8 @@ def merge_three_way(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_three_way_marked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged registry as text, conflicting cells written as '((( P ))) L /// R'."""
+    """Merged registry as text, conflicting cells written as '((( P ))) L /// R'; their number is logged."""
+    merge_exit_status(spark, data_dir)
     pai, loc, rem = _three(spark, data_dir)
     return _ordem(M.merged_rows(pai, loc, rem, [KEY], POS, marked=True))
 

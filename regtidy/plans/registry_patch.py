@@ -46,6 +46,9 @@ def _patch(spark: SparkSession, data_dir: str):
 def patch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the parent -> remote diff to the (reshaped) parent; reproduces the remote rows."""
     target, rem, changes = _patch(spark, data_dir)
+    unmatched = P.unmatched_changes(target, changes, POS).count()
+    if unmatched:
+        log.warning("%d patch rows match no target row; unmatched_patch_rows lists them", unmatched)
     return P.apply_changes(target, changes, rem, POS)
 
 

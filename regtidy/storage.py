@@ -32,8 +32,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     The setting itself cannot change at runtime, so the fallback is only handed to
     the SparkContext for ``DataFrame.checkpoint``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or _join(warehouse_root(spark), "_checkpoints")
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    root = root or _join(warehouse_root(spark), "_checkpoints")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 
 from regtidy import storage
 
-# Files taken per micro-batch; bounds the size of each batch.
-FILES_PER_BATCH = 1
+# Files taken per micro-batch at most; bounds the size of each batch.
+FILES_PER_BATCH = 1000
 
 # Layout version of the state and output each stream keeps; a new layout starts fresh
 # instead of reading state written by an older one.
