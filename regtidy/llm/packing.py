@@ -13,12 +13,14 @@ texts count as empty; each document ends with one end token, so none is empty.
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,7 +32,7 @@ SEQUENCE_TOKENS = 2048
 END = 0
 
 #: Words whose ids a task remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Slots of the plan that one row expands to at a time.
 SLOTS_PER_ROW = 100_000
 
@@ -38,6 +40,38 @@ _MARK = "\x01"
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
+#: Stands for the end of a word in the byte vocabulary of ``plain_words``.
+_LAST = "\x02"
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letters by which byte-level vocabularies write bytes: printable ones as themselves, others from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def plain_words(definition: str) -> tuple[tiktoken.Encoding, np.ndarray] | None:
+    """A faster encoder for words whose end is marked, and which ids end a word.
+
+    A vocabulary whose ids follow its merges can be applied by rank alone, with one byte for the word's end. None if
+    the tokenizer is of another kind.
+    """
+    model = json.loads(definition)["model"]
+    suffix, vocabulary = model.get("end_of_word_suffix"), model["vocab"]
+    merged = [vocabulary.get("".join(m if isinstance(m, list) else m.split(" "))) for m in model.get("merges", [])]
+    letters = _byte_letters()
+    if not suffix or merged != list(range(512, 512 + len(merged))):
+        return None
+    ranks, ends = {}, np.zeros(max(vocabulary.values()) + 1, bool)
+    for token, number in vocabulary.items():
+        body = token.removesuffix(suffix)
+        if number < 512 + len(merged) and all(c in letters for c in body):
+            ends[number] = body != token
+            ranks[bytes(letters[c] for c in body) + (_LAST.encode() if body != token else b"")] = number
+    return tiktoken.Encoding("words", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={}), ends
+
+
 class WordIds:
     """Token ids of texts, remembering those of words.
 
@@ -49,6 +83,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.mark = self._encode(_MARK)
+        self.plain = plain_words(definition)
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -69,6 +104,15 @@ class WordIds:
                 out += [self._encode(p).tobytes() for p in some]
         return out
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """As ``_encode_each``, for words in lower case that the tokenizer takes as one."""
+        if not self.plain or not words:
+            return self._encode_each(words)
+        encoding, ends = self.plain
+        ids = np.array(encoding.encode_ordinary(f"{_LAST} ".join(words) + _LAST), "<u4")
+        stops = np.flatnonzero(ends[ids]) + 1
+        return [ids[a:b].tobytes() for a, b in zip([0, *stops[:-1]], stops, strict=True)]
+
     def _learn(self, parts: set[str]) -> None:
         # Most parts are a word with a comma or full stop; those share the ids of the lower-case word.
         plain, other = {}, []
@@ -79,7 +123,7 @@ class WordIds:
             else:
                 other.append(part)
         new = list({w for pair in plain.values() for w in pair if w}.difference(self.words))
-        self.words.update(zip(new, self._encode_each(new), strict=True))
+        self.words.update(zip(new, self._encode_words(new), strict=True))
         self.words[""] = b""
         self.known.update((part, self.words[a] + self.words[b]) for part, (a, b) in plain.items())
         self.known.update(zip(other, self._encode_each(other), strict=True))
