@@ -68,7 +68,8 @@ def equal_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         )
     )
     place = F.struct(F.col("key").isNotNull().alias("known"), "key", "row")
-    groups = listed.groupBy("recipe").agg(F.max(place).alias("last"), F.count("*").alias("group_size"))
+    # Stored, so that the join deals rows out anew and Spark can split the rows of a large group over tasks.
+    groups = storage.cut_lineage(listed.groupBy("recipe").agg(F.max(place).alias("last"), F.count("*").alias("group_size")))
     return listed.join(groups, "recipe").select(
         F.col("key").alias(key), F.col("last.key").alias("keep_id"), "group_size", (F.col("last.row") == F.col("row")).alias("kept"),
         "text_sha256", "identity",
