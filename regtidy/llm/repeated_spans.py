@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regtidy.llm.textbatch import unused_name
 
@@ -30,6 +31,8 @@ SENTENCE_WORDS = 20
 _END = re.compile(r"(?<=[.!?])\s+|\n\s*")
 _LONG = re.compile(r"(?:\S+\s+){%d}" % SENTENCE_WORDS)
 
+_RUN_TYPE = T.StructType().add("hash", T.LongType()).add("first", T.IntegerType()).add("last", T.IntegerType())
+_CUT_TYPE = T.StructType().add("text", T.StringType()).add("removed", T.LongType())
 _RUNS = pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
 
 
@@ -72,7 +75,7 @@ def _first_runs(text: str | None) -> list[tuple[int, int, int]]:
     return list(seen.values())
 
 
-@F.arrow_udf("array<struct<hash: bigint, first: int, last: int>>")
+@F.arrow_udf(T.ArrayType(_RUN_TYPE))
 def distinct_runs(texts: pa.Array) -> pa.Array:
     found = [_first_runs(t.as_py()) for t in texts]
     flat = np.array([r for f in found for r in f], object).reshape(-1, 3)
@@ -85,6 +88,8 @@ def _cut(text: str | None, repeated: list[dict] | None) -> tuple[str | None, int
     if not text:
         return text, 0
     parts = sentences(text)
+    if not repeated and len({p.strip() for p in parts}) == len(parts):
+        return text, 0
     stays = np.ones(len(parts), bool)
     for run in repeated or []:
         stays[run["first"] : run["last"] + 1] = False
@@ -96,7 +101,7 @@ def _cut(text: str | None, repeated: list[dict] | None) -> tuple[str | None, int
     return "".join(p for p, s in zip(parts, stays, strict=True) if s), int((~stays).sum())
 
 
-@F.arrow_udf("text string, removed long")
+@F.arrow_udf(_CUT_TYPE)
 def without_runs(texts: pa.Array, repeated: pa.Array) -> pa.Array:
     cut = [_cut(t.as_py(), r.as_py()) for t, r in zip(texts, repeated, strict=True)]
     return pa.StructArray.from_arrays([pa.array([c[0] for c in cut], pa.string()), pa.array([c[1] for c in cut], pa.int64())], names=["text", "removed"])
