@@ -37,7 +37,7 @@ REMEMBERED = 100_000
 SLOTS_PER_ROW = 100_000
 
 _MARK = "\x01"
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
 
 
 #: Stands for the end of a word in the byte vocabulary of ``plain_words``.
@@ -114,7 +114,7 @@ class WordIds:
         return [ids[a:b].tobytes() for a, b in zip([0, *stops[:-1]], stops, strict=True)]
 
     def _learn(self, parts: set[str]) -> None:
-        # Most parts are a word with a comma or full stop; those share the ids of the lower-case word.
+        # Most parts are a word with signs behind it; those share the ids of the lower-case word and of the signs.
         plain, other = {}, []
         for part in parts:
             match = _PLAIN.fullmatch(part)
@@ -130,7 +130,7 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [t.split(" ") for t in texts]
+        split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         if len(self.words) > REMEMBERED:
