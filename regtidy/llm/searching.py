@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def count_up_to(value: Column, bounds: list[int]) -> Column:
     """How many of the ascending ``bounds`` are at most ``value``."""
     if not bounds:
-        return F.lit(0)
+        return F.when(value.isNull(), 0).otherwise(0)  # a plain literal could not be grouped by
     steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
     table = F.lit(bounds).cast("array<bigint>")
     return F.aggregate(
