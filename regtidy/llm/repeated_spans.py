@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regtidy.llm.textbatch import unused_name
+from regtidy.llm.textbatch import slices, unused_name
 
 RUN_SENTENCES = 3
 RUN_WORDS = 25
@@ -31,6 +31,10 @@ SENTENCE_WORDS = 20
 _END = re.compile(r"(?<=[.!?])\s+|\n\s*")
 _LONG = re.compile(r"(?:\S+\s+){%d}" % SENTENCE_WORDS)
 
+#: An odd number and its inverse modulo 2**64.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+
 _RUN_TYPE = T.StructType().add("hash", T.LongType()).add("first", T.IntegerType()).add("last", T.IntegerType())
 _CUT_TYPE = T.StructType().add("text", T.StringType()).add("removed", T.LongType())
 _RUNS = pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
@@ -53,51 +57,62 @@ def sentences(text: str) -> list[str]:
     return out
 
 
-def runs(parts: list[str]) -> list[tuple[int, int, int]]:
-    """Hash, first and last sentence of every run of a text, in text order."""
+def runs(parts: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first and last sentence of every run within a text, in text order.
+
+    parts: the sentences of one or more texts; starts: where each text begins among them, and their number.
+    """
     n = len(parts)
-    if n < RUN_SENTENCES:
-        return []
-    hashes = np.array([xxhash.xxh64_intdigest(p.strip()) for p in parts], np.uint64)
-    words = np.concatenate(([0], np.cumsum([len(p.split()) for p in parts])))
+    size = np.diff(starts)
+    begin, end = np.repeat(starts[:-1], size), np.repeat(starts[1:], size)
+    words = np.concatenate(([0], np.cumsum([len(p.split()) for p in parts], dtype=np.int64)))
     each = np.arange(n)
     last = np.maximum(np.searchsorted(words, words[:-1] + RUN_WORDS) - 1, each + RUN_SENTENCES - 1)
     first = np.minimum(np.searchsorted(words, words[1:] - RUN_WORDS, side="right") - 1, each - RUN_SENTENCES + 1)
-    pairs = {(i, j) for i, j in zip(each.tolist(), last.tolist(), strict=True) if j < n}
-    pairs.update((i, j) for i, j in zip(first.tolist(), each.tolist(), strict=True) if i >= 0)
-    return [(xxhash.xxh64_intdigest(hashes[i : j + 1].tobytes()), i, j) for i, j in sorted(pairs)]
-
-
-def _first_runs(text: str | None) -> list[tuple[int, int, int]]:
-    seen: dict[int, tuple[int, int, int]] = {}
-    for run in runs(sentences(text or "")):
-        seen.setdefault(run[0], run)
-    return list(seen.values())
+    ahead, back = last < end, first >= begin
+    first, last = np.divmod(np.unique(np.concatenate((each[ahead] * n + last[ahead], first[back] * n + each[back]))), max(n, 1))
+    # A run's hash is a polynomial in its sentences' hashes, so running sums give it for every run at once.
+    hashes = np.array([xxhash.xxh64_intdigest(p.strip()) for p in parts], np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(np.full(n, _BASE)))))
+    return (sums[last + 1] - sums[first]) * np.cumprod(np.full(n, _INVERSE))[first], first, last
 
 
 @F.arrow_udf(T.ArrayType(_RUN_TYPE))
 def distinct_runs(texts: pa.Array) -> pa.Array:
-    found = [_first_runs(t.as_py()) for t in texts]
-    flat = np.array([r for f in found for r in f], object).reshape(-1, 3)
-    fields = [pa.array(flat[:, 0].astype(np.uint64).view(np.int64)), pa.array(flat[:, 1].astype(np.int32)), pa.array(flat[:, 2].astype(np.int32))]
-    offsets = np.concatenate(([0], np.cumsum([len(f) for f in found]))).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(fields, fields=list(_RUNS)))
+    found, counts = [], [np.zeros(1, np.int64)]
+    for some in slices(texts):
+        split = [sentences(t) for t in some.to_pylist()]
+        starts = np.cumsum([0, *map(len, split)])
+        hashes, first, last = runs([p for parts in split for p in parts], starts)
+        text = np.searchsorted(starts, first, side="right") - 1
+        order = np.lexsort((hashes, text))  # stable, so equal runs stay in text order
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(text[order]) != 0)
+        kept = order[new]
+        begin = starts[text[kept]]
+        columns = [hashes[kept].view(np.int64), (first[kept] - begin).astype(np.int32), (last[kept] - begin).astype(np.int32)]
+        found.append(pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(_RUNS)))
+        counts.append(np.bincount(text[kept], minlength=len(split)))
+    offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(found) if found else pa.array([], _RUNS))
 
 
 def _cut(text: str | None, repeated: list[dict] | None) -> tuple[str | None, int]:
     if not text:
         return text, 0
     parts = sentences(text)
-    if not repeated and len({p.strip() for p in parts}) == len(parts):
+    own = len({p.strip() for p in parts}) < len(parts)  # only then can a run repeat within the text
+    if not repeated and not own:
         return text, 0
     stays = np.ones(len(parts), bool)
     for run in repeated or []:
         stays[run["first"] : run["last"] + 1] = False
-    seen = set()
-    for code, first, last in runs(parts):
-        if code in seen:
-            stays[first : last + 1] = False
-        seen.add(code)
+    if own:
+        hashes, first, last = runs(parts, np.array([0, len(parts)]))
+        again = np.ones(len(hashes), bool)
+        again[np.unique(hashes, return_index=True)[1]] = False
+        for i, j in zip(first[again], last[again], strict=True):
+            stays[i : j + 1] = False
     return "".join(p for p, s in zip(parts, stays, strict=True) if s), int((~stays).sum())
 
 
