@@ -168,7 +168,7 @@ def identify(texts: pa.Array, languages: list[str], table: np.ndarray) -> pa.Arr
     mixes: list[list] = [[] for _ in range(n)]
     shares: list[list] = [[] for _ in range(n)]
     at = 0
-    for part in slices(texts, max(1 << 16, (1 << 22) // max(1, len(languages)))):
+    for part in slices(texts, max(1 << 16, (1 << 20) // max(1, len(languages)))):
         grams, first, text = _words(part)
         if len(first) and languages:
             # Digits and signs outside ASCII look like letters in bytes; only texts without ASCII letters can err.

@@ -19,7 +19,7 @@ def unused_name(df: DataFrame, base: str) -> str:
     return name
 
 
-def slices(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[pa.Array]:
     """Cut an array of texts into runs of about ``max_bytes``; a single longer text is a run of its own.
 
     Nulls become empty texts.
