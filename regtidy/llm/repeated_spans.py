@@ -134,6 +134,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     # One document's runs at most, so a list stays within the size of its text.
     lists = later.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("list"))
     lists = lists.select(F.col("row").alias(row), F.col("list").alias(cuts))
-    joined = named.join(lists, row, "left").withColumn(cuts, without_runs(F.col(text), F.col(cuts)))
+    # Spark would repeat a deterministic function for every filter on its result.
+    cut = without_runs.asNondeterministic()
+    joined = named.join(lists, row, "left").withColumn(cuts, cut(F.col(text), F.col(cuts)))
     others = [c for c in docs.columns if c != removed]
     return joined.select(*[F.col(cuts)["text"].alias(c) if c == text else F.col(c) for c in others], F.col(cuts)["removed"].alias(removed))
