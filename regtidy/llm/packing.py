@@ -235,7 +235,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     before = counts.select("length", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     ranked = stored.withColumn("_nth", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row"))).join(before, ["length", "_part"])
     histogram = {r[0]: r[1] for r in stored.groupBy("length").count().collect()}
-    runs = spark.createDataFrame(plan_sequences(histogram, capacity), "length long, rank long, pieces long, sequence long, offset long")
+    # As an Arrow table the plan needs no further Python processes on the executors.
+    plan = np.array(plan_sequences(histogram, capacity), np.int64).reshape(-1, 5)
+    runs = spark.createDataFrame(pa.table(list(plan.T.copy()), names=["length", "rank", "pieces", "sequence", "offset"]))
     slots = (
         runs.select("*", F.explode(F.expr(f"sequence(0L, pieces - 1, {SLOTS_PER_ROW}L)")).alias("from"))
         .repartition("length", "rank", "from")
