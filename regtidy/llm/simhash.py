@@ -174,9 +174,9 @@ def near_links(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
             lists = batch.column(0)
             start = 0
             sizes = np.diff(lists.offsets.to_numpy())
-            while start < len(sizes):  # at most about a million comparisons of words at a time
+            while start < len(sizes):  # at most about 260,000 comparisons of words at a time
                 work = np.cumsum(sizes[start:] * -(-sizes[start:] // BITS))
-                stop = start + max(1, int(np.searchsorted(work, 1 << 20)))
+                stop = start + max(1, int(np.searchsorted(work, 1 << 18)))
                 some = lists.slice(start, stop - start)
                 a, b = _spanning(some.flatten().to_numpy().view(np.uint64), sizes[start:stop], radius)
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
