@@ -8,9 +8,7 @@ sampling), each range is processed on its own, and a tiny per-range summary
 
 from __future__ import annotations
 
-import bisect
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regtidy import storage
@@ -18,8 +16,8 @@ from regtidy.operators.align import L_POS, R_POS
 from regtidy.operators.sequence import number_in_order, position_key, rank_within
 
 _PID = "__order_pid"
-# Largest number of row runs the greedy move detection will rank on the driver.
-MAX_RUNS = 200_000
+# Ranks of a moved run that one row expands to at a time.
+RANKS_PER_ROW = 100_000
 
 
 def suffix_min(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
@@ -102,12 +100,13 @@ def reordered(pairs: DataFrame) -> DataFrame:
     return j.agg(F.coalesce(F.bool_or(F.col("__rr") != F.col("__rl")), F.lit(False)).alias("reordered"))
 
 
-def run_summaries(pairs: DataFrame) -> DataFrame:
-    """Runs of paired rows consecutive on both sides: ``(run, start_l, start_r, length)``.
+def run_summaries(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Paired rows with their rank in the new order, and their runs: ``(start_l, start_r, length)``.
 
     Ranks among paired rows come from range-partitioned numbering; a run is a
-    maximal stretch of constant ``rank_r - rank_l`` with consecutive ``rank_r``
-    (gaps and islands), found with the skew-safe ``rank_within``.
+    maximal stretch of rows consecutive on both sides, that is of constant
+    ``rank_r - rank_l`` with consecutive ``rank_r`` (gaps and islands), found with
+    the skew-safe ``rank_within``. Starts are ranks.
     """
     p = storage.cut_lineage(pairs.filter(F.col(L_POS).isNotNull() & F.col(R_POS).isNotNull()).select(L_POS, R_POS))
     by_r = number_in_order(p, [R_POS], "__rr")
@@ -119,44 +118,82 @@ def run_summaries(pairs: DataFrame) -> DataFrame:
     runs = within.groupBy("__diff", "__island").agg(
         F.min("__rl").alias("start_l"), F.min("__rr").alias("start_r"), F.count(F.lit(1)).alias("length"),
     )
-    return within, runs
+    return by_r, runs.drop("__diff", "__island")
+
+
+def _mark_crossed(runs: DataFrame, blocks: Column, group: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``crossed``: does a run for which ``blocks`` holds, with the same ``group`` values, cross this one?
+
+    One does when a run before it in new order starts later in old order, or one
+    after it starts earlier. The largest old start before and the smallest after
+    each run come from its own range of the new order and from one summary row
+    per range and group.
+    """
+    n_parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = storage.cut_lineage(
+        runs.withColumn("__old", F.when(blocks, F.col("start_l")))
+        .repartitionByRange(n_parts, *group, "start_r").withColumn(_PID, F.spark_partition_id())
+    )
+    # Both directions use frames that only grow, which Spark evaluates in one pass.
+    ranges, rows = Window.partitionBy(*group), Window.partitionBy(*group, _PID)
+    up_to_here = (Window.unboundedPreceding, -1)
+    per_range = staged.groupBy(*group, _PID).agg(F.max("__old").alias("__max"), F.min("__old").alias("__min"))
+    around = per_range.select(
+        *group, _PID,
+        F.max("__max").over(ranges.orderBy(_PID).rowsBetween(*up_to_here)).alias("__before"),
+        F.min("__min").over(ranges.orderBy(F.desc(_PID)).rowsBetween(*up_to_here)).alias("__after"),
+    )
+    local = staged.select(
+        "*",
+        F.max("__old").over(rows.orderBy("start_r").rowsBetween(*up_to_here)).alias("__near_before"),
+        F.min("__old").over(rows.orderBy(F.desc("start_r")).rowsBetween(*up_to_here)).alias("__near_after"),
+    )
+    later_before = F.greatest("__before", "__near_before") > F.col("start_l")
+    earlier_after = F.least("__after", "__near_after") < F.col("start_l")
+    crossed = F.coalesce(later_before, F.lit(False)) | F.coalesce(earlier_after, F.lit(False))
+    return local.join(around, [*group, _PID]).select(*runs.columns, crossed.alias("crossed"))
+
+
+def _wait_for_longer(runs: DataFrame, bits: int) -> DataFrame:
+    """``start_r`` of the runs that a run of smaller ``rank`` crosses.
+
+    Two ranks agree in their leading bits up to one bit where the smaller has a 0
+    and the larger a 1. So each run takes part once per bit, grouped by the bits
+    above it, and only runs with a 0 there block.
+    """
+    levels = runs.select("start_r", "start_l", "rank", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("bit")).select(
+        "start_r", "start_l", "bit",
+        F.expr("shiftright(rank, bit + 1)").alias("higher"), F.expr("shiftright(rank, bit) % 2 = 0").alias("ahead"),
+    )
+    return _mark_crossed(levels, F.col("ahead"), ("bit", "higher")).filter("crossed AND NOT ahead").select("start_r").distinct()
 
 
-def moved_rows(pairs: DataFrame, max_runs: int = MAX_RUNS) -> DataFrame:
+def moved_rows(pairs: DataFrame) -> DataFrame:
     """Paired rows flagged ``moved`` when their run crosses a longer run that was kept.
 
     Runs are kept greedily, longest first (ties by new position); a run is kept
-    when it does not cross any kept run.
-
-    A run that crosses no other run is always kept and never blocks another, so
-    only crossing runs take part in the greedy pass. A run crosses nothing when
-    every run before it in new order has a smaller old start and every run after
-    it a larger one; prefix maxima and suffix minima of the old start over the
-    new order decide this on the cluster. The greedy pass then works on the
-    summaries of crossing runs only and refuses more than ``max_runs`` of them.
+    when it does not cross any kept run. Runs that cross nothing are kept at once.
+    The others are decided in rounds: keep every run that no longer undecided run
+    crosses, then flag those that a kept one crosses. The longest undecided run is
+    always kept, so every round decides some; their number follows the longest
+    chain of runs each crossed by the one before, not the number of runs.
     """
-    within, runs = run_summaries(pairs)
-    runs = storage.cut_lineage(runs.withColumn("__neg_r", -F.col("start_r")).withColumn("__neg_l", -F.col("start_l")))
-    bounds = suffix_min(suffix_min(runs, "start_r", "start_l", "__after_min"), "__neg_r", "__neg_l", "__before_negmax")
-    crossing = bounds.filter(
-        F.coalesce(F.col("__after_min") < F.col("start_l"), F.lit(False))
-        | F.coalesce(-F.col("__before_negmax") > F.col("start_l"), F.lit(False))
+    ranks, runs = run_summaries(pairs)
+    crossing = _mark_crossed(runs, F.lit(True)).filter("crossed").drop("crossed")
+    undecided = storage.cut_lineage(number_in_order(crossing, [F.desc("length"), F.col("start_r")], "rank"))
+    bits = undecided.count().bit_length()
+    moved = undecided.select("start_r", "length").limit(0)
+    while not undecided.isEmpty():
+        waiting = _wait_for_longer(undecided, bits).withColumn("waits", F.lit(True))
+        chosen = undecided.join(waiting, "start_r", "left")
+        others = storage.cut_lineage(_mark_crossed(chosen, F.col("waits").isNull()).filter("waits").drop("waits"))
+        moved = moved.unionByName(others.filter("crossed").select("start_r", "length"))
+        undecided = others.filter("NOT crossed").drop("crossed")
+    # A run may hold a large share of the rows, so rows meet their flag on their own rank.
+    moved_ranks = (
+        moved.select("*", F.explode(F.expr(f"sequence(0L, length - 1, {RANKS_PER_ROW}L)")).alias("from"))
+        .repartition("start_r", "from")
+        .select(F.explode(F.expr(f"sequence(start_r + from, start_r + least(from + {RANKS_PER_ROW}L, length) - 1)")).alias("__rr"))
     )
-    summary = crossing.orderBy(F.col("length").desc(), F.col("start_r")).limit(max_runs + 1).collect()
-    if len(summary) > max_runs:
-        raise ValueError(f"more than {max_runs} crossing runs of rows; compare the tables without order instead")
-    kept_r: list[int] = []
-    kept_l: list[int] = []
-    moved_keys = []
-    for r in summary:
-        i = bisect.bisect_left(kept_r, r["start_r"])
-        ok = (i == 0 or kept_l[i - 1] < r["start_l"]) and (i == len(kept_r) or r["start_l"] < kept_l[i])
-        if ok:
-            kept_r.insert(i, r["start_r"])
-            kept_l.insert(i, r["start_l"])
-        else:
-            moved_keys.append((r["__diff"], r["__island"]))
-    spark = pairs.sparkSession
-    moved = spark.createDataFrame(moved_keys, "__diff long, __island long")
-    flagged = within.join(F.broadcast(moved.withColumn("moved", F.lit(True))), ["__diff", "__island"], "left")
-    return flagged.select(L_POS, R_POS, F.coalesce(F.col("moved"), F.lit(False)).alias("moved"))
+    flagged = ranks.join(moved_ranks.withColumn("moved", F.lit(True)), "__rr", "left")
+    return flagged.select(L_POS, R_POS, F.coalesce("moved", F.lit(False)).alias("moved"))

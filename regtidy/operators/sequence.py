@@ -26,6 +26,11 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
 def number_in_order(df: DataFrame, order: list[str | Column], name: str = "row_num",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N following ``order`` (ties broken arbitrarily but stably)."""
+    return _number_by_range(df, order, name, partitions).drop(_PID)
+
+
+def _number_by_range(df: DataFrame, order: list[str | Column], name: str, partitions: int | None = None) -> DataFrame:
+    """As ``number_in_order``, with the stored number of each row's range."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _order_cols(order)
@@ -48,36 +53,21 @@ def number_in_order(df: DataFrame, order: list[str | Column], name: str = "row_n
     return (
         staged.join(F.broadcast(offsets), _PID)
         .withColumn(name, (local + F.col("__off") + 1).cast("long"))
-        .drop(_PID, _MID, "__off")
+        .drop(_MID, "__off")
     )
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def rank_within(df: DataFrame, keys: list[str], order: str, name: str = "occurrence",
-                only_keys: DataFrame | None = None) -> DataFrame:
+def rank_within(df: DataFrame, keys: list[str], order: str, name: str = "occurrence") -> DataFrame:
     """Number rows 1, 2, ... inside each key group following ``order``; skew-safe.
 
     A group is never gathered into one task: rows are numbered globally in
     (key, order) order, then each row subtracts the first number of its group.
     The first numbers travel per (partition, key) pair, so a hot key spread over
-    many partitions is joined back partition by partition. ``only_keys`` (a
-    DataFrame of key values) restricts the output to those groups; it is applied
-    at the (partition, key) level, where no key can be hot.
+    many partitions is joined back partition by partition.
     """
-    # Partition ids are those of the checkpointed, range-partitioned data inside number_in_order.
-    numbered = number_in_order(df, list(keys) + [order], "__g").withColumn(_PID, F.spark_partition_id())
+    numbered = _number_by_range(df, list(keys) + [order], "__g")
     per_part = numbered.groupBy(_PID, *keys).agg(F.min("__g").alias("__pmin"))
     starts = per_part.groupBy(*keys).agg(F.min("__pmin").alias("__start"))
-    if only_keys is not None:
-        wanted = only_keys.select(*keys).distinct()
-        starts = starts.join(wanted, null_safe_on(starts, wanted, keys), "left_semi")
     pk = per_part.select(*[F.col(k).alias(f"__pk_{k}") for k in keys], F.col(_PID).alias("__pk_pid"), "__pmin")
     st = starts.select(*[F.col(k).alias(f"__st_{k}") for k in keys], "__start")
     cond = None

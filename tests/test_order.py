@@ -91,13 +91,27 @@ def test_moves_match_brute_force(spark):
             assert got == _brute_moved(pairs), pairs
 
 
-def test_move_bound_counts_only_crossing_runs(spark):
-    # Four runs ([1,2,3], [5], [4], [6,7]); only the swapped pair crosses, so a bound of two suffices.
-    order = [1, 2, 3, 5, 4, 6, 7]
+def test_moves_among_many_crossing_runs(spark):
+    import random
+
+    # Single rows and short blocks in random order: nearly every run crosses others, in chains of several rounds.
+    rnd = random.Random(3)
+    blocks, start = [], 1
+    while start < 1500:
+        size = rnd.choice([1, 1, 2, 3, 7])
+        blocks.append(range(start, start + size))
+        start += size
+    rnd.shuffle(blocks)
+    pairs = [(old, new) for new, old in enumerate((x for block in blocks for x in block), 1)]
+    df = spark.createDataFrame(pairs, "l_pos long, r_pos long")
+    assert {r.l_pos for r in O.moved_rows(df).collect() if r.moved} == _brute_moved(pairs)
+
+
+def test_moved_run_longer_than_one_expansion(spark, monkeypatch):
+    monkeypatch.setattr(O, "RANKS_PER_ROW", 4)
+    order = [*range(12, 40), *range(1, 12)]
     df = spark.createDataFrame([(l, r + 1) for r, l in enumerate(order)], "l_pos long, r_pos long")
-    assert {r.l_pos for r in O.moved_rows(df, max_runs=2).collect() if r.moved} == {4}
-    ident = spark.createDataFrame([(2 * i, i) for i in range(1, 50)], "l_pos long, r_pos long")
-    assert not any(r.moved for r in O.moved_rows(ident, max_runs=0).collect())
+    assert {r.l_pos for r in O.moved_rows(df).collect() if r.moved} == set(range(1, 12))
 
 
 def test_separator_and_pruning(spark, mid_dir):
