@@ -142,7 +142,7 @@ def _first_match_wins(candidates: DataFrame) -> DataFrame:
     accepted; candidates touching accepted rows are then dropped. The earliest
     candidate overall always qualifies, so every round makes progress.
     """
-    accepted = None
+    accepted = candidates.limit(0)
     remaining = candidates
     while not remaining.isEmpty():
         ml = remaining.groupBy(F.col(L_POS).alias("__l")).agg(F.min("mask").alias("__ml"))
@@ -151,12 +151,10 @@ def _first_match_wins(candidates: DataFrame) -> DataFrame:
             (F.col("mask") == F.col("__ml")) & (F.col("mask") == F.col("__mr"))
         ).select("mask", L_POS, R_POS)
         now = storage.cut_lineage(now)
-        accepted = now if accepted is None else storage.cut_lineage(accepted.unionByName(now))
+        accepted = accepted.unionByName(now)
         remaining = remaining.join(now.select(F.col(L_POS).alias("__al")), F.col(L_POS) == F.col("__al"), "left_anti")
         remaining = remaining.join(now.select(F.col(R_POS).alias("__ar")), F.col(R_POS) == F.col("__ar"), "left_anti")
         remaining = storage.cut_lineage(remaining)
-    if accepted is None:
-        accepted = candidates.limit(0)
     return accepted
 
 
@@ -203,15 +201,20 @@ def align_without_key(left: DataFrame, right: DataFrame, pos: str, columns: list
     masks = list(range(1, 2 ** k))
 
     def keyed(df: DataFrame, side: str) -> DataFrame:
+        # Keys travel as two independent 64-bit hashes, whatever the length of their text. Null is a value of its own.
+        hashed = df.select(F.col(pos).alias("__p"), F.lit(side).alias("__s"), *[
+            F.xxhash64(F.lit(seed), F.col(c).isNull(), F.col(c).cast("string")).alias(f"__h{seed}_{i}")
+            for seed in (1, 2) for i, c in enumerate(columns)
+        ])
         entries = F.array(*[
-            F.struct(F.lit(m).alias("mask"),
-                     F.array(*[F.col(c).cast("string") if m >> i & 1 else F.lit(None).cast("string")
-                               for i, c in enumerate(columns)]).alias("key"))
+            F.struct(F.lit(m).alias("mask"), *[
+                F.xxhash64(*[F.col(f"__h{seed}_{i}") for i in range(k) if m >> i & 1]).alias(f"key{seed}") for seed in (1, 2)
+            ])
             for m in masks
         ])
-        return df.select(F.col(pos).alias("__p"), F.lit(side).alias("__s"), F.inline(entries))
+        return hashed.select("__p", "__s", F.inline(entries))
 
-    stats = keyed(left, "L").unionByName(keyed(right, "R")).groupBy("mask", "key").agg(
+    stats = keyed(left, "L").unionByName(keyed(right, "R")).groupBy("mask", "key1", "key2").agg(
         F.count_if(F.col("__s") == "L").alias("nl"), F.count_if(F.col("__s") == "R").alias("nr"),
         F.min(F.when(F.col("__s") == "L", F.col("__p"))).alias(L_POS),
         F.min(F.when(F.col("__s") == "R", F.col("__p"))).alias(R_POS),
