@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regtidy.operators.sequence import position_key
+
 
 def _blank(c: Column, t: T.DataType) -> Column:
     """Null, or text that is empty (a cell nobody filled in)."""
@@ -48,7 +50,7 @@ def remap_rows(df: DataFrame, pos: str, mapping: DataFrame) -> DataFrame:
     """
     cols = [c for c in df.columns if c != pos]
     m = mapping.select(F.col("old_pos").alias("__old"), F.col("new_pos").alias("__new"))
-    j = m.join(df, m["__old"] == df[pos], "left")
+    j = m.join(df, position_key(m["__old"], m["__new"]) == position_key(df[pos]), "left")
     return j.select(F.col("__new").alias(pos), *[F.col(c) for c in cols])
 
 

@@ -16,7 +16,7 @@ from regtidy.functions import cleaning as R
 from regtidy.operators.clean import FORM_SPEC, repaired_list
 from regtidy.plans.cleaning import load_cleaning_rules
 from regtidy.sources import deliveries as DV
-from regtidy.sources.registry import read_deliveries
+from regtidy.sources.registry import read_deliveries, read_table
 
 RECORDS_TABLE = "remessa_registros"
 QUARANTINE_TABLE = "remessa_quarentena"
@@ -98,3 +98,15 @@ def clean_delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
         out.append(e.alias(name))
     storage.save_table(bad, QUARANTINE_TABLE)
     return storage.save_table(good.select(*out), CLEAN_RECORDS_TABLE)
+
+
+def trim_blank_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of delivered delimited files without the blank lines and columns at their ends."""
+    return DV.trimmed_cells(_files(spark, data_dir, DELIMITED))
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load JSON workbooks of several named tables into one stored table of records, with a quarantine table."""
+    good, bad = DV.parse_workbooks(read_table(spark, data_dir, "remessa_pastas").dropDuplicates(["file_id"]))
+    storage.save_table(bad, QUARANTINE_TABLE + "_pastas")
+    return storage.save_table(good, RECORDS_TABLE + "_pastas")

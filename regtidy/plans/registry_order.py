@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regtidy.operators import align as A
 from regtidy.operators import order as O
+from regtidy.operators import reshape
 from regtidy.plans.registry_diff import KEY, POS, _versions, registry_changes
 
 CONTEXT_ROWS = 1
@@ -43,3 +44,11 @@ def detect_moved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.join(pairs.select(KEY, F.col(A.L_POS).alias("__lp")), moved[A.L_POS] == F.col("__lp")).select(
         KEY, F.col(A.L_POS).alias("l_ordem"), F.col(A.R_POS).alias("r_ordem"), F.col("moved").alias("movida")
     )
+
+
+def remap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parent's rows at the places their partners have in the remote version; new remote rows leave empty places."""
+    pai, rem = _versions(spark, data_dir, "pai", "remoto")
+    places = A.align_by_key(pai, rem, [KEY], POS).filter(F.col(A.R_POS).isNotNull())
+    mapping = places.select(F.col(A.L_POS).alias("old_pos"), F.col(A.R_POS).alias("new_pos"))
+    return reshape.remap_rows(pai.withColumn("posicao", F.col(POS)), "posicao", mapping)

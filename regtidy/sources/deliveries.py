@@ -128,6 +128,31 @@ def parse_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...] =
     return good, bad
 
 
+def trimmed_cells(files: DataFrame) -> DataFrame:
+    """``files(file_id, formato, conteudo)`` -> ``(file_id, linha, celulas)`` without trailing blank lines and columns.
+
+    The header is line 1. A cell is blank when null, empty or missing. Blank lines and columns before a filled cell
+    stay, and every line gets the same number of cells. A last line with an open quote is left out; a file without a
+    filled cell gives no rows.
+    """
+    def last_filled(cells: Column, filled) -> Column:
+        return F.coalesce(F.array_max(F.transform(cells, lambda c, i: F.when(filled(c), i + 1))), F.lit(0))
+
+    written = F.transform(split_records(F.col("conteudo"), F.col("formato")), lambda r: split_fields(r, F.col("formato")))
+    lines = files.select("file_id", F.filter(written, lambda fields: ~unterminated(fields)).alias("__written")).select(
+        "file_id", F.transform("__written", lambda fields: F.transform(fields, field_value)).alias("__lines")
+    )
+    ends = lines.withColumn("__ends", F.transform("__lines", lambda cells: last_filled(cells, lambda c: F.coalesce(c != "", F.lit(False)))))
+    kept = ends.select(
+        "file_id", F.array_max("__ends").alias("__width"),
+        F.slice("__lines", F.lit(1), last_filled(F.col("__ends"), lambda end: end > 0)).alias("__lines"),
+    )
+    return kept.select("file_id", "__width", F.posexplode("__lines").alias("__i", "__cells")).select(
+        "file_id", (F.col("__i") + 1).cast("long").alias("linha"),
+        F.transform(F.sequence(F.lit(0), F.col("__width") - 1), lambda i: F.get("__cells", i)).alias("celulas"),
+    )
+
+
 def _one_object(text: Column) -> Column:
     """True when a text is one complete JSON object with nothing after it."""
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
@@ -182,6 +207,32 @@ def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELD
     return good, bad
 
 
+def parse_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``{"names": [...], "tables": {name: {"columns": [...], "rows": [...]}}}`` documents: (records, quarantine).
+
+    Every listed table is read once: ``(file_id, tabela, registro, valores)``, one record per entry of its rows, which
+    is an array in column order or an object. Quarantined are documents that do not parse or list no names
+    (``bad_json``) and listed names without a table of columns and rows (``missing_table``).
+    """
+    docs = files.select(
+        "file_id", F.from_json("conteudo", "names array<string>, tables map<string,string>").alias("__d"),
+        _one_object(F.col("conteudo")).alias("__ok"),
+    ).withColumn("__ok", F.col("__ok") & F.col("__d.names").isNotNull())
+    named = docs.filter("__ok").select("file_id", "__d.tables", F.explode(F.array_distinct("__d.names")).alias("tabela")).select(
+        "file_id", "tabela", F.from_json(F.col("tables")[F.col("tabela")], "columns array<string>, rows array<string>").alias("__t")
+    )
+    whole = F.col("__t.columns").isNotNull() & F.col("__t.rows").isNotNull()
+    rows = named.filter(whole).select("file_id", "tabela", "__t.columns", F.posexplode("__t.rows").alias("__i", "__row")).select(
+        "file_id", "tabela", (F.col("__i") + 1).cast("long").alias("registro"), "columns",
+        F.from_json("__row", "array<string>").alias("__arr"), F.from_json("__row", "map<string,string>").alias("__obj"),
+    )
+    good = rows.select("file_id", "tabela", "registro", F.transform("columns", lambda name, i: F.struct(
+        name.alias("coluna"), F.when(F.col("__arr").isNotNull(), F.get("__arr", i)).otherwise(F.col("__obj")[name]).alias("valor")
+    )).alias("valores"))
+    bad = docs.filter(~F.col("__ok")).select("file_id", F.lit(None).cast("string").alias("tabela"), F.lit("bad_json").alias("motivo"))
+    return good, bad.unionByName(named.filter(~whole).select("file_id", "tabela", F.lit("missing_table").alias("motivo")))
+
+
 def parse_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All formats of ``(file_id, nome, formato, conteudo)``: each file once, records plus quarantine.
 
