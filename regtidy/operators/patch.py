@@ -126,7 +126,9 @@ def apply_records(target: DataFrame, records: DataFrame, key: str) -> tuple[Data
          else typed_value(F.col("__m")[c], types[c])).alias(c)
         for c in cols
     ])
-    unmatched = recs.filter(F.col("action").isin("update", "delete")).join(
-        weights, recs["__k"].eqNullSafe(weights["__k"]), "left_anti"
-    ).select("action", F.col("__k").alias(key))
+    # Missing keys are found among distinct ones; many records may name the same key.
+    named = recs.filter(F.col("action").isin("update", "delete")).select("action", "__k")
+    missing = named.groupBy("__k").agg(F.count(F.lit(1)).alias("__w")).join(
+        weights.select(F.col("__k").alias("__tk")), F.col("__k").eqNullSafe(F.col("__tk")), "left_anti")
+    unmatched = attach_key_facts(named, missing, ["__k"], "__w").select("action", F.col("__k").alias(key))
     return updated.unionByName(added), unmatched

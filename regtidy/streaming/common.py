@@ -46,32 +46,3 @@ def run_to_end(writer) -> None:
 def batch_folder(root: str, batch_id: int) -> str:
     """The output folder of one micro-batch; rewriting it on a retried batch keeps output exactly once."""
     return f"{root.rstrip('/')}/batch={batch_id}"
-
-
-def publish_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    """Write one batch's complete result and a one-row pointer to it, both keyed by batch id.
-
-    A retried batch rewrites its own folders only, so publishing is idempotent;
-    earlier versions stay readable.
-    """
-    spark = df.sparkSession
-    data = batch_folder(f"{output}/data", batch_id)
-    df.write.mode("overwrite").parquet(data)
-    spark.createDataFrame([(batch_id, data)], "batch long, path string").write.mode("overwrite").parquet(
-        batch_folder(f"{output}/pointer", batch_id)
-    )
-
-
-def latest_published(spark: SparkSession, output: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The most recently published batch result under ``output`` (None if nothing was published)."""
-    try:
-        pointers = spark.read.schema("batch long, path string").parquet(f"{output}/pointer")
-        last = pointers.orderBy(pointers["batch"].desc()).limit(1).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    if not last:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(last[0]["path"])

@@ -26,9 +26,11 @@ def ingest_deliveries_stream(spark: SparkSession, data_dir: str, source: str | N
     stream = file_stream(spark, source, DELIVERY_SCHEMA).dropDuplicates(["file_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read for the records and for the quarantine
         good, bad = parse_deliveries(batch)
         good.write.mode("overwrite").parquet(batch_folder(f"{output}/records", batch_id))
         bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(batch_folder(f"{output}/quarantine", batch_id))
+        batch.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     return delivered_records(spark, output)
