@@ -1,9 +1,10 @@
 """Licence statements in texts, by ordered signature rules.
 
-Rules are regular expressions over a text's words in lower case. They are built
-from the names of licences and the forms in which texts state them. A rule is
-tried only on texts that hold its keyword, and all rules only on texts that speak
-of a licence at all. Where detections overlap, one that lies inside another of
+Rules are regular expressions over a text's words in lower case. Most are built
+from the names of licences and the forms in which texts state them; others are
+sentences of the licences' own texts, which often name no licence. A rule is tried
+only on texts that hold its keyword, and all rules only on texts that hold the
+beginning of a statement. Where detections overlap, one that lies inside another of
 higher priority, or inside a longer one of the same priority, is dropped.
 
 Apart from the rules, the places of a few plain phrases are counted in full;
@@ -19,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_BREAKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+WORD = f"[^{_BREAKS}]+"
 
 #: Phrases whose every place is counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -59,35 +61,105 @@ LICENCES = [
     ("wtfpl", "wtfpl", "wtfpl"),
     ("unlicense", "unlicense", "unlicense"),
     ("cc0", "cc0", "(?:creative commons )?cc0"),
-    ("cc0", "zero", "(?:creative commons )?zero"),
-    ("cc-by", "attribution", "(?:creative commons )?attribution"),
-    ("cc-by-sa", "sharealike", "(?:creative commons )?attribution sharealike"),
-    ("cc-by-nc", "noncommercial", "(?:creative commons )?attribution noncommercial(?: sharealike)?"),
-    ("cc-by-nd", "noderivatives", "(?:creative commons )?attribution noderivatives"),
+    ("cc0", "zero", "zero"),
+    ("cc0", "creative", "creative commons zero"),
+    ("cc-by", "attribution", "attribution"),
+    ("cc-by-sa", "attribution", "attribution share ?alike"),
+    ("cc-by-nc", "attribution", "attribution non ?commercial(?: share ?alike| no ?deriv(?:ative)?s)?"),
+    ("cc-by-nd", "attribution", "attribution no ?deriv(?:ative)?s"),
+    ("cc-by", "creative", "creative commons (?:by|attribution)"),
+    ("cc-by-sa", "creative", "creative commons (?:by sa|attribution share ?alike)"),
+    ("cc-by-nc", "creative", "creative commons (?:by nc|attribution non ?commercial)(?: sa| nd| share ?alike| no ?deriv(?:ative)?s)?"),
+    ("cc-by-nd", "creative", "creative commons (?:by nd|attribution no ?deriv(?:ative)?s)"),
+    ("cc-by", "cc", "cc by"),
+    ("cc-by-sa", "cc", "cc by sa"),
+    ("cc-by-nc", "cc", "cc by nc(?: sa| nd)?"),
+    ("cc-by-nd", "cc", "cc by nd"),
     ("cc", "creative", "creative commons"),
 ]
 
+#: Keywords of names that mean a licence without the word behind them, as in "released under the GPL". Others may go on
+#: differently: "available under Python 3", "subject to general public approval".
+ALONE = {"mit", "apache", "gpl", "lgpl", "agpl", "bsd", "mpl", "isc", "zlib", "wtfpl", "unlicense", "cc0", "creative", "cc"}
+
 #: Forms of a statement around a licence's name: priority (also the score in tenths) and pattern.
 FORMS = [
     (10, "spdx licen[cs]e identifier {name}(?: or later| only)?(?: [0-9]+)*"),
     (9, "licen[cs]ed under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?(?: version| v)?(?: [0-9]+)*"),
-    (8, "(?:released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{name} licen[cs]e(?: version| v)?(?: [0-9]+)*"),
-    (7, "subject to (?:the )?(?:terms of )?(?:the )?{name} licen[cs]e(?: version| v)?(?: [0-9]+)*"),
+    (8, "(?:released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{name}{licence}(?: version| v)?(?: [0-9]+)*"),
+    (7, "subject to (?:the )?(?:terms of )?(?:the )?{name}{licence}(?: version| v)?(?: [0-9]+)*"),
     (6, "{name} licen[cs]e(?: version| v)?(?: [0-9]+)*"),
     (5, "licen[cs]e {name}(?: version| v)?(?: [0-9]+)*"),
 ]
 
-#: Every text that a rule or phrase can match holds this.
-GATE = "(?i)licen[cs]e"
+_FREE = "is free software you can redistribute it and or modify it"
+_FEE = "permission to use copy modify and(?: or)? distribute this software(?: and its documentation)? for any purpose with or without fee is hereby granted"
+
+#: Sentences of the licences' own texts, and short names that stand alone: label, keyword, priority and pattern. Where
+#: licences share a beginning, the longer pattern tells them apart.
+SENTENCES = [
+    ("mit", "hereby", 9, "permission is hereby granted free of charge(?: to any person obtaining a copy of this software)?"),
+    ("bsl", "hereby", 9, "permission is hereby granted free of charge to any person or organization"),
+    ("ofl", "hereby", 9, "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "hereby", 9, _FEE),
+    ("bsd", "hereby", 9, f"{_FEE} the software is provided"),
+    ("python", "hereby", 9, "(?:psf|beopen|cnri) hereby grants licensee"),
+    ("mpl", "hereby", 9, "each contributor hereby grants you a world wide royalty free non exclusive licen[cs]e"),
+    ("cc0", "hereby", 9, "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("bsd", "redistribution", 9, "redistribution and use in source and binary forms"),
+    ("bsd", "endorse", 8, "may be used to endorse or promote products derived from this software"),
+    ("apache", "perpetual", 9, "grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("apache", "foundation", 9, "this product includes software developed (?:by|at) the apache software foundation"),
+    ("openssl", "openssl", 9, "this product includes software developed by the openssl project"),
+    ("php", "php", 9, "this product includes php(?: software)? freely available from"),
+    ("gpl", "redistribute", 9, f"this (?:program|software|file|package) {_FREE}"),
+    ("lgpl", "redistribute", 9, f"this library {_FREE}"),
+    ("lgpl", "lesser", 9, f"this (?:program|software|file|package|library) {_FREE} under the terms of the gnu lesser general public licen[cs]e"),
+    ("agpl", "affero", 9, f"this (?:program|software|file|package|library) {_FREE} under the terms of the gnu affero general public licen[cs]e"),
+    ("gpl", "verbatim", 9, "you may copy and distribute verbatim copies of the program s source code"),
+    ("lgpl", "verbatim", 9, "you may copy and distribute verbatim copies of the library s complete source code"),
+    ("artistic", "verbatim", 9, "verbatim copies of the source form of the standard version"),
+    ("ruby", "verbatim", 9, "verbatim copies of the source form of the software without restriction"),
+    ("artistic", "semblance", 9, "the copyright holder maintains some semblance of artistic control"),
+    ("gfdl", "granted", 9, "permission is granted to copy distribute and or modify this document"),
+    ("zlib", "granted", 9, "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("unlicense", "unencumbered", 9, "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", 9, "do what the fuck you want to(?: public licen[cs]e)?"),
+    ("cc0", "waived", 9, "waived all copyright and related or neighboring rights"),
+    ("cc", "redistribute", 8, "copy and redistribute the material in any medium or format"),
+    ("cc-by-sa", "remix", 8, "remix transform or build upon the material you must distribute your contributions under the same licen[cs]e"),
+    ("cc-by-nd", "remix", 8, "remix transform or build upon the material you may not distribute the modified material"),
+    ("cc-by-nc", "material", 8, "you may not use the material for commercial purposes"),
+    ("cc-by", "cc", 6, "cc by(?: [0-9]+)+"),
+    ("cc-by-sa", "cc", 6, "cc by sa(?: [0-9]+)*"),
+    ("cc-by-nc", "cc", 6, "cc by nc(?: sa| nd)?(?: [0-9]+)*"),
+    ("cc-by-nd", "cc", 6, "cc by nd(?: [0-9]+)*"),
+]
 
+#: Every text that a rule or phrase can match holds one of these; a space stands for anything between two words.
+OPENINGS = [
+    "licen[cs]e", "(?:released|distributed|available|published|provided) under", "subject to", "cc by",
+    "hereby", "redistribut", "endorse or", "a perpetual", "product includes", "verbatim copies", "semblance of", "permission is",
+    "unencumbered", "fuck you", "waived all", "build upon", "use the material",
+]
+GATE = f"(?i){'|'.join(OPENINGS)}".replace(" ", f"[{_BREAKS}]+")
 
-def _rules() -> Column:
-    rules = [
-        F.struct(F.lit(f" {keyword} ").alias("keyword"), F.lit(f" {form.format(name=name)}(?= )").alias("pattern"), F.lit(label).alias("label"), F.lit(priority).alias("priority"))
+
+def rules() -> list[tuple[str, str, int, str]]:
+    """All rules: label, keyword, priority and pattern."""
+    named = [
+        (label, keyword, priority, form.format(name=name, licence="(?: licen[cs]e)?" if keyword in ALONE else " licen[cs]e"))
         for priority, form in FORMS
         for label, keyword, name in LICENCES
     ]
-    return F.array(*rules)
+    return named + SENTENCES
+
+
+def _rules() -> Column:
+    return F.array(*[
+        F.struct(F.lit(f" {keyword} ").alias("keyword"), F.lit(f" {pattern}(?= )").alias("pattern"), F.lit(label).alias("label"), F.lit(priority).alias("priority"))
+        for label, keyword, priority, pattern in rules()
+    ])
 
 
 def _detections(words: Column) -> Column:

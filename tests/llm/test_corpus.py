@@ -189,6 +189,28 @@ def test_licence_rules(spark):
     assert [r.n_words for r in got] == [8, 5, 6, 3, 0, 0] and got[0].score == 0.9 and got[3].score == 0
 
 
+def test_licences_by_short_names_and_own_sentences(spark):
+    cases = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Text: CC BY-SA 3.0": "cc-by-sa",
+        "Released under Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        "It is released under the GPL.": "gpl",
+        "Distributed under the terms of the\n * MIT": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization": "bsl",
+        "Redistribution and use in source and binary forms, with or without modification": "bsd",
+        "This program is free software: you can redistribute it and/or modify it": "gpl",
+        "Available under Python 3, subject to general public approval": "",
+        "Send it cc by noon": "",
+    }
+    # Every sentence must also pass the filter that comes before the rules.
+    plain = [(p.replace("[cs]", "s"), label) for label, _, _, p in licenses.SENTENCES if not any(c in p for c in "(?")]
+    cases |= dict(plain)
+    table = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = licenses.scan_licences(table).orderBy("doc_id").collect()
+    assert [",".join(sorted({d.label for d in r.detections})) for r in got] == list(cases.values())
+
+
 def test_repeated_passages_stay_once(docs, none, spark):
     passage = " ".join(f"Sentence {i} tells of the same long thing again and again." for i in range(6))
     texts = [f"Own start {i}. {passage} Own end {i}." for i in range(3)] + ["Nothing shared here. At all.", None, ""]
