@@ -1,11 +1,14 @@
 """Removing passages that repeat across or within documents.
 
-Texts are split into sentences; very long ones are split further after every 20
-words. From each sentence on, and up to each sentence, the shortest run of at
-least three sentences with at least 25 words is hashed, so every sentence of a
-repeated passage of 50 words or more lies in a hashed run within it. Of equal runs
-the first stays: the one in the document with the smallest key, and there the
-earliest. The sentences of all others are removed.
+Texts are split into sentences, and long sentences further at places that the words
+around them decide, so a passage is split alike wherever it stands. From each part
+on, and up to each part, the shortest run of at least 25 words is hashed. Of equal
+runs the first stays: the one in the document with the smallest key, and there the
+earliest. The parts of all others are removed.
+
+So every repeated passage of over 50 words is found, also where it begins or ends
+inside a sentence. Of such a sentence up to 13 words of the passage may stay at that
+end; from the first to the last common place all goes.
 
 Null texts have no sentences and stay null. Rows with the same key count as one
 document: they keep what they share. Null keys come after all others.
@@ -13,23 +16,24 @@ document: they keep what they share. Null keys come after all others.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regtidy.llm.textbatch import slices, unused_name
 
-RUN_SENTENCES = 3
 RUN_WORDS = 25
-SENTENCE_WORDS = 20
+#: The most words of a part. Of 51 common words, 50 pairs are common; the outermost common places lie at least
+#: 50 - 2 * PART_WORDS + 1 words apart, which is RUN_WORDS.
+PART_WORDS = 13
 
-_END = re.compile(r"(?<=[.!?])\s+|\n\s*")
-_LONG = re.compile(r"(?:\S+\s+){%d}" % SENTENCE_WORDS)
+#: By code point: whether it is white space, and whether a sentence can end with it.
+_SPACE, _MARK = np.zeros((2, 0x110000), bool)
+_SPACE[[c for c in range(0x3001) if chr(c).isspace()]] = True
+_MARK[[ord(c) for c in ".!?"]] = True
 
 #: An odd number and its inverse modulo 2**64.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -40,38 +44,64 @@ _CUT_TYPE = T.StructType().add("text", T.StringType()).add("removed", T.LongType
 _RUNS = pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
 
 
-def sentences(text: str) -> list[str]:
-    """A text in sentences with the white space after them; together they are the text."""
-    out, start = [], 0
-    for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
-        part = text[start:end]
-        if part.count(" ") >= SENTENCE_WORDS:
-            at = 0
-            for m in _LONG.finditer(part):
-                out.append(m[0])
-                at = m.end()
-            part = part[at:]
-        if part:
-            out.append(part)
-        start = end
-    return out
+def _places(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """After which words a text is split: all ``ends``, and the place of least hash in each window of PART_WORDS places."""
+    pairs = (hashes * _BASE + np.append(hashes[1:], np.uint64(0))) * _BASE >> np.uint64(32)
+    # Sentence ends come before all other places; of equal places the last one counts.
+    ranks = np.where(ends, np.uint64(0), np.maximum(pairs, np.uint64(1)))
+    least = ranks << np.uint64(32) | np.arange(len(ends), 0, -1, dtype=np.uint64)
+    width = 1
+    while width < PART_WORDS:
+        step = min(width, PART_WORDS - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    chosen = ends.copy()
+    chosen[len(ends) - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+    return chosen
 
 
-def runs(parts: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first and last sentence of every run within a text, in text order.
+def sentences(text: str) -> tuple[list[str], np.ndarray]:
+    """A text in parts of at most PART_WORDS words, with the white space after them, and the number of words of each.
 
-    parts: the sentences of one or more texts; starts: where each text begins among them, and their number.
+    Together the parts are the text.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    space = _SPACE[codes]
+    begins = ~space
+    begins[1:] &= space[:-1]
+    first = np.flatnonzero(begins)
+    if not len(first):
+        return [text] if text else [], np.zeros(len(text[:1]), np.int64)
+    behind = np.flatnonzero(~space & np.append(space[1:], True)) + 1
+    ends = _MARK[codes[behind - 1]]
+    before = np.searchsorted(first, np.flatnonzero(codes == ord("\n"))) - 1
+    ends[before[before >= 0]] = True
+    ends[-1] = True
+    last = np.flatnonzero(ends)
+    if np.diff(last, prepend=-1).max() > PART_WORDS:
+        # Enough to choose places by; words of the same letters may share a number.
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(np.square(codes, dtype=np.uint64))))
+        last = np.flatnonzero(_places(sums[behind] - sums[first], ends))
+    cuts = [0, *first[last[:-1] + 1].tolist(), len(text)]
+    return [text[i:j] for i, j in zip(cuts, cuts[1:], strict=False)], np.diff(last, prepend=-1)
+
+
+def runs(parts: list[str], sizes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first and last part of every run within a text, in text order.
+
+    parts: the parts of one or more texts; sizes: their numbers of words; starts: where each text begins among them, and
+    their number.
     """
     n = len(parts)
     size = np.diff(starts)
     begin, end = np.repeat(starts[:-1], size), np.repeat(starts[1:], size)
-    words = np.concatenate(([0], np.cumsum([len(p.split()) for p in parts], dtype=np.int64)))
+    words = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
     each = np.arange(n)
-    last = np.maximum(np.searchsorted(words, words[:-1] + RUN_WORDS) - 1, each + RUN_SENTENCES - 1)
-    first = np.minimum(np.searchsorted(words, words[1:] - RUN_WORDS, side="right") - 1, each - RUN_SENTENCES + 1)
+    last = np.searchsorted(words, words[:-1] + RUN_WORDS) - 1
+    first = np.searchsorted(words, words[1:] - RUN_WORDS, side="right") - 1
     ahead, back = last < end, first >= begin
     first, last = np.divmod(np.unique(np.concatenate((each[ahead] * n + last[ahead], first[back] * n + each[back]))), max(n, 1))
-    # A run's hash is a polynomial in its sentences' hashes, so running sums give it for every run at once.
+    # A run's hash is a polynomial in its parts' hashes, so running sums give it for every run at once.
     hashes = np.array([xxhash.xxh64_intdigest(p.strip()) for p in parts], np.uint64)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(np.full(n, _BASE)))))
     return (sums[last + 1] - sums[first]) * np.cumprod(np.full(n, _INVERSE))[first], first, last
@@ -82,8 +112,8 @@ def distinct_runs(texts: pa.Array) -> pa.Array:
     found, counts = [], [np.zeros(1, np.int64)]
     for some in slices(texts):
         split = [sentences(t) for t in some.to_pylist()]
-        starts = np.cumsum([0, *map(len, split)])
-        hashes, first, last = runs([p for parts in split for p in parts], starts)
+        starts = np.cumsum([0, *(len(parts) for parts, _ in split)])
+        hashes, first, last = runs([p for parts, _ in split for p in parts], np.concatenate([sizes for _, sizes in split]), starts)
         text = np.searchsorted(starts, first, side="right") - 1
         order = np.lexsort((hashes, text))  # stable, so equal runs stay in text order
         new = np.ones(len(order), bool)
@@ -100,7 +130,7 @@ def distinct_runs(texts: pa.Array) -> pa.Array:
 def _cut(text: str | None, repeated: list[dict] | None) -> tuple[str | None, int]:
     if not text:
         return text, 0
-    parts = sentences(text)
+    parts, sizes = sentences(text)
     own = len({p.strip() for p in parts}) < len(parts)  # only then can a run repeat within the text
     if not repeated and not own:
         return text, 0
@@ -108,7 +138,7 @@ def _cut(text: str | None, repeated: list[dict] | None) -> tuple[str | None, int
     for run in repeated or []:
         stays[run["first"] : run["last"] + 1] = False
     if own:
-        hashes, first, last = runs(parts, np.array([0, len(parts)]))
+        hashes, first, last = runs(parts, sizes, np.array([0, len(parts)]))
         again = np.ones(len(hashes), bool)
         again[np.unique(hashes, return_index=True)[1]] = False
         for i, j in zip(first[again], last[again], strict=True):
@@ -123,14 +153,13 @@ def without_runs(texts: pa.Array, repeated: pa.Array) -> pa.Array:
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str = "removed_sentences") -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and column ``removed`` added: how many sentences went."""
+    """``docs`` with repeated passages cut from ``text``, and column ``removed`` added: how many sentences, or parts of long ones, went."""
     row, cuts = unused_name(docs, "row"), unused_name(docs, "cuts")
     named = docs.withColumn(row, F.xxhash64(F.col(key), F.col(text)))
     # A null key becomes the largest number, so that a null never comes first.
     order = F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1))
     spans = named.select(order.alias("key"), F.col(row).alias("row"), F.explode(distinct_runs(F.col(text))).alias("run")).select("key", "row", "run.*")
-    repeated = spans.groupBy("hash").agg(F.min("key").alias("owner"), F.max("key").alias("other")).where("owner < other").select("hash", "owner")
-    later = spans.join(repeated, "hash").where("key <> owner")
+    later = spans.withColumn("owner", F.min("key").over(Window.partitionBy("hash"))).where("key <> owner")
     # One document's runs at most, so a list stays within the size of its text.
     lists = later.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("list"))
     lists = lists.select(F.col("row").alias(row), F.col("list").alias(cuts))

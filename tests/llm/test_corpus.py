@@ -221,6 +221,28 @@ def test_repeated_passages_stay_once(docs, none, spark):
     assert repeated_spans.remove_repeated_passages(none).count() == 0
 
 
+def test_passages_inside_sentences_are_found(spark):
+    rng = np.random.default_rng(5)
+    texts, sizes = [], [51, 51, 51, 52, 55, 60, 70, 80] * 5
+    for i, size in enumerate(sizes):
+        passage = [f"w{n}" for n in rng.integers(0, 3000, size)]
+        if i % 3 == 0:
+            passage[size // 2] += "."
+        for side in "ab":
+            before, after = ([f"{side}{i}{place}{n}" for n in range(rng.integers(1, 30))] for place in "xy")
+            texts.append(" ".join([*before, *passage, *after]) + ".")
+    for text in [*texts, " \n a. b\n\n c", " ", "long " * 90]:
+        parts, words = repeated_spans.sentences(text)
+        assert "".join(parts) == text and [len(p.split()) for p in parts] == words.tolist() and words.max() <= repeated_spans.PART_WORDS
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in repeated_spans.remove_repeated_passages(table).orderBy("doc_id").collect()]
+    assert got[::2] == texts[::2]
+    for size, text, left in zip(sizes, texts[1::2], got[1::2], strict=True):
+        gone = len(text.split()) - len(left.split())
+        assert size >= gone >= size - 2 * repeated_spans.PART_WORDS
+        assert [w for w in left.split() if w[0] == "b"] == [w for w in text.split() if w[0] == "b"]
+
+
 def test_toxicity_and_group_names(spark, none):
     # Made-up labels: one group is named in toxic texts only, yet a neutral mention must not count against a text.
     texts = [(i, "you idiot muslim go" if i % 2 else "a fine day christian go", i % 2) for i in range(200)]
