@@ -41,8 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in training sequences."""
-    return jobs.place_documents(docs)
+    """Tokenize the documents and place their token ids in training sequences."""
+    return jobs.pack_documents(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

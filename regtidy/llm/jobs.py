@@ -85,19 +85,23 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame, tokenizer: str | None) -> DataFrame:
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return packing.tokenize(docs, file.read())
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack all documents' tokens into sequences of 2,048.
+    """The place of every piece of all documents in sequences of 2,048 tokens, with a digest of its ids.
 
     tokenizer: a tokenizer's JSON file; by default the word-end vocabulary in the folder that TOKENIZER_DIR names.
     """
-    return place_documents(_documents(spark, data_dir), tokenizer)
+    pieces = _pieces(_documents(spark, data_dir), tokenizer)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
-def place_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The place of every piece of the given documents in packed sequences, with a digest of its ids."""
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        pieces = packing.tokenize(docs, file.read())
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The token ids of every piece of the given documents, and its place in packed sequences."""
+    return packing.pack(_pieces(docs, tokenizer))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from regtidy.llm import (
     byte_bpe,
     exact_dedup,
@@ -162,6 +163,17 @@ def test_packing_is_whole_and_tight(docs, none, rows):
     assert packing.pack(packing.tokenize(none, definition)).count() == 0
 
 
+def test_packed_sequences_hold_their_tokens(spark):
+    texts = ["the house tree goes quickly", "le maison arbre " * 1500, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    got = defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == 4 * r.length
+        got[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert [got[i] for i in range(3)] == [[*plain.encode(t, add_special_tokens=False).ids, packing.END] for t in texts]
+
+
 def test_order_minhash(spark):
     words = [f"w{i}" for i in range(400)]
     texts = {"a": " ".join(words), "edited": " ".join([*words[:390], *"some other words".split()]), "back": " ".join(reversed(words)), "again": "la " * 500, "none": "", "null": None}
