@@ -27,8 +27,6 @@ BUCKETS = 1 << 16
 
 #: Labelled texts read per language when learning; 4-gram counts change little beyond.
 SAMPLE_PER_LANGUAGE = 2000
-#: Languages learned at most, the most frequent first.
-MAX_LANGUAGES = 200
 SMOOTHING = 0.05
 EM_STEPS = 10
 
@@ -89,11 +87,12 @@ def learn_languages(docs: DataFrame, text: str = "text", label: str = "lang") ->
     Rows without text or label are left out. At most about ``SAMPLE_PER_LANGUAGE`` texts of a language are read.
     """
     labelled = docs.select(F.col(label).cast("string").alias("language"), F.col(text).alias("text")).dropna()
-    sizes = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).collect()
+    sizes = labelled.groupBy("language").count().collect()
     if not sizes:
         return [], np.zeros((BUCKETS, 0), np.float32)
     sample = labelled.sampleBy("language", {r[0]: min(1.0, SAMPLE_PER_LANGUAGE / r[1]) for r in sizes}, seed=1)
-    parts = sample.repartition(8).mapInArrow(_count, "language string, counts binary").collect()
+    # One task's counts at a time: each has a number per bucket and language.
+    parts = sample.repartition(8).mapInArrow(_count, "language string, counts binary").toLocalIterator()
     total = {language: np.zeros(BUCKETS) for language in sorted(r[0] for r in sizes)}
     for part in parts:
         total[part[0]] += np.frombuffer(part[1], np.int64)

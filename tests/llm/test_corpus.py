@@ -66,6 +66,12 @@ def test_languages_and_mixtures(docs, none):
     assert language.keep_identified(none).count() == 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    names = [f"l{i:03}" for i in range(210)]
+    table = spark.createDataFrame([(f"{name} {name}", name) for name in names], "text string, lang string")
+    assert language.learn_languages(table)[0] == names
+
+
 def _simhash(text):
     words = _lower(text).split()
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
