@@ -18,7 +18,7 @@ from regtidy.llm.textbatch import unused_name
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents in no recognisable language."""
+    """Leave out documents without letters. Any text with a letter counts as one of the labelled languages and stays."""
     return language.keep_identified(docs)
 
 
