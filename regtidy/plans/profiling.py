@@ -9,7 +9,7 @@ from regtidy.operators import profile as PR
 from regtidy.operators.clean import FORM_SPEC, clean_forms, repaired_list
 from regtidy.operators.sequence import number_rows as _number_rows
 from regtidy.plans.cleaning import cleaned_forms, load_cleaning_rules
-from regtidy.sources.registry import read_raw_forms
+from regtidy.sources.registry import read_raw_forms, read_table
 
 # Placeholder id used by form apps when the patient id is unknown: 32 zeros.
 PLACEHOLDER_ID = "0" * 32
@@ -67,7 +67,7 @@ def audit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw values (and multi-select elements) outside their column's accepted vocabulary."""
     raw = read_raw_forms(spark, data_dir)
     rules = load_cleaning_rules(spark, data_dir)
-    vocab = rules.domains
+    vocab = read_table(spark, data_dir, "dominio_valores")
     scalar = PR.cells(raw, FORM_SPEC.domains)
     lists = raw.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("coluna"), repaired_list(F.col(c), c, rules).alias("v")) for c in FORM_SPEC.filtered_lists
