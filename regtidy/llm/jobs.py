@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from regtidy.llm import (
     byte_bpe,
+    divergence,
     exact_dedup,
     language,
     licenses,
     neighbours,
     order_minhash,
     packing,
+    quality,
     repeated_spans,
     shards,
     simhash,
     toxicity,
+    vector_codes,
 )
 
 
@@ -133,3 +136,27 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     weights, bias = toxicity.learn_toxicity(docs.where(~held_out), labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(F.col("text"), weights, bias).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones; the rest are held out.
+
+    Documents count as good from a low score on, so that few good ones are lost.
+    """
+    docs, labels = _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
+    weights, bias = quality.learn_quality(docs.where(~held_out), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), weights, bias).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their terms, and the terms that set each source apart."""
+    found = divergence.source_divergence(_documents(spark, data_dir))
+    return found.select(F.col("language").alias("lang"), "source", "part", "item", "value", "rank")
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, its squared error, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))

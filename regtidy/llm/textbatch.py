@@ -41,3 +41,32 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(offsets, dtype=width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     values = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     return values[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def pieces(texts: pa.Array, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts above ``max_bytes`` into pieces at white space, or inside a word that is longer still.
+
+    Returns the pieces in order and the number of each one's text. Where a text is cut depends on that text alone.
+    Nulls become empty texts.
+    """
+    texts = pc.fill_null(texts, "")
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    of = np.arange(len(texts))
+    if not len(texts) or sizes.max() <= max_bytes:
+        return texts, of
+    out, owner = [], []
+    for i, size in enumerate(sizes):
+        if size <= max_bytes:
+            out.append(texts[i].as_py())
+            owner.append(i)
+            continue
+        text, start = texts[i].as_py(), 0
+        while start < len(text):
+            stop = start + max_bytes // 4  # a character has four bytes at most
+            if stop < len(text):
+                blank = max(text.rfind(" ", start + 1, stop), text.rfind("\n", start + 1, stop))
+                stop = blank if blank > 0 else stop
+            out.append(text[start:stop])
+            owner.append(i)
+            start = stop
+    return pa.array(out, texts.type), np.array(owner)
