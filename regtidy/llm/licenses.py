@@ -1,11 +1,15 @@
 """Licence statements in texts, by ordered signature rules.
 
-Rules are regular expressions over a text's words in lower case. Most are built
-from the names of licences and the forms in which texts state them; others are
-sentences of the licences' own texts, which often name no licence. A rule is tried
-only on texts that hold its keyword, and all rules only on texts that hold the
-beginning of a statement. Where detections overlap, one that lies inside another of
-higher priority, or inside a longer one of the same priority, is dropped.
+The rules are written one by one in ``licence_rules.txt``: names of licences with what
+stands around them in a statement, and sentences of the licences' own texts, which
+often name no licence. They are regular expressions over a text's words in lower case.
+A text is searched only if it holds a word with which statements begin, and a rule is
+tried only where its keyword stands. Where detections overlap, one that lies inside
+another of higher priority, or inside a longer one of the same priority, is dropped.
+
+A match has at most ``REACH`` words, so long texts are searched in stretches that
+overlap by that much, each detection counting where it begins; the work grows with the
+text's length.
 
 Apart from the rules, the places of a few plain phrases are counted in full;
 their labels always stay.
@@ -15,184 +19,105 @@ Null texts count as empty: no words, no labels, score 0.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BREAKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-WORD = f"[^{_BREAKS}]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases whose every place is counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Licences: label, keyword, and the name as words in lower case (a regular expression).
-LICENCES = [
-    ("mit", "mit", "mit"),
-    ("mit", "expat", "expat"),
-    ("apache", "apache", "apache(?: software)?"),
-    ("gpl", "general", "(?:gnu )?general public"),
-    ("gpl", "gpl", "(?:gnu )?gpl(?:v[123])?"),
-    ("lgpl", "lesser", "(?:gnu )?lesser general public"),
-    ("lgpl", "library", "(?:gnu )?library general public"),
-    ("lgpl", "lgpl", "(?:gnu )?lgpl(?:v[23])?"),
-    ("agpl", "affero", "(?:gnu )?affero general public"),
-    ("agpl", "agpl", "(?:gnu )?agpl(?:v3)?"),
-    ("gfdl", "documentation", "(?:gnu )?free documentation"),
-    ("bsd", "bsd", "(?:new |revised |modified |simplified |[0234] clause )?bsd(?: [0234] clause)?"),
-    ("mpl", "mozilla", "mozilla public"),
-    ("mpl", "mpl", "mpl"),
-    ("epl", "eclipse", "eclipse public"),
-    ("cddl", "distribution", "common development and distribution"),
-    ("cpl", "common", "common public"),
-    ("eupl", "european", "european union public"),
-    ("isc", "isc", "isc"),
-    ("zlib", "zlib", "zlib(?: libpng)?"),
-    ("bsl", "boost", "boost software"),
-    ("artistic", "artistic", "artistic"),
-    ("python", "python", "python(?: software foundation)?"),
-    ("php", "php", "php"),
-    ("ruby", "ruby", "ruby"),
-    ("openssl", "openssl", "openssl"),
-    ("ofl", "font", "(?:sil )?open font"),
-    ("odbl", "database", "open database"),
-    ("ms-pl", "microsoft", "microsoft public"),
-    ("ms-rl", "reciprocal", "microsoft reciprocal"),
-    ("wtfpl", "wtfpl", "wtfpl"),
-    ("unlicense", "unlicense", "unlicense"),
-    ("cc0", "cc0", "(?:creative commons )?cc0"),
-    ("cc0", "zero", "zero"),
-    ("cc0", "creative", "creative commons zero"),
-    ("cc-by", "attribution", "attribution"),
-    ("cc-by-sa", "attribution", "attribution share ?alike"),
-    ("cc-by-nc", "attribution", "attribution non ?commercial(?: share ?alike| no ?deriv(?:ative)?s)?"),
-    ("cc-by-nd", "attribution", "attribution no ?deriv(?:ative)?s"),
-    ("cc-by", "creative", "creative commons (?:by|attribution)"),
-    ("cc-by-sa", "creative", "creative commons (?:by sa|attribution share ?alike)"),
-    ("cc-by-nc", "creative", "creative commons (?:by nc|attribution non ?commercial)(?: sa| nd| share ?alike| no ?deriv(?:ative)?s)?"),
-    ("cc-by-nd", "creative", "creative commons (?:by nd|attribution no ?deriv(?:ative)?s)"),
-    ("cc-by", "cc", "cc by"),
-    ("cc-by-sa", "cc", "cc by sa"),
-    ("cc-by-nc", "cc", "cc by nc(?: sa| nd)?"),
-    ("cc-by-nd", "cc", "cc by nd"),
-    ("cc", "creative", "creative commons"),
-]
-
-#: Keywords of names that mean a licence without the word behind them, as in "released under the GPL". Others may go on
-#: differently: "available under Python 3", "subject to general public approval".
-ALONE = {"mit", "apache", "gpl", "lgpl", "agpl", "bsd", "mpl", "isc", "zlib", "wtfpl", "unlicense", "cc0", "creative", "cc"}
-
-#: Forms of a statement around a licence's name: priority (also the score in tenths) and pattern.
-FORMS = [
-    (10, "spdx licen[cs]e identifier {name}(?: or later| only)?(?: [0-9]+)*"),
-    (9, "licen[cs]ed under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[cs]e)?(?: version| v)?(?: [0-9]+)*"),
-    (8, "(?:released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{name}{licence}(?: version| v)?(?: [0-9]+)*"),
-    (7, "subject to (?:the )?(?:terms of )?(?:the )?{name}{licence}(?: version| v)?(?: [0-9]+)*"),
-    (6, "{name} licen[cs]e(?: version| v)?(?: [0-9]+)*"),
-    (5, "licen[cs]e {name}(?: version| v)?(?: [0-9]+)*"),
-]
-
-_FREE = "is free software you can redistribute it and or modify it"
-_FEE = "permission to use copy modify and(?: or)? distribute this software(?: and its documentation)? for any purpose with or without fee is hereby granted"
-
-#: Sentences of the licences' own texts, and short names that stand alone: label, keyword, priority and pattern. Where
-#: licences share a beginning, the longer pattern tells them apart.
-SENTENCES = [
-    ("mit", "hereby", 9, "permission is hereby granted free of charge(?: to any person obtaining a copy of this software)?"),
-    ("bsl", "hereby", 9, "permission is hereby granted free of charge to any person or organization"),
-    ("ofl", "hereby", 9, "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
-    ("isc", "hereby", 9, _FEE),
-    ("bsd", "hereby", 9, f"{_FEE} the software is provided"),
-    ("python", "hereby", 9, "(?:psf|beopen|cnri) hereby grants licensee"),
-    ("mpl", "hereby", 9, "each contributor hereby grants you a world wide royalty free non exclusive licen[cs]e"),
-    ("cc0", "hereby", 9, "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
-    ("bsd", "redistribution", 9, "redistribution and use in source and binary forms"),
-    ("bsd", "endorse", 8, "may be used to endorse or promote products derived from this software"),
-    ("apache", "perpetual", 9, "grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
-    ("apache", "foundation", 9, "this product includes software developed (?:by|at) the apache software foundation"),
-    ("openssl", "openssl", 9, "this product includes software developed by the openssl project"),
-    ("php", "php", 9, "this product includes php(?: software)? freely available from"),
-    ("gpl", "redistribute", 9, f"this (?:program|software|file|package) {_FREE}"),
-    ("lgpl", "redistribute", 9, f"this library {_FREE}"),
-    ("lgpl", "lesser", 9, f"this (?:program|software|file|package|library) {_FREE} under the terms of the gnu lesser general public licen[cs]e"),
-    ("agpl", "affero", 9, f"this (?:program|software|file|package|library) {_FREE} under the terms of the gnu affero general public licen[cs]e"),
-    ("gpl", "verbatim", 9, "you may copy and distribute verbatim copies of the program s source code"),
-    ("lgpl", "verbatim", 9, "you may copy and distribute verbatim copies of the library s complete source code"),
-    ("artistic", "verbatim", 9, "verbatim copies of the source form of the standard version"),
-    ("ruby", "verbatim", 9, "verbatim copies of the source form of the software without restriction"),
-    ("artistic", "semblance", 9, "the copyright holder maintains some semblance of artistic control"),
-    ("gfdl", "granted", 9, "permission is granted to copy distribute and or modify this document"),
-    ("zlib", "granted", 9, "permission is granted to anyone to use this software for any purpose including commercial applications"),
-    ("unlicense", "unencumbered", 9, "this is free and unencumbered software released into the public domain"),
-    ("wtfpl", "fuck", 9, "do what the fuck you want to(?: public licen[cs]e)?"),
-    ("cc0", "waived", 9, "waived all copyright and related or neighboring rights"),
-    ("cc", "redistribute", 8, "copy and redistribute the material in any medium or format"),
-    ("cc-by-sa", "remix", 8, "remix transform or build upon the material you must distribute your contributions under the same licen[cs]e"),
-    ("cc-by-nd", "remix", 8, "remix transform or build upon the material you may not distribute the modified material"),
-    ("cc-by-nc", "material", 8, "you may not use the material for commercial purposes"),
-    ("cc-by", "cc", 6, "cc by(?: [0-9]+)+"),
-    ("cc-by-sa", "cc", 6, "cc by sa(?: [0-9]+)*"),
-    ("cc-by-nc", "cc", 6, "cc by nc(?: sa| nd)?(?: [0-9]+)*"),
-    ("cc-by-nd", "cc", 6, "cc by nd(?: [0-9]+)*"),
-]
-
-#: Every text that a rule or phrase can match holds one of these; a space stands for anything between two words.
-OPENINGS = [
-    "licen[cs]e", "(?:released|distributed|available|published|provided) under", "subject to", "cc by",
-    "hereby", "redistribut", "endorse or", "a perpetual", "product includes", "verbatim copies", "semblance of", "permission is",
-    "unencumbered", "fuck you", "waived all", "build upon", "use the material",
-]
-GATE = f"(?i){'|'.join(OPENINGS)}".replace(" ", f"[{_BREAKS}]+")
-
-
-def rules() -> list[tuple[str, str, int, str]]:
-    """All rules: label, keyword, priority and pattern."""
-    named = [
-        (label, keyword, priority, form.format(name=name, licence="(?: licen[cs]e)?" if keyword in ALONE else " licen[cs]e"))
-        for priority, form in FORMS
-        for label, keyword, name in LICENCES
-    ]
-    return named + SENTENCES
-
-
-def _rules() -> Column:
-    return F.array(*[
-        F.struct(F.lit(f" {keyword} ").alias("keyword"), F.lit(f" {pattern}(?= )").alias("pattern"), F.lit(label).alias("label"), F.lit(priority).alias("priority"))
-        for label, keyword, priority, pattern in rules()
-    ])
+#: What the shorthands in the rules stand for.
+SHORTHANDS = {
+    "<u> ": "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?",
+    "<l>": "licen[cs]e",
+    "<v>": "(?:(?: version| v)?(?: [0-9]+){1,3})?(?: or later| only)?",
+    "<s>": "this (?:program|software|file|package|library|work)",
+}
 
+_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Beginnings of statements that hold no rarer word: "released under", "CC BY".
+OPENING = f"(?i)(?:released|distributed|available|published|provided){_BETWEEN}under|cc{_BETWEEN}by"
 
-def _detections(words: Column) -> Column:
-    """All matches of all rules as structs (label, priority, start, stop), positions in characters of ``words``."""
+#: Words of a stretch in which detections begin, and the most words of a match.
+STRETCH = 200
+REACH = 48
 
-    def of_rule(rule: Column) -> Column:
-        between = F.transform(F.split(words, rule["pattern"], -1), lambda part: F.length(part))
-        matched = F.transform(F.regexp_extract_all(words, rule["pattern"], F.lit(0)), lambda part: F.length(part))
 
-        def place(size: Column, i: Column) -> Column:
-            earlier = F.aggregate(F.slice(matched, 1, i), F.lit(0), lambda a, b: a + b)
-            start = earlier + F.aggregate(F.slice(between, 1, i + 1), F.lit(0), lambda a, b: a + b)
-            return F.struct(rule["label"].alias("label"), rule["priority"].alias("priority"), start.alias("start"), (start + size).alias("stop"))
+def read_rules() -> list[tuple[str, int, str, str]]:
+    """All rules as written: label, priority, keyword and pattern."""
+    lines = resources.files("regtidy.llm").joinpath("licence_rules.txt").read_text(encoding="utf-8").splitlines()
+    split = [line.split(" | ") for line in lines if line and not line.startswith("#")]
+    return [(label, int(priority), keyword, pattern) for label, priority, keyword, pattern in split]
+
+
+def _openings() -> list[str]:
+    """Words of which every text holds one that a rule can match, if it has no ``OPENING``."""
+    words = {"licen"}
+    for _, _, keyword, pattern in read_rules():
+        needed, before = pattern, ""
+        while needed != before:  # leave out what is optional
+            needed, before = re.sub(r"\(\?:[^()]*\)\?", "", needed), needed
+        if not any(sign in needed for sign in ("<l>", "<u>", "licen", "cc by")):
+            words.add(keyword)
+    return sorted(words)
+
+
+def _rules_by_keyword() -> Column:
+    """The rules of each keyword, for lines in which every word has its number behind it: `` mit#7 license#8``."""
+    groups: dict[str, list[Column]] = {}
+    for label, priority, keyword, pattern in read_rules():
+        for short, full in SHORTHANDS.items():
+            pattern = pattern.replace(short, full)
+        numbered = " " + pattern.replace(" ?", "\0").replace(" ", "#[0-9]+ ").replace("\0", "(?:#[0-9]+ )?") + "#[0-9]+"
+        groups.setdefault(keyword, []).append(F.struct(F.lit(label).alias("label"), F.lit(priority).alias("priority"), F.lit(numbered).alias("pattern")))
+    return F.array(*[F.struct(F.lit(f" {keyword}").alias("keyword"), F.array(*own).alias("rules")) for keyword, own in groups.items()])
+
 
-        return F.transform(matched, place)
+def _matches(line: Column) -> Column:
+    """All matches of all rules in a numbered line as structs (label, priority, first, last), the last two being words."""
 
-    # The keyword may stand with digits or letters behind it (gplv3), so only its beginning must be a word's.
-    tried = F.filter(_rules(), lambda rule: F.contains(words, F.rtrim(rule["keyword"])))
+    def of_rule(rule: Column) -> Column:
+        def place(match: Column) -> Column:
+            number = [F.regexp_extract(match, f"{before}#([0-9]+)", 1).cast("int") for before in ("", ".*")]
+            return F.struct(rule["label"].alias("label"), rule["priority"].alias("priority"), number[0].alias("first"), number[1].alias("last"))
+
+        return F.transform(F.regexp_extract_all(line, rule["pattern"], F.lit(0)), place)
+
+    tried = F.flatten(F.transform(F.filter(_rules_by_keyword(), lambda group: F.contains(line, group["keyword"])), lambda group: group["rules"]))
     return F.flatten(F.transform(tried, of_rule))
 
 
-def _standing(found: Column) -> Column:
-    """The detections that no other one of higher priority, or longer one of the same priority, contains."""
+def _standing(found: Column, start: Column) -> Column:
+    """The matches that begin in the stretch from word ``start`` on and that no stronger one contains."""
 
-    def beaten(one: Column) -> Column:
+    def stands(one: Column) -> Column:
         def beats(other: Column) -> Column:
-            longer = other["stop"] - other["start"] > one["stop"] - one["start"]
-            stronger = (other["priority"] > one["priority"]) | ((other["priority"] == one["priority"]) & longer)
-            return stronger & (other["start"] <= one["start"]) & (other["stop"] >= one["stop"])
+            longer = other["last"] - other["first"] > one["last"] - one["first"]
+            around = (other["first"] <= one["first"]) & (other["last"] >= one["last"])
+            return around & ((other["priority"] > one["priority"]) | ((other["priority"] == one["priority"]) & longer))
+
+        return (one["first"] >= start) & (one["first"] < start + STRETCH) & ~F.exists(found, beats)
+
+    return F.filter(found, stands)
+
+
+def _detections(words: Column) -> Column:
+    """The detections that stand among a text's words."""
 
-        return F.exists(found, beats)
+    def line(start: Column) -> Column:
+        low = F.greatest(start - REACH, F.lit(0))
+        some = F.slice(words, low + 1, start + STRETCH + REACH - low)
+        return F.struct(start.alias("start"), F.concat(F.lit(" "), F.array_join(F.transform(some, lambda w, i: F.concat(w, F.lit("#"), low + i)), " ")).alias("line"))
 
-    return F.filter(found, lambda one: ~beaten(one))
+    # Each step's result is an item of an array, so that Spark computes it once.
+    lines = F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(STRETCH)), line)
+    found = F.transform(lines, lambda at: F.struct(at["start"].alias("start"), _matches(at["line"]).alias("found")))
+    return F.flatten(F.transform(found, lambda at: _standing(at["found"], at["start"])))
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -209,14 +134,16 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """Licence statements of every text.
 
     Returns key, n_words, places (array of (label, word) for each place of a phrase), detections (array of (label,
-    priority, start, stop) that stand, positions in the text's words joined by spaces) and score (0 to 1).
+    priority, first, last) that stand, the last two being numbers of words from 0) and score (0 to 1).
     """
     whole = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    counted = whole.select("key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), F.when(F.col("text").rlike(GATE), F.col("text")).alias("text"))
+    low = F.lower("text")
+    begins = reduce(lambda a, b: a | b, [F.contains(low, F.lit(word)) for word in _openings()]) | F.col("text").rlike(OPENING)
+    counted = whole.select("key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), F.when(begins, F.col("text")).alias("text"))
     listed = counted.withColumn("words", F.regexp_extract_all(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(WORD), F.lit(0)))
     places = F.concat(*[_labelled(_places(F.col("words"), phrase), label) for phrase, label in PHRASES.items()])
-    placed = listed.select("key", "n_words", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("line"), F.when(F.size("words") > 0, places).alias("places"))
-    found = placed.select("key", "n_words", "places", F.when(F.col("line").isNotNull(), _detections(F.col("line"))).alias("found"))
-    stands = found.select("key", "n_words", F.coalesce("places", F.array()).alias("places"), F.coalesce(F.when(F.size("found") > 0, _standing(F.col("found"))), F.array()).alias("detections"))
+    some = F.size("words") > 0
+    found = listed.select("key", "n_words", F.when(some, places).alias("places"), F.when(some, _detections(F.col("words"))).alias("detections"))
+    stands = found.select("key", "n_words", *[F.coalesce(c, F.array()).alias(c) for c in ("places", "detections")])
     best = F.greatest(F.array_max(F.transform("detections", lambda d: d["priority"])) / 10, F.when(F.size("places") > 0, F.lit(0.5)), F.lit(0.0))
     return stands.select(F.col("key").alias(key), "n_words", "places", "detections", best.alias("score"))

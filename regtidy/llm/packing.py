@@ -14,34 +14,39 @@ texts count as empty; each document ends with one end token, so none is empty.
 from __future__ import annotations
 
 import json
-import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from regtidy import storage
-from regtidy.llm.textbatch import slices
+from regtidy.llm.textbatch import slices, utf8
 
 SEQUENCE_TOKENS = 2048
 END = 0
 
-#: Words whose ids a task remembers at a time.
-REMEMBERED = 100_000
 #: Slots of the plan that one row expands to at a time.
 SLOTS_PER_ROW = 100_000
 
-_MARK = "\x01"
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-/:-@\[-`{-~]*)")
-
+#: Bytes of text whose distinct words are encoded together.
+SLICE_BYTES = 1 << 21
 
+#: Stands between parts that are encoded in one text.
+_MARK = "\x01"
 #: Stands for the end of a word in the byte vocabulary of ``plain_words``.
 _LAST = "\x02"
+#: What the tokenizer takes as one word in parts of plain characters: a run of letters, a digit, or a run of signs.
+_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-/:-@\[-`{-~"
+_WORDS = f"([{_LETTERS}]+|[0-9]|[{_SIGNS}]+)"
+#: Parts with letters behind an apostrophe have rules of their own.
+_PLAIN = f"^[{_LETTERS}0-9{_SIGNS}]*$"
+_SHORT_FORM = f"'[{_LETTERS}]"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -73,10 +78,10 @@ def plain_words(definition: str) -> tuple[tiktoken.Encoding, np.ndarray] | None:
 
 
 class WordIds:
-    """Token ids of texts, remembering those of words.
+    """Token ids of texts, encoding each distinct word of a slice of texts once.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its parts between
-    spaces, one after another. New parts are encoded together in one text with marks between them.
+    spaces, one after another.
     """
 
     def __init__(self, definition: str):
@@ -84,62 +89,57 @@ class WordIds:
         self.tokenizer.encode_special_tokens = True
         self.mark = self._encode(_MARK)
         self.plain = plain_words(definition)
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _encode_each(self, parts: list[str]) -> list[bytes]:
+    def _encode_each(self, parts: list[str]) -> list[np.ndarray]:
         if len(self.mark) != 1:
-            return [self._encode(p).tobytes() for p in parts]
+            return [self._encode(p) for p in parts]
         out = []
         for start in range(0, len(parts), 500):
             some = parts[start : start + 500]
             ids = self._encode(f" {_MARK} ".join(some))
             ends = np.flatnonzero(ids == self.mark[0])
             if len(ends) == len(some) - 1:
-                out += [ids[a:b].tobytes() for a, b in zip([0, *(ends + 1)], [*ends, len(ids)], strict=True)]
+                out += [ids[a:b] for a, b in zip([0, *(ends + 1)], [*ends, len(ids)], strict=True)]
             else:  # some part holds the mark itself
-                out += [self._encode(p).tobytes() for p in some]
+                out += [self._encode(p) for p in some]
         return out
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """As ``_encode_each``, for words in lower case that the tokenizer takes as one."""
-        if not self.plain or not words:
-            return self._encode_each(words)
+    def _encode_plain(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts of plain characters, one after another, and where each part's ids end."""
         encoding, ends = self.plain
-        ids = np.array(encoding.encode_ordinary(f"{_LAST} ".join(words) + _LAST), "<u4")
-        stops = np.flatnonzero(ends[ids]) + 1
-        return [ids[a:b].tobytes() for a, b in zip([0, *stops[:-1]], stops, strict=True)]
-
-    def _learn(self, parts: set[str]) -> None:
-        # Most parts are a word with signs behind it; those share the ids of the lower-case word and of the signs.
-        plain, other = {}, []
-        for part in parts:
-            match = _PLAIN.fullmatch(part)
-            if match:
-                plain[part] = (match[1].lower(), match[2])
-            else:
-                other.append(part)
-        new = list({w for pair in plain.values() for w in pair if w}.difference(self.words))
-        self.words.update(zip(new, self._encode_words(new), strict=True))
-        self.words[""] = b""
-        self.known.update((part, self.words[a] + self.words[b]) for part, (a, b) in plain.items())
-        self.known.update(zip(other, self._encode_each(other), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        if len(self.words) > REMEMBERED:
-            self.words = {}
-        new: set[str] = set()
-        for parts in split:
-            new.update(parts)
-        self._learn(new.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        marked = pc.replace_substring_regex(pc.utf8_lower(parts), _WORDS, rf"\1{_LAST} ")
+        ids = np.array(encoding.encode_ordinary(utf8(marked)[0].tobytes().decode()), "<u4")
+        words = np.cumsum(pc.count_substring(marked, _LAST).to_numpy())
+        return ids, np.append(0, np.flatnonzero(ends[ids]) + 1)[words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of an array of texts without nulls, one after another with ``END`` behind each, and where each text's ids end."""
+        data, offsets = utf8(texts)
+        spaced = np.where(data == 10, 32, data).astype(np.uint8)
+        texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))
+        lists = pc.split_pattern(texts, " ")
+        coded = pc.list_flatten(lists).dictionary_encode()
+        parts = coded.dictionary
+        plain = pc.and_(pc.match_substring_regex(parts, _PLAIN), pc.invert(pc.match_substring_regex(parts, _SHORT_FORM)))
+        plain = plain.to_numpy(zero_copy_only=False) if self.plain else np.zeros(len(parts), bool)
+        ids, stop = self._encode_plain(parts.filter(pa.array(plain))) if plain.any() else (np.zeros(0, "<u4"), np.zeros(0, np.int64))
+        other = self._encode_each(parts.filter(pa.array(~plain)).to_pylist())
+        ends = np.empty(len(parts) + 1, np.int64)
+        sizes = np.empty(len(parts) + 1, np.int64)
+        ends[:-1][plain], sizes[:-1][plain] = stop, np.diff(stop, prepend=0)
+        sizes[:-1][~plain] = [len(o) for o in other]
+        ends[:-1][~plain] = len(ids) + np.cumsum(sizes[:-1][~plain])
+        table = np.concatenate([ids, *other, np.array([END], "<u4")])
+        ends[-1], sizes[-1] = len(table), 1
+        # Each text's parts, and one more for its end.
+        behind = lists.offsets.to_numpy()[1:].astype(np.int64)
+        order = np.insert(coded.indices.to_numpy(), behind, len(parts))
+        filled = np.cumsum(sizes[order])
+        at = np.repeat(ends[order] - filled, sizes[order]) + np.arange(filled[-1] if len(filled) else 0)
+        return table[at], filled[behind + np.arange(len(behind))]
 
 
 def tokenize(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text", length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -151,21 +151,24 @@ def tokenize(docs: DataFrame, definition: str, key: str = "doc_id", text: str =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(definition)
-        end = np.array([END], "<u4").tobytes()
         for batch in batches:
             begin = 0
-            for part in slices(batch.column(1)):
-                ids = [i + end for i in words.encode(part.to_pylist())]
-                of = np.repeat(np.arange(len(ids)), [-(-len(i) // (4 * length)) for i in ids])
-                piece = np.arange(len(of)) - np.searchsorted(of, of)
-                pieces = [ids[d][4 * length * p : 4 * length * (p + 1)] for d, p in zip(of, piece, strict=True)]
+            for part in slices(batch.column(1), SLICE_BYTES):
+                ids, stop = words.encode(part)
+                first = np.append(0, stop[:-1])
+                number = -(-(stop - first) // length)
+                of = np.repeat(np.arange(len(part)), number)
+                piece = np.arange(len(of)) - np.repeat(np.cumsum(number) - number, number)
+                start = piece * length
+                ends = np.minimum(first[of] + start + length, stop[of])
+                offsets = np.append(0, ends * 4).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(of + begin)),
                         pa.array(piece, pa.int32()),
-                        pa.array(piece * length, pa.int64()),
-                        pa.array([len(p) // 4 for p in pieces], pa.int64()),
-                        pa.array(pieces, pa.binary()),
+                        pa.array(start, pa.int64()),
+                        pa.array(np.diff(offsets) // 4),
+                        pa.Array.from_buffers(pa.large_binary(), len(of), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]).cast(pa.binary()),
                     ],
                     names=[key, "piece", "start", "length", "ids"],
                 )

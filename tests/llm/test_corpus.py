@@ -1,6 +1,7 @@
 """Corpus operators on small tables, against plain versions written here. All texts are made up for the tests."""
 
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -157,7 +158,8 @@ def test_packing_is_whole_and_tight(docs, none, rows):
         definition = file.read()
     odd = ["don't STOP!!\nnow|x  İΣ ς\x01 \x02a <|endoftext|> 12.5 ﬁ é", "a&&& b,\tc"]
     words = packing.WordIds(definition)
-    assert [np.frombuffer(i, "<u4").tolist() for i in words.encode(odd)] == [plain.encode(t, add_special_tokens=False).ids for t in odd]
+    ids, ends = words.encode(pa.array(odd))
+    assert [i.tolist() for i in np.split(ids, ends[:-1])] == [[*plain.encode(t, add_special_tokens=False).ids, packing.END] for t in odd]
     placed = packing.pack(packing.tokenize(docs, definition).drop("ids")).collect()
     assert sum(r.length for r in placed) == sum(len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, *_ in rows)
     sequences = defaultdict(list)
@@ -221,14 +223,48 @@ def test_licences_by_short_names_and_own_sentences(spark):
         "Available under Python 3, subject to general public approval": "",
         "Send it cc by noon": "",
     }
-    # Every sentence must also pass the filter that comes before the rules.
-    plain = [(p.replace("[cs]", "s"), label) for label, _, _, p in licenses.SENTENCES if not any(c in p for c in "(?")]
-    cases |= dict(plain)
     table = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     got = licenses.scan_licences(table).orderBy("doc_id").collect()
     assert [",".join(sorted({d.label for d in r.detections})) for r in got] == list(cases.values())
 
 
+def _example(pattern):
+    """A text that a rule matches: optional words left out, the first of each choice taken."""
+    for short, text in (("<u>", "licensed under"), ("<l>", "license"), ("<v>", ""), ("<s>", "this file"), ("[cs]", "s"), ("[0-9]+", "4"), (" ?", "")):
+        pattern = pattern.replace(short, text)
+    while "(?:" in pattern:
+        pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)(\?|\{\d,\d\}|\{2\})?", lambda m: "" if (m[2] or " ")[:2] in ("?", "{0") else m[1], pattern)
+    return re.sub(r"\[(.)[^]]*\]", r"\1", pattern)
+
+
+def test_every_licence_rule_finds_its_label(spark):
+    rules = licenses.read_rules()
+    assert len(rules) > 200
+    texts = [f"x {_example(pattern).upper()}. y" for *_, pattern in rules]
+    got = licenses.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for (label, priority, keyword, pattern), text, row in zip(rules, texts, got, strict=True):
+        # Another rule may hold a stronger or longer statement around this one.
+        assert any(d.label == label or d.priority >= priority for d in row.detections), (pattern, text)
+        assert len(text.split()) - 2 <= licenses.REACH and f" {keyword}" in text.lower()
+
+
+def test_licence_statements_in_long_texts_match_a_plain_version(spark):
+    rng = np.random.default_rng(11)
+    parts = ["mit license", "licensed under the apache license version 2 0", "gnu lesser general public license", "license mit", "a", "b c", "cc by nc 4 0"]
+    texts = [" ".join(rng.choice(parts, n)) for n in (5, 60, 400, 900)]
+    patterns = []
+    for label, priority, _, pattern in licenses.read_rules():
+        for short, full in licenses.SHORTHANDS.items():
+            pattern = pattern.replace(short, full)
+        patterns.append((label, priority, re.compile(f" {pattern}(?= )")))
+    got = licenses.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for text, row in zip(texts, got, strict=True):
+        line = f" {text} "
+        found = [(label, priority, line[: m.start()].count(" "), line[: m.end()].count(" ") - 1) for label, priority, p in patterns for m in p.finditer(line)]
+        stands = [d for d in found if not any(o[2] <= d[2] and o[3] >= d[3] and (o[1], o[3] - o[2]) > (d[1], d[3] - d[2]) for o in found)]
+        assert sorted(map(tuple, row.detections)) == sorted(stands)
+
+
 def test_repeated_passages_stay_once(docs, none, spark):
     passage = " ".join(f"Sentence {i} tells of the same long thing again and again." for i in range(6))
     texts = [f"Own start {i}. {passage} Own end {i}." for i in range(3)] + ["Nothing shared here. At all.", None, ""]
