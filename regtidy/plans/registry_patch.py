@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from regtidy import storage
 from regtidy.operators import compare as C
 from regtidy.operators import feed as FD
+from regtidy.operators import history as H
 from regtidy.operators import patch as P
 from regtidy.plans.registry_diff import KEY, POS, _versions, registry_changes, renamed_columns
 from regtidy.sources.registry import read_change_feed, read_registry
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 PATCHED_TABLE = "cadastro_corrigido"
 FEED_TABLE = "cadastro_atualizado"
+HISTORY_TABLE = "cadastro_historico"
 
 
 def reshape_parent(pai: DataFrame, rem: DataFrame) -> DataFrame:
@@ -94,13 +96,32 @@ def patch_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.publish_version(new_rows, PATCHED_TABLE)
 
 
+def _report_skipped(feed: DataFrame) -> None:
+    skipped = FD.rejected_messages(feed).count()
+    if skipped:
+        log.warning("%d change messages skipped: unknown action", skipped)
+
+
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each registry row under the change feed, with the time span in which it held; stored as a table."""
+    pai = read_registry(spark, data_dir, "pai")
+    feed = read_change_feed(spark, data_dir)
+    _report_skipped(feed)
+    return storage.publish_version(H.feed_history(pai, feed, KEY, POS, "updated_at", "valido_de", "valido_ate"), HISTORY_TABLE)
+
+
+def trace_registry_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which change message and source system last set each value of the current registry."""
+    feed = read_change_feed(spark, data_dir)
+    _report_skipped(feed)
+    return H.value_sources(read_registry(spark, data_dir, "pai"), feed, KEY, POS, "updated_at")
+
+
 def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the change feed into the parent registry (event order per id) and publish the version."""
     pai = read_registry(spark, data_dir, "pai")
     feed = read_change_feed(spark, data_dir)
-    skipped = FD.rejected_messages(feed).count()
-    if skipped:
-        log.warning("%d change messages skipped: unknown action", skipped)
+    _report_skipped(feed)
     return storage.publish_version(FD.upsert_feed(pai, feed, KEY, POS), FEED_TABLE)
 
 
