@@ -67,6 +67,25 @@ def repair_escapes(c: Column, escapes: Sequence[tuple[str, str]]) -> Column:
     return c
 
 
+# Literal escapes of one or more letters in a row; a surrogate counts only in a pair.
+_UNIT = r"\\u(?![dD][89a-fA-F])[0-9a-fA-F]{4}|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_ESCAPES = f"(?:{_UNIT})+"
+
+
+def decode_escapes(c: Column) -> Column:
+    """Turn every literal escape, such as the six characters ``\\u00E7``, into its letter, whichever letter it is."""
+    letters = F.transform(F.regexp_extract_all(c, F.lit(_ESCAPES), F.lit(0)),
+                          lambda run: F.decode(F.unhex(F.replace(run, F.lit("\\u"), F.lit(""))), "UTF-16BE"))
+    # One more text stands between escapes than there are escapes.
+    return F.array_join(F.zip_with(F.split(c, _ESCAPES, -1), letters, lambda text, letter: F.concat(text, F.coalesce(letter, F.lit("")))), "")
+
+
+def list_answers(c: Column, dropped: str) -> Column:
+    """The filled answers of a multi-select question, in order: ``dropped`` characters deleted, spaces around each trimmed."""
+    parts = F.transform(F.split(F.translate(decode_escapes(c), dropped, ""), ",", -1), lambda part: F.trim(part))
+    return F.filter(parts, lambda part: part != "")
+
+
 def strip_list_syntax(c: Column, chars: str = LIST_SYNTAX_CHARS) -> Column:
     """Delete every bracket and apostrophe of a serialised list."""
     return F.translate(c, chars, "")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtidy import storage
+from regtidy.functions.cleaning import list_answers
 from regtidy.operators.clean import FORM_SPEC, clean_forms
 from regtidy.operators.reshape import stitch_by_row_id
 from regtidy.operators.sequence import number_in_order, number_rows
@@ -58,6 +59,26 @@ def consolidate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.save_table(newest_answers(cleaned_forms(spark, data_dir)), PATIENTS_TABLE)
 
 
+def condition_prevalence(patients: DataFrame) -> DataFrame:
+    """How common each health condition is in each neighbourhood, and by what factor more than everywhere.
+
+    Patients without an answer count among a neighbourhood's patients; those without a neighbourhood form their own group.
+    """
+    conditions = F.array_distinct(list_answers(F.col("doencas_condicoes"), '"'))
+    found = patients.select("bairro", F.explode(conditions).alias("condicao")).groupBy("bairro", "condicao").agg(F.count(F.lit(1)).alias("n"))
+    areas = patients.groupBy(F.col("bairro").alias("area")).agg(F.count(F.lit(1)).alias("n_pacientes"))
+    everywhere = found.groupBy("condicao").agg(F.sum("n").alias("com"))
+    total = areas.agg(F.sum("n_pacientes").alias("todos"))
+    rated = found.join(areas, F.col("bairro").eqNullSafe(F.col("area"))).join(everywhere, "condicao").crossJoin(F.broadcast(total))
+    share = F.col("n") / F.col("n_pacientes")
+    return rated.select("bairro", "condicao", "n", "n_pacientes", share.alias("prevalencia"), (share / (F.col("com") / F.col("todos"))).alias("razao"))
+
+
+def map_health_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each health condition is among the patients of each neighbourhood."""
+    return condition_prevalence(storage.cut_lineage(newest_answers(cleaned_forms(spark, data_dir)).select("bairro", "doencas_condicoes")))
+
+
 def _number(name: str) -> Column:
     """A measure as a double; NaN counts as missing."""
     c = F.col(name).cast("double")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regtidy import storage
+from regtidy.functions.cleaning import list_answers
 from regtidy.operators import profile as PR
 from regtidy.operators.clean import FORM_SPEC, clean_forms, repaired_list
 from regtidy.operators.sequence import number_rows as _number_rows
@@ -14,6 +16,10 @@ from regtidy.sources.registry import read_raw_forms, read_table
 # Placeholder id used by form apps when the patient id is unknown: 32 zeros.
 PLACEHOLDER_ID = "0" * 32
 
+# Fields whose answers can have landed in one another.
+ANSWER_COLUMNS = ["bairro", "raca_cor", "ocupacao", "religiao", "escolaridade", "nacionalidade", "renda_familiar", "identidade_genero",
+                  "orientacao_sexual", "situacao_profissional", *FORM_SPEC.lists]
+
 CATEGORY_COLUMNS = list(FORM_SPEC.flags) + ["sexo"] + list(FORM_SPEC.domains)
 
 
@@ -81,6 +87,30 @@ def audit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.groupBy("coluna", "valor").agg(F.count(F.lit(1)).alias("n"))
 
 
+def misplaced_answers(forms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Answers outside their column's vocabulary that other columns hold too, with the counts on both sides.
+
+    A column without vocabulary has no misplaced answers. ``aceita`` tells whether the other column accepts the answer.
+    """
+    cells = PR.cells(forms, ANSWER_COLUMNS, "coluna", "valor")
+    single = F.when(F.trim("valor") != "", F.array(F.trim("valor")))
+    answers = F.when(F.col("coluna").isin(*FORM_SPEC.lists), list_answers(F.col("valor"), "[]'\"")).otherwise(single)
+    # One row for each column and answer, so that a join on the answer stays small however frequent it is.
+    counts = storage.cut_lineage(cells.select("coluna", F.explode(answers).alias("valor")).groupBy("coluna", "valor").agg(F.count(F.lit(1)).alias("n")))
+    accepted = vocabulary.select("coluna", "valor").distinct()
+    listed = accepted.select("coluna").distinct()
+    misplaced = counts.join(listed, "coluna", "left_semi").join(accepted, ["coluna", "valor"], "left_anti")
+    others = counts.join(accepted.withColumn("ok", F.lit(True)), ["coluna", "valor"], "left").join(listed.withColumn("lista", F.lit(True)), "coluna", "left").select(
+        F.col("coluna").alias("outra_coluna"), "valor", F.col("n").alias("n_outra"), F.when(F.col("lista"), F.coalesce("ok", F.lit(False))).alias("aceita"))
+    found = misplaced.join(others, "valor").filter(F.col("coluna") != F.col("outra_coluna"))
+    return found.select("coluna", "valor", "outra_coluna", "n", "n_outra", "aceita")
+
+
+def trace_misplaced_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which other form fields each answer that doesn't belong to its own field also occurs."""
+    return misplaced_answers(read_raw_forms(spark, data_dir), read_table(spark, data_dir, "dominio_valores"))
+
+
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with a stable sequential number ``linha_id`` (1..N)."""
     return _number_rows(read_raw_forms(spark, data_dir), "linha_id")

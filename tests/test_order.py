@@ -1,7 +1,10 @@
+from pyspark.sql import functions as F
+
 from regtidy.operators import order as O
 from regtidy.plans import registry_interchange as X
 from regtidy.plans import registry_order as RO
-from regtidy.plans.registry_diff import diff_tables
+from regtidy.plans.registry_diff import diff_tables, registry_changes
+from regtidy.sources.registry import read_registry
 
 
 def _brute_order(rows):
@@ -136,8 +139,10 @@ def test_changed_cells_follow_diff(spark, mid_dir):
 def test_flat_layout_round_trip(spark, mid_dir):
     from collections import Counter
 
-    cells = X.export_diff_cells(spark, mid_dir).collect()
-    rem_only = {"nivel_escolaridade", "equipe"}
+    pai = read_registry(spark, mid_dir, "pai").withColumnRenamed("escolaridade", "nivel_escolaridade")
+    rem = read_registry(spark, mid_dir, "remoto")
+    cells = X.changed_cells(pai, rem, registry_changes(pai, rem)).select(F.col("column").alias("coluna"), F.col("cell").alias("celula")).collect()
+    rem_only = {"equipe"}
     want_changed = Counter((r.coluna, r.celula.before, r.celula.after) for r in cells if r.coluna not in rem_only)
     want_added = Counter((r.coluna, r.celula.after) for r in cells if r.coluna in rem_only)
     back = X.import_diff_table(spark, mid_dir).collect()
