@@ -19,11 +19,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regtidy import storage
 from regtidy.llm.textbatch import slices, unused_name
 
 RUN_WORDS = 25
@@ -164,13 +163,10 @@ def without_runs(texts: pa.Array, repeated: pa.Array) -> pa.Array:
 def later_runs(spans: DataFrame) -> DataFrame:
     """The runs that a row with a smaller key holds too, from (key, row, hash, check, first, last).
 
-    Runs are the same if both hashes are. A run in a large share of all texts never meets in one task: smallest keys are
-    found by aggregation, and stored, so that Spark can split the joins.
+    Runs are the same if both hashes are. All holders of a run meet in one task, as narrow rows that can spill.
     """
-    shared = spans.groupBy("hash").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("hash")
-    found = storage.cut_lineage(spans.join(storage.cut_lineage(shared), "hash"))
-    owners = storage.cut_lineage(found.groupBy("hash", "check").agg(F.min("key").alias("owner")))
-    return found.join(owners, ["hash", "check"]).where("key <> owner")
+    holders = Window.partitionBy("hash", "check")
+    return spans.withColumn("owner", F.min("key").over(holders)).where("key <> owner")
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str = "removed_sentences") -> DataFrame:
