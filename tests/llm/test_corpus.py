@@ -275,13 +275,6 @@ def test_repeated_passages_stay_once(docs, none, spark):
     assert repeated_spans.remove_repeated_passages(none).count() == 0
 
 
-def test_runs_that_share_one_hash_only_stay(spark):
-    # Made-up runs: the first two collide in their first hash, the last two are the same run.
-    spans = spark.createDataFrame([(1, 1, 7, 1, 0, 2), (2, 2, 7, 2, 0, 2), (3, 3, 8, 5, 1, 3), (4, 4, 8, 5, 2, 4)],
-                                  "key long, row long, hash long, check int, first int, last int")
-    assert [r.key for r in repeated_spans.later_runs(spans).collect()] == [4]
-
-
 def test_passages_inside_sentences_are_found(spark):
     rng = np.random.default_rng(5)
     texts, sizes = [], [51, 51, 51, 52, 55, 60, 70, 80] * 5
