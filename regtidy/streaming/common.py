@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -12,7 +13,7 @@ FILES_PER_BATCH = 1000
 
 # Layout version of the state and output each stream keeps; a new layout starts fresh
 # instead of reading state written by an older one.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def exact_glob(path: str) -> str:
@@ -46,3 +47,13 @@ def run_to_end(writer) -> None:
 def batch_folder(root: str, batch_id: int) -> str:
     """The output folder of one micro-batch; rewriting it on a retried batch keeps output exactly once."""
     return f"{root.rstrip('/')}/batch={batch_id}"
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All rows that micro-batches wrote under ``root``, with their ``batch``; none before the first batch."""
+    try:
+        return spark.read.schema(f"{schema}, batch long").parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, batch long")

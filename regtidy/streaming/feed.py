@@ -1,10 +1,9 @@
 """Applying the registry change feed continuously, with the same result as the batch job.
 
-The registry lives in ``BUCKETS`` hash buckets of the patient id. Each micro-batch
-rewrites only the buckets its messages touch, into new folders named by batch
-id, and publishes a pointer table (one row per bucket) naming every bucket's
-current folder. Nothing is overwritten or deleted; a retried batch rewrites
-only its own folders, so it is idempotent.
+Every micro-batch appends the rows of the ids it touches, as they are after it. The
+registry is, for each id, the rows of the newest batch that wrote it, or else the
+parent's. Nothing is rewritten but the folder of a retried batch, so a retry
+changes nothing.
 """
 
 from __future__ import annotations
@@ -12,107 +11,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regtidy import storage
 from regtidy.operators.feed import rejected_messages, upsert_feed
+from regtidy.operators.skew import attach_key_facts
 from regtidy.sources.registry import CHANGE_FEED_SCHEMA, read_registry, table_path
-from regtidy.streaming.common import batch_folder, file_stream, run_to_end, stream_folders
+from regtidy.streaming.common import batch_folder, file_stream, read_batches, run_to_end, stream_folders
 
 KEY, POS = "id_paciente", "ordem"
-# Hash buckets of the registry; a batch rewrites only the buckets it touches.
-BUCKETS = 64
-INITIAL_BATCH = -1
 LOG_SCHEMA = "seq long, id_paciente string, acao string, alterado_em timestamp_ntz, recebido_em timestamp_ntz, " \
-             "origem string, valores array<struct<coluna:string,valor:string>>, batch long"
-POINTER_SCHEMA = "bucket int, path string, batch long"
+             "origem string, valores array<struct<coluna:string,valor:string>>"
 
 
-def bucket_of(key: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def newest_rows(parent: DataFrame, written: DataFrame) -> DataFrame:
+    """The registry: each id's rows of its newest batch in ``written``, or else its rows in ``parent``.
 
-
-def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-
-
-def _write_buckets(df: DataFrame, root: str, batch_id: int, buckets: list[int] | None) -> DataFrame:
-    """Write ``df`` partitioned by bucket under a batch folder; return its pointer rows."""
-    spark = df.sparkSession
-    folder = batch_folder(f"{root}/buckets", batch_id)
-    df.write.mode("overwrite").partitionBy("bucket").parquet(folder)
-    present = {r["bucket"] for r in df.select("bucket").distinct().collect()}  # at most BUCKETS values
-    wanted = buckets if buckets is not None else sorted(present)
-    rows = [(b, f"{folder}/bucket={b}" if b in present else None, batch_id) for b in wanted]
-    return spark.createDataFrame(rows, POINTER_SCHEMA)
-
-
-def _pointers(spark: SparkSession, root: str, upto: int) -> DataFrame | None:
-    """The current folder of every bucket as of batch ``upto`` (latest pointer per bucket)."""
-    ptr = _read_or_none(spark, POINTER_SCHEMA, f"{root}/pointer")
-    if ptr is None:
-        return None
-    latest = ptr.filter(F.col("batch") <= upto).groupBy("bucket").agg(F.max_by("path", "batch").alias("path"))
-    return latest
-
-
-def read_bucketed(spark: SparkSession, root: str, schema, upto: int, only: list[int] | None = None) -> DataFrame:
-    ptr = _pointers(spark, root, upto)
-    rows = ptr.filter(F.col("path").isNotNull())
-    if only is not None:
-        rows = rows.filter(F.col("bucket").isin(*only))
-    paths = [r["path"] for r in rows.collect()]  # at most BUCKETS paths
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    ``written`` has the parent's columns, ``batch``, and ``present``: false on a row that only tells that the batch
+    wrote the id, which may have no rows left.
+    """
+    rows = parent.withColumns({"present": F.lit(True), "batch": F.lit(-1).cast("long")}).unionByName(written)
+    newest = rows.groupBy(KEY).agg(F.max("batch").alias("newest"), F.count(F.lit(1)).alias("n"))
+    return attach_key_facts(rows, newest, [KEY], "n").where("present and batch = newest").select(*parent.columns)
 
 
-def apply_change_feed_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                             buckets: int = BUCKETS) -> DataFrame:
+def apply_change_feed_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Upsert change messages into the registry as they arrive; ends equal to the batch upsert.
 
     Each micro-batch (1) keeps only messages whose seq no earlier batch logged,
-    (2) appends them to a message log, (3) recomputes just the ids they touch from
-    the parent rows and the full logged history of those ids, in event order, so
-    a late message cannot overwrite newer changes, and (4) rewrites only the
-    buckets holding those ids.
+    (2) appends them to a message log, and (3) recomputes just the ids they touch
+    from the parent rows and the full logged history of those ids, in event order,
+    so a late message cannot overwrite newer changes.
     """
     source = source or table_path(data_dir, "ficha_alteracoes")
     parent = read_registry(spark, data_dir, "pai")
     checkpoint, output = stream_folders(spark, "apply_change_feed_stream", source)
-    log_root = f"{output}/messages"
-    reg_root = f"{output}/registry"
-    if _pointers(spark, reg_root, INITIAL_BATCH) is None:
-        ptr = _write_buckets(parent.withColumn("bucket", bucket_of(KEY, buckets)), reg_root, INITIAL_BATCH,
-                             list(range(buckets)))
-        ptr.write.mode("overwrite").parquet(batch_folder(f"{reg_root}/pointer", INITIAL_BATCH))
+    log, states = f"{output}/messages", f"{output}/registry"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        logged = _read_or_none(spark, LOG_SCHEMA, log_root)
-        fresh = batch.dropDuplicates(["seq"])
-        if logged is not None:
-            earlier = logged.filter(F.col("batch") < batch_id).select(F.col("seq").alias("__seen"))
-            fresh = fresh.join(earlier, F.col("seq") == F.col("__seen"), "left_anti")
-        fresh.write.mode("overwrite").parquet(batch_folder(log_root, batch_id))
+        earlier = read_batches(spark, log, LOG_SCHEMA).where(F.col("batch") < batch_id)
+        fresh = batch.dropDuplicates(["seq"]).join(earlier.select("seq"), "seq", "left_anti")
+        fresh.write.mode("overwrite").parquet(batch_folder(log, batch_id))
+        history = read_batches(spark, log, LOG_SCHEMA).where(F.col("batch") <= batch_id)
+        fresh = history.where(F.col("batch") == batch_id)
         rejected_messages(fresh).write.mode("overwrite").parquet(batch_folder(f"{output}/rejected", batch_id))
-        history = _read_or_none(spark, LOG_SCHEMA, log_root).filter(F.col("batch") <= batch_id).drop("batch")
-        touched = spark.read.parquet(batch_folder(log_root, batch_id)).select(F.col(KEY).alias("__t")).distinct()
-        touched_buckets = sorted(r["b"] for r in touched.select(
-            F.pmod(F.xxhash64(F.col("__t")), F.lit(buckets)).cast("int").alias("b")).distinct().collect())
-        if not touched_buckets:
-            return
-        on = F.col(KEY).eqNullSafe(F.col("__t"))
-        current = read_bucketed(spark, reg_root, parent.schema, batch_id - 1, touched_buckets)
-        recomputed = upsert_feed(parent.join(touched, on, "left_semi"), history.join(touched, on, "left_semi"), KEY, POS)
-        new_rows = current.join(touched, on, "left_anti").unionByName(recomputed)
-        # Materialise before writing: the new bucket folders must not depend on folders being replaced.
-        new_rows = storage.cut_lineage(new_rows.withColumn("bucket", bucket_of(KEY, buckets)))
-        ptr = _write_buckets(new_rows, reg_root, batch_id, touched_buckets)
-        ptr.write.mode("overwrite").parquet(batch_folder(f"{reg_root}/pointer", batch_id))
+        touched = fresh.select(F.col(KEY).alias("touched")).distinct()
+        on = F.col(KEY).eqNullSafe(F.col("touched"))
+        now = upsert_feed(parent.join(touched, on, "left_semi"), history.drop("batch").join(touched, on, "left_semi"), KEY, POS)
+        marks = touched.select(F.col("touched").alias(KEY), F.lit(False).alias("present"))
+        rows = now.withColumn("present", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+        rows.write.mode("overwrite").parquet(batch_folder(states, batch_id))
 
     run_to_end(file_stream(spark, source, CHANGE_FEED_SCHEMA).writeStream.foreachBatch(apply)
                .option("checkpointLocation", checkpoint))
-    return read_bucketed(spark, reg_root, parent.schema, 1 << 62)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in parent.schema)
+    return newest_rows(parent, read_batches(spark, states, f"{columns}, present boolean"))

@@ -1,10 +1,8 @@
 """Keeping the raw value profile current as registration files arrive.
 
-Running counts live in the streaming aggregation state. Each micro-batch emits
-only the counts it changed (update mode) and appends them as a delta named by
-batch id; every ``COMPACT_EVERY`` batches a full snapshot is written. The current
-profile is the newest count of every (column, value) among the latest snapshot
-and the deltas after it, so no batch rewrites the whole profile.
+Running counts live in the streaming aggregation state. Each micro-batch appends
+only the counts it changed. Counts never fall, so the current profile is the largest
+count of every (column, value).
 """
 
 from __future__ import annotations
@@ -14,38 +12,7 @@ from pyspark.sql import functions as F
 
 from regtidy.operators.profile import cells
 from regtidy.sources.registry import RAW_FORM_SCHEMA, table_path
-from regtidy.streaming.common import batch_folder, file_stream, run_to_end, stream_folders
-
-COMPACT_EVERY = 10
-PROFILE_SCHEMA = "coluna string, valor string, n long"
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(PROFILE_SCHEMA + ", batch long").parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-
-
-def profile_as_of(spark: SparkSession, output: str, upto: int) -> DataFrame:
-    """The profile after batch ``upto``: latest snapshot plus the newer deltas, newest count wins."""
-    snaps = _read(spark, f"{output}/snapshots")
-    base_batch = -1
-    parts = []
-    if snaps is not None:
-        last = snaps.filter(F.col("batch") <= upto).agg(F.max("batch")).first()[0]
-        if last is not None:
-            base_batch = last
-            parts.append(snaps.filter(F.col("batch") == last))
-    deltas = _read(spark, f"{output}/deltas")
-    if deltas is not None:
-        parts.append(deltas.filter((F.col("batch") > base_batch) & (F.col("batch") <= upto)))
-    if not parts:
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.groupBy("coluna", "valor").agg(F.max_by("n", "batch").alias("n"))
+from regtidy.streaming.common import batch_folder, file_stream, read_batches, run_to_end, stream_folders
 
 
 def profile_values_stream(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -56,10 +23,7 @@ def profile_values_stream(spark: SparkSession, data_dir: str, source: str | None
         F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(f"{output}/deltas", batch_id))
-        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            profile_as_of(spark, output, batch_id).write.mode("overwrite").parquet(
-                batch_folder(f"{output}/snapshots", batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint))
-    return profile_as_of(spark, output, 1 << 62)
+    return read_batches(spark, output, "coluna string, valor string, n long").groupBy("coluna", "valor").agg(F.max("n").alias("n"))

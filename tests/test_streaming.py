@@ -1,6 +1,8 @@
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from regtidy.plans import cleaning, profiling
 from regtidy.streaming import cleaning as SC
 from regtidy.streaming import profiles as SP
@@ -42,8 +44,7 @@ def test_clean_stream_survives_restarts(spark, mid_dir, scratch_dir):
     assert _ms(again) == _ms(cleaning.cleaned_forms(spark, scratch_dir))
 
 
-def test_profile_stream_survives_restarts(spark, mid_dir, scratch_dir, monkeypatch):
-    monkeypatch.setattr(SP, "COMPACT_EVERY", 2)  # exercise snapshots as well as deltas
+def test_profile_stream_survives_restarts(spark, mid_dir, scratch_dir):
     staged, files = _split_source(spark, mid_dir, scratch_dir, 5)
     source = f"{scratch_dir}/ficha_raw.parquet"
     os.makedirs(source)
@@ -78,6 +79,31 @@ def test_feed_stream_equals_batch(spark, mid_dir, scratch_dir):
     assert _ms(got) == _ms(want)
 
 
+def test_a_batch_writes_only_the_ids_it_touches(spark, mid_dir, scratch_dir):
+    from regtidy.sources.registry import read_registry
+    from regtidy.streaming import feed as SF
+    from regtidy.streaming.common import stream_folders
+
+    shutil.copy(f"{mid_dir}/cadastro_pai.parquet", f"{scratch_dir}/cadastro_pai.parquet")
+    parent = read_registry(spark, mid_dir, "pai")
+    changed, deleted = (r[0] for r in parent.where("id_paciente is not null").groupBy("id_paciente").count().where("count = 1").limit(2).collect())
+    source = f"{scratch_dir}/ficha_alteracoes.parquet"
+    columns = "seq long, id_paciente string, acao string, alterado_em timestamp_ntz, recebido_em timestamp_ntz, " \
+              "origem string, valores array<struct<coluna:string,valor:string>>"
+
+    def deliver(seq, who, action, values):
+        row = spark.createDataFrame([(seq, who, action, None, None, None, values)], columns)
+        row.withColumn("alterado_em", F.expr("timestamp_ntz'2024-05-01 00:00:00'")).coalesce(1).write.mode("append").parquet(source)
+        return SF.apply_change_feed_stream(spark, scratch_dir)
+
+    deliver(1, changed, "update", [("sexo", "x")])
+    got = deliver(2, deleted, "delete", None)
+    written = spark.read.parquet(f"{stream_folders(spark, 'apply_change_feed_stream', source)[1]}/registry")
+    assert {(r.batch, r.id_paciente, r.present) for r in written.collect()} == {(0, changed, True), (0, changed, False), (1, deleted, False)}
+    assert got.count() == parent.count() - 1
+    assert [r.sexo for r in got.where(F.col("id_paciente") == changed).collect()] == ["x"]
+
+
 def test_delivery_stream_equals_batch(spark, mid_dir, scratch_dir):
     from regtidy.plans import ingest
     from regtidy.streaming import deliveries as SD
