@@ -275,6 +275,23 @@ def test_repeated_passages_stay_once(docs, none, spark):
     assert repeated_spans.remove_repeated_passages(none).count() == 0
 
 
+def test_runs_are_the_same_only_if_both_hashes_are(spark):
+    columns = "row struct<key: long, text: long>, hash long, check int, first int, last int"
+    spans = spark.createDataFrame([((k, 0), h, c, 0, k) for k, h, c in [(1, 5, 1), (2, 5, 2), (3, 5, 1), (4, 6, 1), (5, 6, 1)]], columns)
+    none = spark.createDataFrame([], "hash long, check int, owner long")
+    known = spark.createDataFrame([(6, 1, 4)], none.schema)
+    for common in (none, known):
+        assert sorted(r.row.key for r in repeated_spans.later_runs(spans, common).collect()) == [3, 5]
+
+
+def test_a_passage_in_very_many_documents_stays_once(spark):
+    passage = " ".join(f"Sentence {i} tells of the same long thing again and again." for i in range(6))
+    many = 3 * repeated_spans.COMMON
+    table = spark.range(many).select(F.col("id").alias("doc_id"), F.concat(F.lit("Own start "), "id", F.lit(f". {passage} Own end "), "id", F.lit(".")).alias("text"))
+    got = {r.doc_id: r.text for r in repeated_spans.remove_repeated_passages(table).collect()}
+    assert got == {i: f"Own start {i}. {passage if i == 0 else ''} Own end {i}.".replace(".  ", ". ") for i in range(many)}
+
+
 def test_passages_inside_sentences_are_found(spark):
     rng = np.random.default_rng(5)
     texts, sizes = [], [51, 51, 51, 52, 55, 60, 70, 80] * 5
