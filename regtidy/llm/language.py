@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regtidy.llm.textbatch import slices, unused_name, utf8
+from regtidy.llm.textbatch import pieces, slices, unused_name, utf8
 
 UNKNOWN = "und"
 
@@ -160,6 +160,65 @@ def language_shares(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return best
 
 
+def _distinct_words(text: pa.Array, table: np.ndarray, size: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The scores of a text's distinct words under each language, and how often each stands there, in blocks.
+
+    Reads a million bytes at a time, and scores about ``size`` bytes of words at a time.
+    """
+    codes, counts, scores = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+    for part in slices(pieces(text, 1 << 20)[0], 1 << 20):
+        grams, first, _ = _words(part)
+        if not len(first):
+            continue
+        # Words with the same n-grams in the same order have the same code.
+        place = np.arange(len(grams)) - np.repeat(first, np.diff(np.append(first, len(grams))))
+        mixed = (grams + np.uint64(1) + (place.astype(np.uint64) << np.uint64(16))) * np.uint64(0x9E3779B97F4A7C15)
+        code, at, count = np.unique(np.add.reduceat((mixed ^ mixed >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93), first), return_index=True, return_counts=True)
+        new = ~np.isin(code, codes)
+        for some in np.array_split(at[new], len(grams) // size + 1):
+            if len(some):
+                inside, begin = _take(first, len(grams), some)
+                scores.append(np.add.reduceat(table[grams[inside]], begin, axis=0))
+        codes, counts = np.concatenate((codes, code[new])), np.concatenate((counts, np.zeros(new.sum(), np.int64)))
+        order = np.argsort(codes)
+        counts[order[np.searchsorted(codes, code, sorter=order)]] += count
+    return scores, np.split(counts, np.cumsum([len(s) for s in scores])[:-1])
+
+
+def long_text_shares(scores: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
+    """``language_shares`` of one text, from blocks of its distinct words and their counts. Overwrites ``scores``."""
+    n, k = sum(int(c.sum()) for c in counts), scores[0].shape[1]
+    single = np.zeros(k)
+    for block, count in zip(scores, counts, strict=True):
+        block -= block.max(axis=1, keepdims=True)
+        single += np.einsum("i,ij->j", count, block, dtype=np.float64)
+        np.exp(block, out=block)
+
+    def mixture(languages: np.ndarray) -> tuple[np.ndarray, float]:
+        shares = np.zeros(k, np.float32)
+        shares[languages] = 1 / len(languages)
+        for _ in range(EM_STEPS):
+            pull = sum((c / np.maximum(b @ shares, 1e-30)).astype(np.float32) @ b for b, c in zip(scores, counts, strict=True))
+            shares = shares * pull / np.float32(n)
+        return shares, sum(float(c @ np.log(np.maximum(b @ shares, 1e-30).astype(np.float64))) for b, c in zip(scores, counts, strict=True))
+
+    best, worth, penalty = np.eye(k, dtype=np.float32)[single.argmax()], single.max(), np.log(max(n, 2))
+    shares, full = mixture(np.arange(k))
+    order = np.argsort(-shares, kind="stable")
+    # No set does better than a larger one that holds it, which rules out whole ranges of sizes.
+    ranges = [(2, k, full)]
+    while ranges:
+        low, high, most = ranges.pop()
+        if low > high or most - (low - 1) * penalty <= worth:
+            continue
+        size = (low + high) // 2
+        got, reached = mixture(order[:size])
+        if reached - (size - 1) * penalty > worth:
+            best, worth = got, reached - (size - 1) * penalty
+        ranges += [(low, size - 1, reached), (size + 1, high, most)]
+    return best
+
+
 def identify(texts: pa.Array, languages: list[str], table: np.ndarray) -> pa.Array:
     """Language, score (the language's share) and all languages with their shares, for each text."""
     n = len(texts)
@@ -167,7 +226,21 @@ def identify(texts: pa.Array, languages: list[str], table: np.ndarray) -> pa.Arr
     mixes: list[list] = [[] for _ in range(n)]
     shares: list[list] = [[] for _ in range(n)]
     at = 0
-    for part in slices(texts, max(1 << 16, (1 << 20) // max(1, len(languages)))):
+
+    def note(i: int, own: np.ndarray) -> None:
+        found = np.flatnonzero(own > 0.005)
+        found = found[np.argsort(-own[found], kind="stable")]
+        names[i], score[i] = languages[found[0]], min(1.0, float(own[found[0]]))
+        mixes[i], shares[i] = [languages[j] for j in found], [float(own[j]) for j in found]
+
+    size = max(1 << 16, (1 << 20) // max(1, len(languages)))
+    for part in slices(texts, size):
+        if len(part) == 1 and len(part[0].as_buffer()) > size:
+            # Memory grows with the distinct words of such a text, not with its length.
+            if languages and any(c.isalpha() for c in part[0].as_py()):
+                note(at, long_text_shares(*_distinct_words(part, table, size)))
+            at += 1
+            continue
         grams, first, text = _words(part)
         if len(first) and languages:
             # Digits and signs outside ASCII look like letters in bytes; only texts without ASCII letters can err.
@@ -182,10 +255,7 @@ def identify(texts: pa.Array, languages: list[str], table: np.ndarray) -> pa.Arr
             if len(text):
                 docs, starts = np.unique(text, return_index=True)
                 for i, own in zip(docs + at, language_shares(scores, starts), strict=True):
-                    found = np.flatnonzero(own > 0.005)
-                    found = found[np.argsort(-own[found], kind="stable")]
-                    names[i], score[i] = languages[found[0]], min(1.0, float(own[found[0]]))
-                    mixes[i], shares[i] = [languages[j] for j in found], [float(own[j]) for j in found]
+                    note(i, own)
         at += len(part)
     return pa.StructArray.from_arrays(
         [pa.array(names, pa.string()), pa.array(score), pa.array(mixes, pa.list_(pa.string())), pa.array(shares, pa.list_(pa.float64()))],

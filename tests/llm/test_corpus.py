@@ -54,6 +54,18 @@ def _lower(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
 
 
+def test_long_texts_are_read_like_short_ones(docs):
+    languages, table = language.learn_languages(docs)
+    for german, english in ((6000, 0), (4000, 2000), (3000, 3000)):
+        words = np.random.default_rng(5).permutation(np.resize(WORDS[:8], german).tolist() + np.resize(WORDS[8:14], english).tolist())
+        text = pa.array([" ".join(words)])
+        grams, first, _ = language._words(text)
+        plain = language.language_shares(np.add.reduceat(table[grams], first, axis=0), np.zeros(1, int))[0]
+        np.testing.assert_allclose(language.long_text_shares(*language._distinct_words(text, table, 1 << 16)), plain, atol=1e-3)
+    whole = language.identify(pa.array(["...", " ".join(WORDS[:8]) * 20_000, "1 " * 400_000, None]), languages, table).to_pylist()
+    assert [w["language"] for w in whole] == ["und", "de", "und", "und"]
+
+
 def test_languages_and_mixtures(docs, none):
     languages, table = language.learn_languages(docs)
     assert languages == ["de", "en"]
