@@ -46,6 +46,8 @@ _INVERSE_2 = np.uint64(pow(int(_BASE_2), -1, 1 << 64))
 
 #: About how many documents are read to find the runs that many documents hold, and how many of them must hold a run.
 SAMPLE, COMMON = 20_000, 100
+#: Into how many parts the holders of such a run are spread.
+SPREAD = 4096
 
 _RUN_TYPE = T.StructType().add("hash", T.LongType()).add("check", T.IntegerType()).add("first", T.IntegerType()).add("last", T.IntegerType())
 _CUT_TYPE = T.StructType().add("text", T.StringType()).add("removed", T.LongType())
@@ -181,7 +183,7 @@ def later_runs(spans: DataFrame, common: DataFrame) -> DataFrame:
     The holders of a run meet in one task, but for runs whose owner ``common`` tells: those spread by row.
     """
     known = spans.join(F.broadcast(common), ["hash", "check"], "left")
-    spread = F.when(F.col("owner").isNotNull(), F.xxhash64("row")).otherwise(0)
+    spread = F.when(F.col("owner").isNotNull(), F.pmod(F.xxhash64("row"), F.lit(SPREAD)).cast("int")).otherwise(0)
     least = F.min("row.key").over(Window.partitionBy("hash", "check", "spread"))
     return known.withColumn("spread", spread).withColumn("least", least).where("row.key <> coalesce(owner, least)")
 
