@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regtidy import storage
-from regtidy.operators.sequence import rank_within
+from regtidy.operators.sequence import rank_within, with_nearest
 from regtidy.operators.skew import attach_key_facts
 
 L_POS, R_POS, P_POS = "l_pos", "r_pos", "p_pos"
@@ -180,6 +180,12 @@ def rank_key_columns(left: DataFrame, right: DataFrame, exclude: list[str], top:
     return [(c, counts.get(c, 0)) for c in ranked[:top]]
 
 
+def matching_columns(left: DataFrame, right: DataFrame, pos: str, max_columns: int = 5) -> list[str]:
+    """The columns to match rows on without a key: all shared ones if they are few, else those with the most distinct values."""
+    shared = [c for c in left.columns if c in right.columns and c != pos]
+    return shared if len(shared) <= max_columns else [c for c, _ in rank_key_columns(left, right, [pos], max_columns)]
+
+
 def align_without_key(left: DataFrame, right: DataFrame, pos: str, columns: list[str] | None = None,
                       max_columns: int = 5, skip_share: float = 0.1) -> DataFrame:
     """Pair rows without a trusted key by trying subsets of the best candidate columns.
@@ -194,9 +200,7 @@ def align_without_key(left: DataFrame, right: DataFrame, pos: str, columns: list
     Returns ``(l_pos, r_pos, subset)`` for every row of either table.
     """
     spark = left.sparkSession
-    if columns is None:
-        shared = [c for c in left.columns if c in right.columns and c != pos]
-        columns = shared if len(shared) <= max_columns else [c for c, _ in rank_key_columns(left, right, [pos], max_columns)]
+    columns = columns or matching_columns(left, right, pos, max_columns)
     k = len(columns)
     masks = list(range(1, 2 ** k))
 
@@ -240,3 +244,49 @@ def align_without_key(left: DataFrame, right: DataFrame, pos: str, columns: list
     return pairs.unionByName(lonly.select(L_POS, none.cast("long").alias(R_POS), none.cast("string").alias("subset"))).unionByName(
         ronly.select(none.cast("long").alias(L_POS), R_POS, none.cast("string").alias("subset"))
     )
+
+
+def pair_neighbours(aligned: DataFrame, left: DataFrame, right: DataFrame, pos: str, columns: list[str]) -> DataFrame:
+    """Extend the pairs of ``align_without_key`` to rows around them, which no key could tell from their copies.
+
+    Two unpaired rows pair if they are equal in ``columns`` and stand equally far behind the same pair, with no other
+    pair between. What is left then pairs in the same way with rows equally far ahead of the same pair. The beginnings
+    of both tables count as a pair, and so do their ends. ``subset`` names all ``columns`` for the new pairs.
+
+    Distance and pair together single out one row on either side, so no group of equal rows ever meets in one task.
+    """
+    aligned = storage.cut_lineage(aligned)
+    known = aligned.filter(F.col(L_POS).isNotNull() & F.col(R_POS).isNotNull())
+    heights = aligned.agg(F.count(L_POS).alias(L_POS), F.count(R_POS).alias(R_POS)).first()
+    cells = [part for c in columns for part in (F.col(c).isNull(), F.col(c).cast("string"))]
+
+    def marked(side: DataFrame, own: str) -> DataFrame:
+        """Every row's content, and its pair, if any. A pair goes by its left position."""
+        rows = side.select(F.col(pos).alias(own), *[F.xxhash64(F.lit(seed), *cells).alias(f"content{seed}") for seed in (1, 2)])
+        return storage.cut_lineage(rows.join(known.select(own, F.col(L_POS).alias("pair")), own, "left"))
+
+    def unpaired(rows: DataFrame, own: str) -> DataFrame:
+        """Rows without a partner, with the nearest pair and the distance to it on either hand."""
+        near = with_nearest(rows, own, "pair", "n", "before", "after").filter(F.col("pair").isNull())
+        return storage.cut_lineage(near.select(
+            own, "content1", "content2",
+            F.col("before.mark").alias("above"), (F.col("n") - F.coalesce("before.n", F.lit(0))).alias("down"),
+            F.col("after.mark").alias("below"), (F.coalesce("after.n", F.lit(heights[own] + 1)) - F.col("n")).alias("up"),
+        ))
+
+    def meeting(lrows: DataFrame, rrows: DataFrame, pair: str, distance: str) -> DataFrame:
+        same = [lrows[c].eqNullSafe(rrows[c]) for c in (pair, distance, "content1", "content2")]
+        return storage.cut_lineage(lrows.join(rrows, same).select(L_POS, R_POS))
+
+    lrows, rrows = marked(left, L_POS), marked(right, R_POS)
+    alone = lrows.unionByName(rrows, allowMissingColumns=True).filter(F.col("pair").isNull())
+    if alone.groupBy("content1", "content2").agg(F.count(L_POS).alias("l"), F.count(R_POS).alias("r")).filter("l > 0 and r > 0").isEmpty():
+        return aligned  # No unpaired row has an equal on the other side.
+    lrows, rrows = unpaired(lrows, L_POS), unpaired(rrows, R_POS)
+    found = []
+    for pair, distance in (("above", "down"), ("below", "up")):
+        new = meeting(lrows, rrows, pair, distance)
+        lrows, rrows = lrows.join(new, L_POS, "left_anti"), rrows.join(new, R_POS, "left_anti")
+        found.append(new.withColumn("subset", F.lit("+".join(columns))))
+    alone = lrows.select(L_POS).unionByName(rrows.select(R_POS), allowMissingColumns=True)
+    return known.unionByName(found[0]).unionByName(found[1]).unionByName(alone, allowMissingColumns=True)

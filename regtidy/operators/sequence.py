@@ -1,16 +1,17 @@
 """Row numbering without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are range-partitioned on the ordering (sampling splits even a single
-hot key across partitions), numbered locally, and shifted by the row count of
-the preceding partitions. The numbered data is checkpointed first so the range
+Here rows are range-partitioned on the ordering, numbered locally, and shifted by
+the row count of the preceding partitions. Rows that are equal in the whole
+ordering stay in one partition, so an ordering whose values may repeat often
+should end with a unique column. The numbered data is checkpointed first so the range
 boundaries, and therefore the numbers, stay fixed if a task is recomputed or the
 result is read twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from regtidy import storage
@@ -57,6 +58,33 @@ def _number_by_range(df: DataFrame, order: list[str | Column], name: str, partit
     )
 
 
+def with_nearest(df: DataFrame, order: str, mark: str, name: str, before: str, after: str) -> DataFrame:
+    """Number rows as ``number_in_order`` does, and tell each the marked rows around it.
+
+    A row is marked if ``mark`` is not null. ``before`` and ``after`` are the nearest marked rows up to and from the
+    row itself, as ``(n, mark)`` with their numbers; null if there is none. One row per range carries what crosses
+    the borders of ranges.
+    """
+    numbered = _number_by_range(df, [order], name)
+    marked = F.when(F.col(mark).isNotNull(), F.struct(F.col(name).alias("n"), F.col(mark).alias("mark")))
+    ranges = numbered.groupBy(_PID).agg(F.max(marked).alias("__last"), F.min(marked).alias("__first"))
+
+    def so_far(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    outside = ranges.select(
+        _PID,
+        F.max("__last").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier"),
+        F.min("__first").over(Window.orderBy(F.desc(_PID)).rowsBetween(Window.unboundedPreceding, -1)).alias("__later"),
+    )
+    here = Window.partitionBy(_PID)
+    return numbered.select(
+        "*", F.last(marked, True).over(so_far(here.orderBy(name))).alias(before), F.last(marked, True).over(so_far(here.orderBy(F.desc(name)))).alias(after)
+    ).join(F.broadcast(outside), _PID).select(
+        *df.columns, name, F.coalesce(before, "__earlier").alias(before), F.coalesce(after, "__later").alias(after)
+    )
+
+
 def rank_within(df: DataFrame, keys: list[str], order: str, name: str = "occurrence") -> DataFrame:
     """Number rows 1, 2, ... inside each key group following ``order``; skew-safe.
 

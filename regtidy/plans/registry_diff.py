@@ -209,9 +209,13 @@ def rank_candidate_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_rows_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair parent and remote rows without trusting the id, on ranked subsets of shared columns."""
+    """Pair parent and remote rows without trusting the id, on ranked subsets of shared columns.
+
+    Repeated rows, which no subset tells apart, pair by their place beside rows already paired.
+    """
     pai, rem = _versions(spark, data_dir, "pai", "remoto")
-    out = A.align_without_key(pai, rem, POS)
+    columns = A.matching_columns(pai, rem, POS)
+    out = A.pair_neighbours(A.align_without_key(pai, rem, POS, columns), pai, rem, POS, columns)
     ids_l = pai.select(F.col(POS).alias("__lp"), F.col(KEY).alias("__lid"))
     ids_r = rem.select(F.col(POS).alias("__rp"), F.col(KEY).alias("__rid"))
     j = out.join(ids_l, position_key(out[A.L_POS], out[A.R_POS]) == position_key(ids_l["__lp"]), "left").join(

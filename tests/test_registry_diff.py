@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +127,52 @@ def test_align_without_key_matches_sequential(spark, small_dir):
            if r.l_pos is not None and r.r_pos is not None}
     want = _greedy_without_key([r.asDict() for r in pai.collect()], [r.asDict() for r in rem.collect()], columns, "ordem")
     assert got == want
+
+
+def _sweep(lrows, rrows, pairs):
+    """Plain version: walk down from every pair, then up, pairing equal rows at the same distance from it."""
+    found = dict(pairs)
+    for step in (1, -1):
+        taken_l, taken_r, new = set(found), set(found.values()), {}
+        ends = (-1, -1) if step == 1 else (len(lrows), len(rrows))
+        for i, j in [*pairs.items(), ends]:
+            i, j = i + step, j + step
+            while 0 <= i < len(lrows) and 0 <= j < len(rrows) and i not in pairs and j not in pairs.values():
+                if lrows[i] == rrows[j] and i not in taken_l and j not in taken_r:
+                    new[i] = j
+                i, j = i + step, j + step
+        found |= new
+    return found
+
+
+def _grown(spark, lrows, rrows, pairs):
+    schema = "p long, v string"
+    # Positions have gaps, as after deleted rows.
+    left = spark.createDataFrame([(3 * i, v) for i, v in enumerate(lrows)], schema)
+    right = spark.createDataFrame([(5 * i, v) for i, v in enumerate(rrows)], schema)
+    rows = [(3 * i, 5 * j, "k") for i, j in pairs.items()]
+    rows += [(3 * i, None, None) for i in range(len(lrows)) if i not in pairs]
+    rows += [(None, 5 * j, None) for j in range(len(rrows)) if j not in pairs.values()]
+    aligned = spark.createDataFrame(rows, "l_pos long, r_pos long, subset string")
+    got = A.pair_neighbours(aligned, left, right, "p", ["v"]).collect()
+    assert sorted(r.l_pos for r in got if r.l_pos is not None) == [3 * i for i in range(len(lrows))]
+    assert sorted(r.r_pos for r in got if r.r_pos is not None) == [5 * j for j in range(len(rrows))]
+    assert all((r.subset is None) == (r.l_pos is None or r.r_pos is None) for r in got)
+    return {r.l_pos // 3: r.r_pos // 5 for r in got if r.l_pos is not None and r.r_pos is not None}
+
+
+def test_repeated_rows_pair_beside_a_match(spark):
+    # "a" is known; the repeated "x" and null rows follow it on both sides, one "x" stands before the end.
+    got = _grown(spark, ["y", "a", "x", None, "x", "x"], ["a", "x", None, "z", "z", "z", "x"], {1: 0})
+    assert got == {1: 0, 2: 1, 3: 2, 5: 6}
+    assert _grown(spark, ["x"] * 4, ["x"] * 3, {}) == {0: 0, 1: 1, 2: 2}
+    assert _grown(spark, [], ["x"], {}) == {}
+
+
+def test_growing_matches_equals_a_plain_sweep(spark):
+    rng = random.Random(5)
+    for size in (40, 300):
+        lrows, rrows = ([rng.choice(["x", "y", None]) for _ in range(size + extra)] for extra in (0, 7))
+        # Pairs may cross each other, as moved rows do.
+        pairs = dict(zip(rng.sample(range(size), size // 6), rng.sample(range(size + 7), size // 6), strict=True))
+        assert _grown(spark, lrows, rrows, pairs) == _sweep(lrows, rrows, pairs)
