@@ -28,22 +28,9 @@ def _files(spark: SparkSession, data_dir: str, formats) -> DataFrame:
     return read_deliveries(spark, data_dir).filter(F.col("formato").isin(*formats)).dropDuplicates(["file_id"])
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def delimited_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    files = _files(spark, data_dir, DELIMITED)
-    parts = [DV.parse_delimited(files.filter(F.col("formato") == f), f) for f in DELIMITED]
-    return _union([g for g, _ in parts]), _union([b for _, b in parts])
-
-
 def ingest_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse CSV, TSV, SSV and PSV deliveries into records; store records and quarantine."""
-    good, bad = delimited_parts(spark, data_dir)
+    good, bad = DV.parse_delimited(_files(spark, data_dir, DELIMITED), None, store=True)
     storage.save_table(bad, QUARANTINE_TABLE + "_delimitados")
     return storage.save_table(good, RECORDS_TABLE + "_delimitados")
 
@@ -71,8 +58,7 @@ def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered records (or documents) that could not be parsed, with the reason."""
-    _, bad = DV.parse_deliveries(read_deliveries(spark, data_dir))
-    return bad.select(*DV.QUARANTINE_COLUMNS)
+    return DV.quarantined(read_deliveries(spark, data_dir)).select(*DV.QUARANTINE_COLUMNS)
 
 
 def clean_delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:

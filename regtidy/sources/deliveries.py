@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regtidy import storage
 from regtidy.functions.cells import unescape_null_text
 from regtidy.sources.delimited import SEPARATORS
 
@@ -89,14 +90,26 @@ def unterminated(fields: Column) -> Column:
     return F.exists(fields, lambda t: t.startswith('"') & (F.length(F.regexp_replace(t, '[^"]+', "")) % 2 == 1))
 
 
+def _divided(tagged: DataFrame, fields: tuple[str, ...], carry: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) of tagged records: those without and those with a reason in ``__why``."""
+    good = tagged.filter(F.col("__why").isNull()).select(*carry, "file_id", "registro", *fields)
+    bad = tagged.filter(F.col("__why").isNotNull()).select("file_id", "registro", F.col("__fmt").alias("formato"), F.col("__why").alias("motivo"))
+    return good, bad
+
+
 def parse_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...] = DELIVERY_FIELDS,
-                    carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+                    store: bool = False) -> tuple[DataFrame, DataFrame]:
     """``files(file_id, conteudo[, formato])`` -> (records with ``fields`` as text, quarantine).
 
     With ``fmt`` None each file's own ``formato`` picks its separator, so files of
-    every delimited format are parsed in one pass. ``carry`` columns of the file
-    row are kept on its records.
+    every delimited format are parsed in one pass. Whoever reads both results should
+    ``store`` the parsed records, or the files are parsed for each.
     """
+    tagged = _tagged_delimited(files, fmt, fields, ())
+    return _divided(storage.cut_lineage(tagged) if store else tagged, fields, ())
+
+
+def _tagged_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...], carry: tuple[str, ...]) -> DataFrame:
     fmt_col = F.lit(fmt) if fmt is not None else F.col("formato")
     keep = list(carry)
     # A fixed format splits on its separator; otherwise each row's format name picks it.
@@ -117,15 +130,11 @@ def parse_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...] =
     bad_quote = unterminated(F.col("__written"))
     bad_count = F.size("__vals") != F.size("__hdr")
     reason = F.when(bad_quote, F.lit("unterminated_quote")).when(bad_count, F.lit("field_count"))
-    tagged = rows.withColumn("__why", reason)
-    good = tagged.filter(F.col("__why").isNull()).select(
-        *keep, "file_id", "registro",
-        *[F.when(F.array_position("__hdr", name) > 0,
-                 F.element_at("__vals", F.array_position("__hdr", name).cast("int"))).alias(name) for name in fields],
+    place = {name: F.array_position("__hdr", name).cast("int") for name in fields}
+    return rows.withColumn("__why", reason).select(
+        *keep, "file_id", "registro", "__fmt", "__why",
+        *[F.when(F.col("__why").isNull() & (at > 0), F.element_at("__vals", at)).alias(name) for name, at in place.items()],
     )
-    bad = tagged.filter(F.col("__why").isNotNull()).select("file_id", "registro", F.col("__fmt").alias("formato"),
-                                                           F.col("__why").alias("motivo"))
-    return good, bad
 
 
 def trimmed_cells(files: DataFrame) -> DataFrame:
@@ -159,27 +168,30 @@ def _one_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(alone) == 1), F.lit(False))
 
 
-def parse_ndjson(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS,
-                 carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def parse_ndjson(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS) -> tuple[DataFrame, DataFrame]:
     """One JSON object per non-blank line; registro is the line number."""
+    return _divided(storage.cut_lineage(_tagged_ndjson(files, fields, ())), fields, ())
+
+
+def _tagged_ndjson(files: DataFrame, fields: tuple[str, ...], carry: tuple[str, ...]) -> DataFrame:
     keep = list(carry)
     lines = files.select("file_id", *keep, F.posexplode(F.split(F.col("conteudo"), "\r?\n", -1)).alias("__i", "__line")).filter(
         F.trim(F.col("__line")) != ""
     ).select("file_id", *keep, (F.col("__i") + 1).cast("long").alias("registro"), "__line")
     schema = ", ".join(f"`{n}` string" for n in fields)
     ok = _one_object(F.col("__line"))
-    good = lines.filter(ok).select(*keep, "file_id", "registro", F.from_json("__line", schema).alias("__r")).select(
-        *keep, "file_id", "registro", *[F.col(f"__r.{n}").alias(n) for n in fields]
-    )
-    bad = lines.filter(~ok).select(
-        "file_id", "registro", F.lit("ndjson").alias("formato"), F.lit("bad_json").alias("motivo")
-    )
-    return good, bad
+    return lines.select(
+        *keep, "file_id", "registro", F.from_json(F.when(ok, F.col("__line")), schema).alias("__r"), F.when(~ok, F.lit("bad_json")).alias("__why")
+    ).select(*keep, "file_id", "registro", F.lit("ndjson").alias("__fmt"), "__why", *[F.col(f"__r.{n}").alias(n) for n in fields])
 
 
-def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS,
-                      carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS) -> tuple[DataFrame, DataFrame]:
     """``{"columns": [...], "rows": [...]}`` documents; rows are arrays or objects."""
+    return _divided(storage.cut_lineage(_tagged_json_tables(files, fields, ())), fields, ())
+
+
+def _tagged_json_tables(files: DataFrame, fields: tuple[str, ...], carry: tuple[str, ...]) -> DataFrame:
+    """As records of a document, or one record 0 with the reason if the document does not parse."""
     keep = list(carry)
     doc = files.select(
         "file_id", *keep,
@@ -187,10 +199,12 @@ def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELD
         _one_object(F.col("conteudo")).alias("__ok"),
     )
     ok = F.col("__ok") & F.col("__d.rows").isNotNull()
-    rows = doc.filter(ok).select(
-        "file_id", *keep, F.col("__d.columns").alias("__cols"), F.posexplode("__d.rows").alias("__i", "__row")
+    # A document that does not parse keeps one row; one without rows keeps none.
+    listed = F.when(ok, F.col("__d.rows")).otherwise(F.array(F.lit(None).cast("string")))
+    rows = doc.select(
+        "file_id", *keep, F.when(~ok, F.lit("bad_json")).alias("__why"), F.col("__d.columns").alias("__cols"), F.posexplode(listed).alias("__i", "__row")
     ).select(
-        "file_id", *keep, (F.col("__i") + 1).cast("long").alias("registro"), "__cols",
+        "file_id", *keep, "__why", F.when(F.col("__why").isNull(), F.col("__i") + 1).otherwise(0).cast("long").alias("registro"), "__cols",
         F.from_json("__row", "array<string>").alias("__arr"),
         F.from_json("__row", "map<string,string>").alias("__obj"),
     )
@@ -201,10 +215,7 @@ def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELD
         from_obj = F.col("__obj").getItem(name)
         return F.when(F.col("__arr").isNotNull(), from_arr).otherwise(from_obj).alias(name)
 
-    good = rows.select(*keep, "file_id", "registro", *[value(n) for n in fields])
-    bad = doc.filter(~ok).select("file_id", F.lit(0).cast("long").alias("registro"), F.lit("json").alias("formato"),
-                                 F.lit("bad_json").alias("motivo"))
-    return good, bad
+    return rows.select(*keep, "file_id", "registro", F.lit("json").alias("__fmt"), "__why", *[value(n) for n in fields])
 
 
 def parse_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -233,27 +244,36 @@ def parse_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad.unionByName(named.filter(~whole).select("file_id", "tabela", F.lit("missing_table").alias("motivo")))
 
 
-def parse_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All formats of ``(file_id, nome, formato, conteudo)``: each file once, records plus quarantine.
+def tag_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Every record of ``(file_id, nome, formato, conteudo)`` files, each file once, with the reason ``__why`` if it is bad.
 
     Three passes over the distinct files: every delimited format at once, NDJSON,
     and JSON tables. File name and format travel with the records.
     """
     files = deliveries.dropDuplicates(["file_id"])
-    carry = ("formato", "nome")
-    parts = [
-        parse_delimited(files.filter(F.col("formato").isin(*SEPARATORS)), None, carry=carry),
-        parse_ndjson(files.filter(F.col("formato") == "ndjson"), carry=carry),
-        parse_json_tables(files.filter(F.col("formato") == "json"), carry=carry),
-    ]
-    good = parts[0][0].unionByName(parts[1][0]).unionByName(parts[2][0])
-    unknown = files.filter(~F.coalesce(F.col("formato").isin(*SEPARATORS, "ndjson", "json"), F.lit(False))).select(
-        "file_id", F.lit(0).cast("long").alias("registro"), "formato", F.lit("unknown_format").alias("motivo")
+    fields, carry = DELIVERY_FIELDS, ("formato", "nome")
+    known = F.coalesce(F.col("formato").isin(*SEPARATORS, "ndjson", "json"), F.lit(False))
+    unknown = files.filter(~known).select(
+        *carry, "file_id", F.lit(0).cast("long").alias("registro"), F.col("formato").alias("__fmt"), F.lit("unknown_format").alias("__why"))
+    return (
+        _tagged_delimited(files.filter(F.col("formato").isin(*SEPARATORS)), None, fields, carry)
+        .unionByName(_tagged_ndjson(files.filter(F.col("formato") == "ndjson"), fields, carry))
+        .unionByName(_tagged_json_tables(files.filter(F.col("formato") == "json"), fields, carry))
+        .unionByName(unknown, allowMissingColumns=True)
     )
-    bad = parts[0][1].unionByName(parts[1][1]).unionByName(parts[2][1]).unionByName(unknown)
+
+
+def parse_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) of delivered files of all formats. Files are parsed once, and the outcome is stored for both."""
+    good, bad = _divided(storage.cut_lineage(tag_deliveries(deliveries)), DELIVERY_FIELDS, ("formato", "nome"))
     return good.select("formato", "nome", *RECORD_COLUMNS), bad
 
 
+def quarantined(deliveries: DataFrame) -> DataFrame:
+    """Only the quarantine of ``parse_deliveries``."""
+    return _divided(tag_deliveries(deliveries), DELIVERY_FIELDS, ())[1]
+
+
 def text_files(spark, path: str) -> DataFrame:
     """Each file under ``path`` as one row ``(file_id, conteudo)``, for parsing written exports back."""
     return spark.read.text(path, wholetext=True).select(
