@@ -58,6 +58,16 @@ def _number_by_range(df: DataFrame, order: list[str | Column], name: str, partit
     )
 
 
+def running_total(df: DataFrame, order: list[str | Column], value: str, name: str) -> DataFrame:
+    """Add ``name`` = the sum of ``value`` over all rows up to this one in ``order``."""
+    numbered = _number_by_range(df, order, "__place")
+    before = numbered.groupBy(_PID).agg(F.sum(value).alias("__n")).select(
+        _PID, F.coalesce(F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    here = Window.partitionBy(_PID).orderBy("__place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = numbered.withColumn(name, F.sum(value).over(here)).join(F.broadcast(before), _PID)
+    return summed.select(*df.columns, (F.col(name) + F.col("__off")).alias(name))
+
+
 def with_nearest(df: DataFrame, order: str, mark: str, name: str, before: str, after: str) -> DataFrame:
     """Number rows as ``number_in_order`` does, and tell each the marked rows around it.
 

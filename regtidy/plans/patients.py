@@ -9,7 +9,7 @@ from regtidy import storage
 from regtidy.functions.cleaning import list_answers
 from regtidy.operators.clean import FORM_SPEC, clean_forms
 from regtidy.operators.reshape import stitch_by_row_id
-from regtidy.operators.sequence import number_in_order, number_rows
+from regtidy.operators.sequence import number_rows, running_total
 from regtidy.plans.cleaning import cleaned_forms, load_cleaning_rules
 from regtidy.sources.registry import read_raw_forms
 
@@ -108,24 +108,28 @@ def find_inconsistent_registrations(spark: SparkSession, data_dir: str) -> DataF
 def measure_statistics(forms: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Count, missing values, mean, sample deviation and exact quartiles of each measure.
 
-    All values are ranked at once by range partitioning, so no task holds a whole measure. A quartile lies between
-    the values at two ranks; only those few rows are looked up.
+    Equal values are counted first, and the distinct ones put in order by range partitioning. So no task holds a whole
+    measure, also where most answers are zero. A quartile lies between the values at two ranks; only those few are looked up.
     """
     spark = forms.sparkSession
     cells = forms.select(F.inline(F.array(*[F.struct(F.lit(m).alias("coluna"), _number(m).alias("valor")) for m in measures])))
-    ranked = number_in_order(cells, [F.col("coluna"), F.col("valor").asc_nulls_last()], "rank")
-    totals = storage.cut_lineage(ranked.groupBy("coluna").agg(
+    counted = cells.filter(F.col("valor").isNotNull()).groupBy("coluna", "valor").agg(F.count("*").alias("copies"))
+    ranked = running_total(counted, ["coluna", "valor"], "copies", "last_rank").withColumn("first_rank", F.col("last_rank") - F.col("copies") + 1)
+    ranked = storage.cut_lineage(ranked)
+    totals = cells.groupBy("coluna").agg(
         F.count("valor").alias("n"), F.count_if(F.col("valor").isNull()).alias("n_ausentes"), F.avg("valor").alias("media"),
-        F.stddev_samp("valor").alias("desvio"), F.min("rank").alias("first"),
-    ))
+        F.stddev_samp("valor").alias("desvio"),
+    ).join(ranked.groupBy("coluna").agg(F.min("first_rank").alias("first")), "coluna", "left")
+    totals = storage.cut_lineage(totals)
     places = totals.filter("n > 0").select("coluna", "first", F.col("n") - 1, F.inline(F.array(*[
         F.struct(F.lit(name).alias("name"), F.lit(share).alias("share")) for name, share in QUARTILES.items()
     ]))).toDF("coluna", "first", "steps", "name", "share").withColumn("place", F.col("steps") * F.col("share"))
     # Two ranks per quartile and measure, so at most ten rows per measure.
     wanted = places.select("coluna", "name", "place", F.explode(F.array(F.floor("place"), F.ceil("place"))).alias("at"), "first")
-    wanted = wanted.distinct().select("name", "place", "at", (F.col("first") + F.col("at")).alias("rank"))
+    wanted = wanted.distinct().select("coluna", "name", "place", "at", (F.col("first") + F.col("at")).alias("rank"))
     weight = 1 - F.abs(F.col("place") - F.col("at"))
-    quartiles = ranked.join(F.broadcast(wanted), "rank").groupBy("coluna").pivot("name", list(QUARTILES)).agg(F.sum(F.col("valor") * weight))
+    found = ranked.join(F.broadcast(wanted), "coluna").filter("rank between first_rank and last_rank")
+    quartiles = found.groupBy("coluna").pivot("name", list(QUARTILES)).agg(F.sum(F.col("valor") * weight))
     names = spark.createDataFrame([(m,) for m in measures], "coluna string")
     zero = F.lit(0).cast("long")
     return names.join(totals, "coluna", "left").join(quartiles, "coluna", "left").select(

@@ -1,5 +1,7 @@
 import json
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from regtidy.plans import cleaning, ingest, patients, registry_order
@@ -81,3 +83,12 @@ def test_workbooks(spark, small_dir):
     assert {tuple(r) for r in bad.collect()} == {(1, "gone", "missing_table"), (1, "half", "missing_table"), (2, None, "bad_json"), (3, None, "bad_json")}
     stored = ingest.ingest_workbooks(spark, small_dir)
     assert stored.count() == stored.select("file_id", "tabela", "registro").distinct().count() > 0
+
+
+def test_quartiles_of_mostly_equal_values(spark):
+    values = [0.0] * 700 + [float(i) for i in range(1, 240)] + [None] * 90
+    got = patients.measure_statistics(spark.createDataFrame([(v,) for v in values], "kg double").repartition(5), ("kg",)).first()
+    filled = [v for v in values if v is not None]
+    want = [float(np.quantile(filled, share)) for share in patients.QUARTILES.values()]
+    assert [got[name] for name in patients.QUARTILES] == pytest.approx(want)
+    assert (got.n, got.n_ausentes) == (939, 90)

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from regtidy.operators import order as O
-from regtidy.operators.sequence import number_in_order, number_rows, rank_within
+from regtidy.operators.sequence import number_in_order, number_rows, rank_within, running_total
 
 
 def test_rank_within_hot_key_spans_partitions(spark):
@@ -34,3 +34,10 @@ def test_suffix_min(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate([5, 3, 8, 1, 9, 2])], "o long, v long")
     got = {r.o: r.m for r in O.suffix_min(df, "o", "v", "m").collect()}
     assert got == {0: 1, 1: 1, 2: 1, 3: 2, 4: 2, 5: None}
+
+
+def test_running_total(spark):
+    df = spark.range(0, 500).withColumn("v", F.col("id") % 5).repartition(6)
+    got = {r.id: r.t for r in running_total(df, ["id"], "v", "t").collect()}
+    assert got == {i: sum(k % 5 for k in range(i + 1)) for i in range(500)}
+    assert running_total(df.limit(0), ["id"], "v", "t").count() == 0
