@@ -90,9 +90,12 @@ def unterminated(fields: Column) -> Column:
     return F.exists(fields, lambda t: t.startswith('"') & (F.length(F.regexp_replace(t, '[^"]+', "")) % 2 == 1))
 
 
-def _divided(tagged: DataFrame, fields: tuple[str, ...], carry: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """(records, quarantine) of tagged records: those without and those with a reason in ``__why``."""
-    good = tagged.filter(F.col("__why").isNull()).select(*carry, "file_id", "registro", *fields)
+def _divided(tagged: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) of tagged records: those without and those with a reason in ``__why``.
+
+    Fields travel in one struct, so they may have any name.
+    """
+    good = tagged.filter(F.col("__why").isNull()).select(*carry, "file_id", "registro", "__fields.*")
     bad = tagged.filter(F.col("__why").isNotNull()).select("file_id", "registro", F.col("__fmt").alias("formato"), F.col("__why").alias("motivo"))
     return good, bad
 
@@ -106,7 +109,7 @@ def parse_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...] =
     ``store`` the parsed records, or the files are parsed for each.
     """
     tagged = _tagged_delimited(files, fmt, fields, ())
-    return _divided(storage.cut_lineage(tagged) if store else tagged, fields, ())
+    return _divided(storage.cut_lineage(tagged) if store else tagged)
 
 
 def _tagged_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...], carry: tuple[str, ...]) -> DataFrame:
@@ -130,10 +133,10 @@ def _tagged_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...]
     bad_quote = unterminated(F.col("__written"))
     bad_count = F.size("__vals") != F.size("__hdr")
     reason = F.when(bad_quote, F.lit("unterminated_quote")).when(bad_count, F.lit("field_count"))
-    place = {name: F.array_position("__hdr", name).cast("int") for name in fields}
+    place = [(name, F.array_position("__hdr", name).cast("int")) for name in fields]
     return rows.withColumn("__why", reason).select(
         *keep, "file_id", "registro", "__fmt", "__why",
-        *[F.when(F.col("__why").isNull() & (at > 0), F.element_at("__vals", at)).alias(name) for name, at in place.items()],
+        F.struct(*[F.when(F.col("__why").isNull() & (at > 0), F.element_at("__vals", at)).alias(name) for name, at in place]).alias("__fields"),
     )
 
 
@@ -170,7 +173,7 @@ def _one_object(text: Column) -> Column:
 
 def parse_ndjson(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS) -> tuple[DataFrame, DataFrame]:
     """One JSON object per non-blank line; registro is the line number."""
-    return _divided(storage.cut_lineage(_tagged_ndjson(files, fields, ())), fields, ())
+    return _divided(storage.cut_lineage(_tagged_ndjson(files, fields, ())))
 
 
 def _tagged_ndjson(files: DataFrame, fields: tuple[str, ...], carry: tuple[str, ...]) -> DataFrame:
@@ -181,13 +184,14 @@ def _tagged_ndjson(files: DataFrame, fields: tuple[str, ...], carry: tuple[str,
     schema = ", ".join(f"`{n}` string" for n in fields)
     ok = _one_object(F.col("__line"))
     return lines.select(
-        *keep, "file_id", "registro", F.from_json(F.when(ok, F.col("__line")), schema).alias("__r"), F.when(~ok, F.lit("bad_json")).alias("__why")
-    ).select(*keep, "file_id", "registro", F.lit("ndjson").alias("__fmt"), "__why", *[F.col(f"__r.{n}").alias(n) for n in fields])
+        *keep, "file_id", "registro", F.lit("ndjson").alias("__fmt"), F.when(~ok, F.lit("bad_json")).alias("__why"),
+        F.from_json(F.when(ok, F.col("__line")), schema).alias("__fields"),
+    )
 
 
 def parse_json_tables(files: DataFrame, fields: tuple[str, ...] = DELIVERY_FIELDS) -> tuple[DataFrame, DataFrame]:
     """``{"columns": [...], "rows": [...]}`` documents; rows are arrays or objects."""
-    return _divided(storage.cut_lineage(_tagged_json_tables(files, fields, ())), fields, ())
+    return _divided(storage.cut_lineage(_tagged_json_tables(files, fields, ())))
 
 
 def _tagged_json_tables(files: DataFrame, fields: tuple[str, ...], carry: tuple[str, ...]) -> DataFrame:
@@ -215,7 +219,7 @@ def _tagged_json_tables(files: DataFrame, fields: tuple[str, ...], carry: tuple[
         from_obj = F.col("__obj").getItem(name)
         return F.when(F.col("__arr").isNotNull(), from_arr).otherwise(from_obj).alias(name)
 
-    return rows.select(*keep, "file_id", "registro", F.lit("json").alias("__fmt"), "__why", *[value(n) for n in fields])
+    return rows.select(*keep, "file_id", "registro", F.lit("json").alias("__fmt"), "__why", F.struct(*[value(n) for n in fields]).alias("__fields"))
 
 
 def parse_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -265,13 +269,13 @@ def tag_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def parse_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, quarantine) of delivered files of all formats. Files are parsed once, and the outcome is stored for both."""
-    good, bad = _divided(storage.cut_lineage(tag_deliveries(deliveries)), DELIVERY_FIELDS, ("formato", "nome"))
+    good, bad = _divided(storage.cut_lineage(tag_deliveries(deliveries)), ("formato", "nome"))
     return good.select("formato", "nome", *RECORD_COLUMNS), bad
 
 
 def quarantined(deliveries: DataFrame) -> DataFrame:
     """Only the quarantine of ``parse_deliveries``."""
-    return _divided(tag_deliveries(deliveries), DELIVERY_FIELDS, ())[1]
+    return _divided(tag_deliveries(deliveries))[1]
 
 
 def text_files(spark, path: str) -> DataFrame:

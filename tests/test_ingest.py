@@ -164,3 +164,10 @@ def test_incomplete_json_and_unknown_formats(spark):
     )
     assert good == {(0, 1): ("a", None), (0, 2): ("b", "M"), (0, 3): (None, "F"), (1, 3): ("c", None)}
     assert bad == {(1, 1, "bad_json"), (1, 2, "bad_json"), (2, 0, "unknown_format"), (3, 0, "unknown_format")}
+
+
+def test_delimited_fields_may_have_any_name(spark):
+    files = spark.createDataFrame([(1, 'registro,a.b,x`y\n1,2,3\n4,"5\n')], "file_id long, conteudo string")
+    good, bad = DV.parse_delimited(files, "csv", ("registro", "a.b", "x`y"))
+    assert [tuple(r) for r in good.collect()] == [(1, 1, "1", "2", "3")]
+    assert [tuple(r) for r in bad.collect()] == [(1, 2, "csv", "unterminated_quote")]
