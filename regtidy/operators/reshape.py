@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regtidy.operators.sequence import position_key
+from regtidy.operators.sequence import position_key, row_sized
 
 
 def _blank(c: Column, t: T.DataType) -> Column:
@@ -50,10 +50,10 @@ def remap_rows(df: DataFrame, pos: str, mapping: DataFrame) -> DataFrame:
     """
     cols = [c for c in df.columns if c != pos]
     m = mapping.select(F.col("old_pos").alias("__old"), F.col("new_pos").alias("__new"))
-    j = m.join(df, position_key(m["__old"], m["__new"]) == position_key(df[pos]), "left")
+    j = m.join(row_sized(df), position_key(m["__old"], m["__new"]) == position_key(df[pos]), "left")
     return j.select(F.col("__new").alias(pos), *[F.col(c) for c in cols])
 
 
 def stitch_by_row_id(parts: list[DataFrame], row_id: str) -> DataFrame:
     """Reassemble column groups produced separately from one table, 1:1 on a stable row id."""
-    return reduce(lambda a, b: a.join(b, row_id, "inner"), parts)
+    return reduce(lambda a, b: a.join(row_sized(b), row_id, "inner"), parts)

@@ -23,6 +23,12 @@ def test_remap_and_stitch(spark):
     assert sorted(tuple(r) for r in stitch_by_row_id([a, b], "id").collect()) == [(1, "x", 10), (2, "y", 20)]
 
 
+def test_column_groups_are_not_gathered_in_the_driver(spark, capsys):
+    parts = [spark.range(3).selectExpr("id", f"id * {i} AS c{i}") for i in range(3)]
+    stitch_by_row_id(parts, "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_nested_conflict_cells(spark):
     # Made-up parent/local/remote versions of one row.
     p = spark.createDataFrame([(1, 70, 1)], "id long, kg int, ordem long")
