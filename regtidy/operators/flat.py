@@ -32,7 +32,7 @@ from regtidy.functions.cells import NULL_TEXT, cell_text, escape_null_text, type
 from regtidy.operators.align import L_POS, R_POS
 from regtidy.operators.diff import exact_equal
 from regtidy.operators.order import suffix_min
-from regtidy.operators.sequence import number_in_order, position_key
+from regtidy.operators.sequence import number_in_order, position_key, row_sized
 
 TAG = "@@"
 POSITIONS = "@:@"
@@ -75,7 +75,7 @@ def flat_layout(left: DataFrame, right: DataFrame, ordered: DataFrame, pos: str,
         # Rows without a partner in this version join on spread surrogates instead of one null key.
         others = [F.col(p) for _, _, p in versions if p != at]
         side = table.select(F.col(pos).alias(f"__{v}p"), *[F.col(c).alias(f"{v}__{c}") for c in table.columns if c in cols])
-        j = j.join(side, position_key(F.col(at), *others, F.col("position")) == position_key(side[f"__{v}p"]), "left")
+        j = j.join(row_sized(side), position_key(F.col(at), *others, F.col("position")) == position_key(side[f"__{v}p"]), "left")
     # The marks are one row.
     j = j.crossJoin(F.broadcast(marks))
     tt = {f.name: f.dataType for f in third.schema.fields} if third is not None else {}
@@ -211,17 +211,17 @@ def apply_flat(target: DataFrame, flat: DataFrame, pos: str, number: str) -> tup
     types = {f.name: f.dataType for f in target.schema.fields}
     held = target.select(F.col(pos).alias("row"), F.array(*[_marked(cell_text(F.col(c), types[c])) for c in columns.old.values()]).alias("held"))
     old = lines.filter("tag <> '+++'").select("linha", "at", "values")
-    placed = storage.cut_lineage(old.join(held, (F.col("at") == F.col("row")) & (F.col("values") == F.col("held"))).select("linha", "row"))
+    placed = storage.cut_lineage(old.join(row_sized(held), (F.col("at") == F.col("row")) & (F.col("values") == F.col("held"))).select("linha", "row"))
     # The others look for the only row left with their values.
-    lost = old.join(placed, "linha", "left_anti").groupBy("values").agg(F.min("linha").alias("linha"), F.count(F.lit(1)).alias("n"))
-    free = held.join(placed, "row", "left_anti").groupBy("held").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("m"))
-    found = lost.filter("n = 1").join(free.filter("m = 1"), F.col("values") == F.col("held")).select("linha", "row")
+    lost = old.join(row_sized(placed), "linha", "left_anti").groupBy("values").agg(F.min("linha").alias("linha"), F.count(F.lit(1)).alias("n"))
+    free = held.join(row_sized(placed), "row", "left_anti").groupBy("held").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("m"))
+    found = lost.filter("n = 1").join(row_sized(free.filter("m = 1")), F.col("values") == F.col("held")).select("linha", "row")
     placed = storage.cut_lineage(placed.unionByName(found))
-    unmatched = old.join(placed, "linha", "left_anti")
+    unmatched = old.join(row_sized(placed), "linha", "left_anti")
 
-    shown = lines.join(placed, "linha", "left").filter("tag = '+++' OR (tag <> '---' AND row IS NOT NULL)")
+    shown = lines.join(row_sized(placed), "linha", "left").filter("tag = '+++' OR (tag <> '---' AND row IS NOT NULL)")
     anchors = shown.filter("row IS NOT NULL AND NOT moved").select("row", "linha")
-    hidden = target.join(placed, target[pos] == placed["row"], "left_anti")
+    hidden = target.join(row_sized(placed), target[pos] == placed["row"], "left_anti")
     # Unmoved rows stand in the same order in both versions.
     slots = suffix_min(anchors.unionByName(hidden.select(F.col(pos).alias("row"), F.lit(None).cast("long").alias("linha"))), "row", "linha", "next")
     slots = slots.filter("linha IS NULL").select("row", F.coalesce("next", F.lit(2**62)).alias("next"))
@@ -229,7 +229,7 @@ def apply_flat(target: DataFrame, flat: DataFrame, pos: str, number: str) -> tup
     def kept(c: str, t: T.DataType) -> Column:
         return F.col(columns.old[c]).cast(t).alias(c) if c in columns.old else F.lit(None).cast(t).alias(c)
 
-    between = hidden.join(slots, hidden[pos] == slots["row"]).select(
+    between = hidden.join(row_sized(slots), hidden[pos] == slots["row"]).select(
         F.col("next").alias("__line"), F.lit(0).alias("__shown"), F.col("row").alias("__row"), *[kept(c, t) for c, t in columns.new.items()])
     listed = shown.select(F.col("linha").alias("__line"), F.lit(1).alias("__shown"), F.lit(0).cast("long").alias("__row"),
                           *[F.col(f"n__{c}").alias(c) for c in columns.new])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from regtidy.functions.cells import cell_text, null_marked
 from regtidy.operators.align import L_POS, P_POS, R_POS, align_three_way
 from regtidy.operators.diff import exact_equal
-from regtidy.operators.sequence import position_key
+from regtidy.operators.sequence import position_key, row_sized
 
 CONFLICT_OPEN, CONFLICT_MID, CONFLICT_SEP = "((( ", " ))) ", " /// "
 
@@ -25,9 +25,9 @@ def with_contents(aligned: DataFrame, parent: DataFrame, local: DataFrame, remot
     rs = remote.select(F.col(pos).alias("__rp"), *[F.col(c).alias(f"r__{c}") for c in remote.columns if c != pos])
     p, l, r = F.col(P_POS), F.col(L_POS), F.col(R_POS)
     return (
-        aligned.join(ps, position_key(p, l, r) == position_key(ps["__pp"]), "left")
-        .join(ls, position_key(l, p, r) == position_key(ls["__lp"]), "left")
-        .join(rs, position_key(r, p, l) == position_key(rs["__rp"]), "left")
+        aligned.join(row_sized(ps), position_key(p, l, r) == position_key(ps["__pp"]), "left")
+        .join(row_sized(ls), position_key(l, p, r) == position_key(ls["__lp"]), "left")
+        .join(row_sized(rs), position_key(r, p, l) == position_key(rs["__rp"]), "left")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from regtidy import storage
 from regtidy.operators.align import L_POS, R_POS
-from regtidy.operators.sequence import number_in_order, position_key, rank_within
+from regtidy.operators.sequence import number_in_order, position_key, rank_within, row_sized
 
 _PID = "__order_pid"
 # Ranks of a moved run that one row expands to at a time.
@@ -56,7 +56,7 @@ def display_order(changes: DataFrame, name: str = "position") -> DataFrame:
         F.col("__l").alias("__dl"), "__anchor"
     )
     end = F.lit(2**62).cast("long")
-    keyed = changes.join(anchors, position_key(changes[L_POS], changes[R_POS]) == position_key(anchors["__dl"]), "left").withColumn(
+    keyed = changes.join(row_sized(anchors), position_key(changes[L_POS], changes[R_POS]) == position_key(anchors["__dl"]), "left").withColumn(
         "__k1", F.when(F.col(R_POS).isNotNull(), F.col(R_POS)).otherwise(F.coalesce(F.col("__anchor"), end))
     ).withColumn("__k2", F.when(F.col(R_POS).isNotNull(), F.lit(1)).otherwise(F.lit(0))).withColumn(
         "__k3", F.when(F.col(R_POS).isNotNull(), F.lit(0)).otherwise(F.col(L_POS))
@@ -73,12 +73,12 @@ def context_rows(ordered: DataFrame, position: str, action: str, n: int = 1, mar
     """
     changed = ordered.filter(F.col(action) != "same").select(F.col(position).alias("__c"))
     near = changed.select(F.explode(F.sequence(F.col("__c") - n, F.col("__c") + n)).alias("__p")).distinct()
-    shown = ordered.join(near, ordered[position] == near["__p"], "left_semi")
+    shown = ordered.join(row_sized(near), ordered[position] == near["__p"], "left_semi")
     if n == 0:
         return shown
-    hidden = ordered.join(near, ordered[position] == near["__p"], "left_anti").select(position)
+    hidden = ordered.join(row_sized(near), ordered[position] == near["__p"], "left_anti").select(position)
     prev = hidden.select((F.col(position) + 1).alias("__next"))
-    starts = hidden.join(prev, hidden[position] == prev["__next"], "left_anti")
+    starts = hidden.join(row_sized(prev), hidden[position] == prev["__next"], "left_anti")
     cols = [c for c in ordered.columns]
     markers = starts.select(*[
         F.col(position) if c == position else (F.lit(marker) if c == action else F.lit(None).cast(ordered.schema[c].dataType)).alias(c)
@@ -96,7 +96,7 @@ def reordered(pairs: DataFrame) -> DataFrame:
     p = storage.cut_lineage(pairs.filter(F.col(L_POS).isNotNull() & F.col(R_POS).isNotNull()).select(L_POS, R_POS))
     by_r = number_in_order(p, [R_POS], "__rr")
     by_l = number_in_order(p, [L_POS], "__rl").select(F.col(R_POS).alias("__r2"), "__rl")
-    j = by_r.join(by_l, by_r[R_POS] == by_l["__r2"])
+    j = by_r.join(row_sized(by_l), by_r[R_POS] == by_l["__r2"])
     return j.agg(F.coalesce(F.bool_or(F.col("__rr") != F.col("__rl")), F.lit(False)).alias("reordered"))
 
 
@@ -111,7 +111,7 @@ def run_summaries(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     p = storage.cut_lineage(pairs.filter(F.col(L_POS).isNotNull() & F.col(R_POS).isNotNull()).select(L_POS, R_POS))
     by_r = number_in_order(p, [R_POS], "__rr")
     by_l = number_in_order(p, [L_POS], "__rl").select(F.col(R_POS).alias("__r2"), "__rl")
-    ranks = by_r.join(by_l, by_r[R_POS] == by_l["__r2"]).select(L_POS, R_POS, "__rr", "__rl").withColumn(
+    ranks = by_r.join(row_sized(by_l), by_r[R_POS] == by_l["__r2"]).select(L_POS, R_POS, "__rr", "__rl").withColumn(
         "__diff", F.col("__rr") - F.col("__rl")
     )
     within = rank_within(ranks, ["__diff"], "__rr", "__k").withColumn("__island", F.col("__rr") - F.col("__k"))
@@ -185,7 +185,7 @@ def moved_rows(pairs: DataFrame) -> DataFrame:
     moved = undecided.select("start_r", "length").limit(0)
     while not undecided.isEmpty():
         waiting = _wait_for_longer(undecided, bits).withColumn("waits", F.lit(True))
-        chosen = undecided.join(waiting, "start_r", "left")
+        chosen = undecided.join(row_sized(waiting), "start_r", "left")
         others = storage.cut_lineage(_mark_crossed(chosen, F.col("waits").isNull()).filter("waits").drop("waits"))
         moved = moved.unionByName(others.filter("crossed").select("start_r", "length"))
         undecided = others.filter("NOT crossed").drop("crossed")
@@ -195,5 +195,5 @@ def moved_rows(pairs: DataFrame) -> DataFrame:
         .repartition("start_r", "from")
         .select(F.explode(F.expr(f"sequence(start_r + from, start_r + least(from + {RANKS_PER_ROW}L, length) - 1)")).alias("__rr"))
     )
-    flagged = ranks.join(moved_ranks.withColumn("moved", F.lit(True)), "__rr", "left")
+    flagged = ranks.join(row_sized(moved_ranks.withColumn("moved", F.lit(True))), "__rr", "left")
     return flagged.select(L_POS, R_POS, F.coalesce("moved", F.lit(False)).alias("moved"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regtidy import storage
+from regtidy.operators.sequence import row_sized
 
 
 # A key with at least this many rows is handled map-side.
@@ -38,5 +39,5 @@ def attach_key_facts(rows: DataFrame, facts: DataFrame, keys: list[str], weight:
     out_cols = [F.col(c) for c in rows.columns] + [F.col(c) for c in fact_cols]
     hot_part = rows.join(F.broadcast(hot), on(hot), "inner").select(*out_cols)
     light_rows = rows.join(F.broadcast(hot.select(*[f"__f_{k}" for k in keys])), on(hot), "left_anti")
-    cold_part = light_rows.join(cold, on(cold), "inner").select(*out_cols)
+    cold_part = light_rows.join(row_sized(cold), on(cold), "inner").select(*out_cols)
     return hot_part.unionByName(cold_part)

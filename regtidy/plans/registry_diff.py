@@ -14,7 +14,7 @@ from regtidy import storage
 from regtidy.operators import align as A
 from regtidy.operators import compare as C
 from regtidy.operators import diff as D
-from regtidy.operators.sequence import position_key
+from regtidy.operators.sequence import position_key, row_sized
 from regtidy.operators.skew import attach_key_facts
 from regtidy.sources.registry import read_registry
 
@@ -158,7 +158,7 @@ def renamed_column_scores(pai: DataFrame, rem: DataFrame) -> list[tuple[str, str
     pairs = A.unique_pairs(pai, rem, [KEY], POS)
     lsel = pai.select(F.col(POS).alias("__lp"), *[F.col(a).alias(f"l__{a}") for a in lonly])
     rsel = rem.select(F.col(POS).alias("__rp"), *[F.col(b).alias(f"r__{b}") for b in ronly])
-    paired = pairs.join(lsel, pairs[A.L_POS] == lsel["__lp"]).join(rsel, pairs[A.R_POS] == rsel["__rp"])
+    paired = pairs.join(row_sized(lsel), pairs[A.L_POS] == lsel["__lp"]).join(row_sized(rsel), pairs[A.R_POS] == rsel["__rp"])
     # One row per candidate pair: bounded by the schema, not the data.
     return [(r["l_coluna"], r["r_coluna"], r["concordancia"]) for r in C.text_agreement(paired, candidates).collect()]
 
@@ -218,7 +218,7 @@ def align_rows_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
     out = A.pair_neighbours(A.align_without_key(pai, rem, POS, columns), pai, rem, POS, columns)
     ids_l = pai.select(F.col(POS).alias("__lp"), F.col(KEY).alias("__lid"))
     ids_r = rem.select(F.col(POS).alias("__rp"), F.col(KEY).alias("__rid"))
-    j = out.join(ids_l, position_key(out[A.L_POS], out[A.R_POS]) == position_key(ids_l["__lp"]), "left").join(
-        ids_r, position_key(F.col(A.R_POS), F.col(A.L_POS)) == position_key(ids_r["__rp"]), "left")
+    j = out.join(row_sized(ids_l), position_key(out[A.L_POS], out[A.R_POS]) == position_key(ids_l["__lp"]), "left").join(
+        row_sized(ids_r), position_key(F.col(A.R_POS), F.col(A.L_POS)) == position_key(ids_r["__rp"]), "left")
     return j.select(F.coalesce("__lid", "__rid").alias(KEY), F.col(A.L_POS).alias("l_ordem"),
                     F.col(A.R_POS).alias("r_ordem"), F.col("subset").alias("colunas"))

@@ -13,7 +13,7 @@ from regtidy.functions.cells import cell_text
 from regtidy.operators import align as A
 from regtidy.operators.flat import TAG, THIRD_POS, apply_flat, flat_layout, read_flat, split_head
 from regtidy.operators.order import context_rows, display_order, moved_rows
-from regtidy.operators.sequence import position_key
+from regtidy.operators.sequence import position_key, row_sized
 from regtidy.plans.registry_diff import KEY, POS, _versions, registry_changes, renamed_columns
 from regtidy.sources import deliveries
 from regtidy.sources.delimited import SEPARATORS, write_ordered_table
@@ -31,7 +31,7 @@ def changed_cells(pai: DataFrame, rem: DataFrame, changes: DataFrame) -> DataFra
     upd = changes.filter(F.col("action") == "update").select(A.L_POS, A.R_POS, "changed")
     lm = pai.select(F.col(POS).alias("__lp"), _text_map(pai).alias("__lv"))
     rm = rem.select(F.col(POS).alias("__rp"), _text_map(rem).alias("__rv"))
-    j = upd.join(lm, upd[A.L_POS] == lm["__lp"]).join(rm, upd[A.R_POS] == rm["__rp"])
+    j = upd.join(row_sized(lm), upd[A.L_POS] == lm["__lp"]).join(row_sized(rm), upd[A.R_POS] == rm["__rp"])
     return j.select(A.L_POS, A.R_POS, F.explode("changed").alias("column"), "__lv", "__rv").select(
         A.L_POS, A.R_POS, "column",
         F.struct(F.element_at("__lv", F.col("column")).alias("before"),
@@ -86,7 +86,7 @@ def _shown_changes(pai: DataFrame, rem: DataFrame) -> DataFrame:
     """The changes between two versions in display order, moved rows among them, with one unchanged row on each side."""
     changes = storage.cut_lineage(registry_changes(pai, rem))
     moved = moved_rows(changes).filter("moved").select(F.col(A.L_POS).alias("__ml"), "moved")
-    marked = changes.join(moved, position_key(changes[A.L_POS], changes[A.R_POS]) == position_key(moved["__ml"]), "left").drop("__ml")
+    marked = changes.join(row_sized(moved), position_key(changes[A.L_POS], changes[A.R_POS]) == position_key(moved["__ml"]), "left").drop("__ml")
     action = F.when((F.col("action") == "same") & F.col("moved"), F.lit("move")).otherwise(F.col("action"))
     return context_rows(storage.cut_lineage(display_order(marked.withColumn("action", action), "position")), "position", "action", 1)
 
@@ -146,7 +146,7 @@ def three_way_layout(pai: DataFrame, loc: DataFrame, rem: DataFrame) -> DataFram
     partners = A.align_three_way(*tables, [KEY], POS).filter(F.col(A.P_POS).isNotNull() & F.col(A.L_POS).isNotNull()).select(
         F.col(A.P_POS).alias("__pp"), F.col(A.L_POS).alias(THIRD_POS))
     shown = _shown_changes(tables[0], rem)
-    shown = shown.join(partners, position_key(shown[A.L_POS], shown[A.R_POS], shown["position"]) == position_key(partners["__pp"]), "left").drop("__pp")
+    shown = shown.join(row_sized(partners), position_key(shown[A.L_POS], shown[A.R_POS], shown["position"]) == position_key(partners["__pp"]), "left").drop("__pp")
     marks = separator_for(*tables).crossJoin(longest_run(tables, "(-*)!", -1)).select(
         F.col("separador").alias("sep"), F.concat(F.repeat(F.lit("-"), F.col("m") + 1), F.lit("!"), "separador").alias("mark"))
     return flat_layout(tables[0], rem, shown, POS, marks, renames, tables[1])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regtidy.operators import align as A
 from regtidy.operators import order as O
 from regtidy.operators import reshape
+from regtidy.operators.sequence import row_sized
 from regtidy.plans.registry_diff import KEY, POS, _versions, registry_changes
 
 CONTEXT_ROWS = 1
@@ -41,7 +42,7 @@ def detect_moved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     pai, rem = _versions(spark, data_dir, "pai", "remoto")
     pairs = A.unique_pairs(pai, rem, [KEY], POS)
     moved = O.moved_rows(pairs)
-    return moved.join(pairs.select(KEY, F.col(A.L_POS).alias("__lp")), moved[A.L_POS] == F.col("__lp")).select(
+    return moved.join(row_sized(pairs.select(KEY, F.col(A.L_POS).alias("__lp"))), moved[A.L_POS] == F.col("__lp")).select(
         KEY, F.col(A.L_POS).alias("l_ordem"), F.col(A.R_POS).alias("r_ordem"), F.col("moved").alias("movida")
     )
 

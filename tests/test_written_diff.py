@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from regtidy.operators import flat as L
 from regtidy.plans import registry_interchange as X
+from regtidy.plans.registry_diff import registry_changes
 from regtidy.plans.registry_merge import merge_conflicts
 from regtidy.sources.registry import read_registry
 
@@ -29,6 +30,13 @@ def test_lines_find_rows_whose_positions_changed(spark, mid_dir, diff):
     assert _rows(rows, "posicao") == _rows(read_registry(spark, mid_dir, "remoto"), "ordem")
 
 
+def test_lines_and_rows_are_not_gathered_in_the_driver(spark, mid_dir, diff, capsys):
+    pai, rem = (read_registry(spark, mid_dir, v) for v in ("pai", "remoto"))
+    registry_changes(pai, rem).explain()
+    L.apply_flat(pai, diff, "ordem", "posicao")[1].explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_lines_without_a_row_are_reported_and_change_nothing(spark, mid_dir, diff):
     # Made-up edit of the older version: the row of one deleting line now holds another note.
     line = diff.filter(F.col(L.TAG) == "---").orderBy("linha").first()
