@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from regtidy.functions.cells import cell_text, typed_value
 from regtidy.operators.align import L_POS, R_POS
-from regtidy.operators.sequence import position_key
+from regtidy.operators.sequence import position_key, row_sized
 from regtidy.operators.skew import attach_key_facts
 
 VALUE_ENTRY = T.StructType([T.StructField("coluna", T.StringType()), T.StructField("valor", T.StringType())])
@@ -37,11 +37,11 @@ def apply_changes(target: DataFrame, changes: DataFrame, source: DataFrame, pos:
     t = target.select(F.col(pos).alias("__tp"), *[F.col(c).alias(f"t__{c}") for c in cols])
     s = source.select(F.col(pos).alias("__sp"), *[F.col(c).alias(f"s__{c}") for c in cols])
     ch = changes.select(F.col(L_POS).alias("__cl"), F.col(R_POS).alias("__cr"), "action", "changed")
-    tc = t.join(ch, position_key(F.col("__tp")) == position_key(F.col("__cl"), F.col("__cr")), "full_outer").filter(
+    tc = t.join(row_sized(ch), position_key(F.col("__tp")) == position_key(F.col("__cl"), F.col("__cr")), "full_outer").filter(
         (F.col("action").isNull() | (F.col("action") != "delete"))
         & (F.col("__tp").isNotNull() | (F.col("action") == "insert"))
     )
-    j = tc.join(s, position_key(F.col("__cr"), F.col("__tp")) == position_key(F.col("__sp")), "left")
+    j = tc.join(row_sized(s), position_key(F.col("__cr"), F.col("__tp")) == position_key(F.col("__sp")), "left")
     changed = F.coalesce(F.col("changed"), F.array().cast("array<string>"))
 
     def value(c: str):
@@ -59,7 +59,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, source: DataFrame, pos:
 def unmatched_changes(target: DataFrame, changes: DataFrame, pos: str) -> DataFrame:
     """Change rows that name a target row (update or delete) the target does not have."""
     named = changes.filter(F.col("action").isin("update", "delete"))
-    return named.join(target.select(F.col(pos).alias("__tp")), named[L_POS] == F.col("__tp"), "left_anti")
+    return named.join(row_sized(target.select(F.col(pos).alias("__tp"))), named[L_POS] == F.col("__tp"), "left_anti")
 
 
 def change_records(changes: DataFrame, left: DataFrame, right: DataFrame, key: str, pos: str) -> DataFrame:
@@ -70,21 +70,22 @@ def change_records(changes: DataFrame, left: DataFrame, right: DataFrame, key: s
     delete, null. The key is the condition (left key for update and delete).
     """
     rcols = [f for f in right.schema.fields if f.name != pos]
-    rsel = right.select(F.col(pos).alias("__rp"), F.col(key).alias("__rkey"),
-                        F.create_map(*[x for f in rcols for x in (F.lit(f.name), cell_text(F.col(f.name), f.dataType))]).alias("__vals"),
-                        F.array(*[F.struct(F.lit(f.name).alias("coluna"), cell_text(F.col(f.name), f.dataType).alias("valor"))
-                                  for f in rcols]).alias("__all"))
+    rsel = right.select(*[F.col(c).alias(f"r__{c}") for c in right.columns])
+    # Rows travel to the join as they are; names and texts of their cells are added to the joined ones.
+    cells = [(F.lit(f.name), cell_text(F.col(f"r__{f.name}"), f.dataType)) for f in rcols]
+    by_name = F.create_map(*[x for cell in cells for x in cell])
+    every = F.array(*[F.struct(name.alias("coluna"), text.alias("valor")) for name, text in cells])
     lsel = left.select(F.col(pos).alias("__lp"), F.col(key).alias("__lkey"))
     live = changes.filter(F.col("action") != "same")
-    j = live.join(rsel, position_key(live[R_POS], live[L_POS]) == position_key(rsel["__rp"]), "left").join(
-        lsel, position_key(F.col(L_POS), F.col(R_POS)) == position_key(lsel["__lp"]), "left")
+    j = live.join(row_sized(rsel), position_key(live[R_POS], live[L_POS]) == position_key(rsel[f"r__{pos}"]), "left").join(
+        row_sized(lsel), position_key(F.col(L_POS), F.col(R_POS)) == position_key(lsel["__lp"]), "left")
     values = (
         F.when(F.col("action") == "update",
-               F.transform(F.col("changed"), lambda c: F.struct(c.alias("coluna"), F.col("__vals")[c].alias("valor"))))
-        .when(F.col("action") == "insert", F.col("__all"))
+               F.transform(F.col("changed"), lambda c: F.struct(c.alias("coluna"), by_name[c].alias("valor"))))
+        .when(F.col("action") == "insert", every)
         .otherwise(F.lit(None).cast(T.ArrayType(VALUE_ENTRY)))
     )
-    cond = F.when(F.col("action") == "insert", F.col("__rkey")).otherwise(F.col("__lkey"))
+    cond = F.when(F.col("action") == "insert", F.col(f"r__{key}")).otherwise(F.col("__lkey"))
     return j.select(F.col("action"), cond.alias(key), F.col(L_POS), F.col(R_POS), values.cast(T.ArrayType(VALUE_ENTRY)).alias("values"))
 
 
@@ -106,12 +107,12 @@ def apply_records(target: DataFrame, records: DataFrame, key: str) -> tuple[Data
         F.max_by("valor", "__o").alias("valor"))
     sets = cells.groupBy("__k").agg(F.map_from_entries(F.collect_list(F.struct("coluna", "valor"))).alias("__set"))
     dk = deletes.withColumnRenamed("__k", "__dk")
-    per_key = dk.join(sets, F.col("__dk").eqNullSafe(F.col("__k")), "full_outer").select(
+    per_key = dk.join(row_sized(sets), F.col("__dk").eqNullSafe(F.col("__k")), "full_outer").select(
         F.when(F.col("__del").isNotNull(), F.col("__dk")).otherwise(F.col("__k")).alias("__k"),
         F.coalesce(F.col("__del"), F.lit(False)).alias("__del"), "__set")
     weights = target.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__w"))
     # One row per target key (no key can be hot here), then attached to the rows skew-safely.
-    facts = weights.join(per_key.withColumnRenamed("__k", "__pk"), F.col("__k").eqNullSafe(F.col("__pk")), "left").select(
+    facts = weights.join(row_sized(per_key.withColumnRenamed("__k", "__pk")), F.col("__k").eqNullSafe(F.col("__pk")), "left").select(
         F.col("__k").alias(key), F.coalesce(F.col("__del"), F.lit(False)).alias("__del"), "__set", "__w"
     )
     rows = attach_key_facts(target, facts, [key], "__w")
@@ -129,6 +130,6 @@ def apply_records(target: DataFrame, records: DataFrame, key: str) -> tuple[Data
     # Missing keys are found among distinct ones; many records may name the same key.
     named = recs.filter(F.col("action").isin("update", "delete")).select("action", "__k")
     missing = named.groupBy("__k").agg(F.count(F.lit(1)).alias("__w")).join(
-        weights.select(F.col("__k").alias("__tk")), F.col("__k").eqNullSafe(F.col("__tk")), "left_anti")
+        row_sized(weights.select(F.col("__k").alias("__tk"))), F.col("__k").eqNullSafe(F.col("__tk")), "left_anti")
     unmatched = attach_key_facts(named, missing, ["__k"], "__w").select("action", F.col("__k").alias(key))
     return updated.unionByName(added), unmatched

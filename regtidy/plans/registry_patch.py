@@ -88,7 +88,8 @@ def patch_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     pai, rem = _versions(spark, data_dir, "pai", "remoto")
     # The records treat remote-only columns as new, so the stored table only gains them (null).
     stored = storage.publish_version(C.cast_like(pai, rem.schema, {}).drop(POS), PATCHED_TABLE)
-    recs = P.change_records(registry_changes(pai, rem), pai, rem, KEY, POS)
+    # The records are read several times, and each reading would compare both versions again.
+    recs = storage.cut_lineage(P.change_records(registry_changes(pai, rem), pai, rem, KEY, POS))
     new_rows, unmatched = P.apply_records(stored, recs, KEY)
     n_unmatched = unmatched.count()
     if n_unmatched:

@@ -27,6 +27,19 @@ def test_stored_patch_equals_patch_rows(spark, small_dir):
     assert _multiset(stored) == _multiset(registry_patch.patch_rows(spark, small_dir))
 
 
+def test_change_records_are_computed_once(spark, small_dir, capsys, monkeypatch):
+    apply_records = registry_patch.P.apply_records
+
+    def explained(target, records, key):
+        records.explain()
+        return apply_records(target, records, key)
+
+    monkeypatch.setattr(registry_patch.P, "apply_records", explained)
+    registry_patch.patch_stored_table(spark, small_dir)
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Join" not in plan
+
+
 def test_patch_schema_matches_remote_schema(spark, small_dir):
     out = registry_patch.patch_schema(spark, small_dir)
     rem = read_registry(spark, small_dir, "remoto")
