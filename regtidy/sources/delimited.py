@@ -24,22 +24,27 @@ from regtidy.functions.cells import NULL_TEXT, escape_null_text
 SEPARATORS = {"csv": ",", "tsv": "\t", "ssv": ";", "psv": "\U0001F4A9"}
 CRLF = "\r\n"
 
+# Characters that a field must not begin or end with unless it is quoted.
+WHITESPACE = " \t\n\x0b\f\r"
+
+# Types whose text never holds a separator, a quote, a line end or outer spaces.
+PLAIN_TYPES = (T.IntegralType, T.FractionalType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 # Rows per written part file; keeps every file small enough to be read back as one value.
 MAX_ROWS_PER_FILE = 100_000
 
 
 def format_field(c: Column, t: T.DataType, sep: str) -> Column:
     """One field as written: quoted when needed, null as unquoted NULL."""
+    if isinstance(t, PLAIN_TYPES):
+        return F.coalesce(c.cast("string"), F.lit(NULL_TEXT))
     text = c if isinstance(t, T.StringType) else c.cast("string")
-    text = escape_null_text(text)
-    needs_quote = (
-        (text == "")
-        | text.contains(sep)
-        | text.rlike('["\\r\\n]')
-        | text.rlike("^\\s|\\s$")
-    )
+    needs_quote = (text == "") | (F.btrim(text, F.lit(WHITESPACE)) != text)
+    for mark in (sep, '"', "\r", "\n"):
+        needs_quote = needs_quote | text.contains(mark)
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.isNull(), F.lit(NULL_TEXT)).when(needs_quote, quoted).otherwise(text)
+    # Text that looks like the null marker never needs quotes.
+    return F.when(text.isNull(), F.lit(NULL_TEXT)).when(needs_quote, quoted).otherwise(escape_null_text(text))
 
 
 def delimited_lines(df: DataFrame, fmt: str = "csv") -> DataFrame:

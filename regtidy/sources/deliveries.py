@@ -31,6 +31,15 @@ QUARANTINE_COLUMNS = ["file_id", "registro", "formato", "motivo"]
 
 
 
+def _computed(**values: Column) -> Column:
+    """Columns to select that are computed once for each row, however many later expressions read them.
+
+    Spark may put a projected expression into every expression that names it, and would parse a record again for each
+    of its fields. It doesn't do so with what a generator returns.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in values.items()])))
+
+
 def _field(sep: str) -> str:
     """Regular expression of one field as written.
 
@@ -65,13 +74,12 @@ def _matches(text: Column, sep: str | Column, pattern) -> Column:
 
 def split_records(content: Column, sep: str | Column) -> Column:
     """Records of a delimited text, trailing blank lines removed."""
-    recs = _matches(content, sep, record_pattern)
-    # The pattern also matches the empty end of the text; drop trailing empty records.
-    last = F.aggregate(
-        F.transform(recs, lambda r, i: F.when(r != "", i + 1).otherwise(F.lit(0))), F.lit(0),
-        lambda acc, x: F.greatest(acc, x),
-    )
-    return F.slice(recs, 1, last)
+    def filled(recs: Column) -> Column:
+        last = F.array_max(F.transform(recs, lambda r, i: F.when(r != "", i + 1).otherwise(F.lit(0))))
+        return F.slice(recs, F.lit(1), F.coalesce(last, F.lit(0)))
+
+    # The pattern also matches the empty end of the text; drop trailing empty records. The text is searched once.
+    return F.get(F.transform(F.array(_matches(content, sep, record_pattern)), filled), F.lit(0))
 
 
 def split_fields(record: Column, sep: str | Column) -> Column:
@@ -81,13 +89,16 @@ def split_fields(record: Column, sep: str | Column) -> Column:
 
 def field_value(token: Column) -> Column:
     """Decode a field: quoted text is literal (doubled quotes undone); unquoted NULL is null, _NULL is NULL."""
-    quoted = F.regexp_replace(F.substring(token, 2, 1 << 30), '"("?)', "$1")
+    # Most quoted text holds no quotes; only the rest needs a search.
+    inner = F.substring(token, F.lit(2), F.length(token) - 2)
+    plain = token.endswith('"') & (F.length(token) > 1) & ~inner.contains('"')
+    quoted = F.when(plain, inner).otherwise(F.regexp_replace(F.substring(token, 2, 1 << 30), '"("?)', "$1"))
     return F.when(token.startswith('"'), quoted).otherwise(unescape_null_text(token))
 
 
 def unterminated(fields: Column) -> Column:
     """True when a quote is still open at the end of the record's fields as written."""
-    return F.exists(fields, lambda t: t.startswith('"') & (F.length(F.regexp_replace(t, '[^"]+', "")) % 2 == 1))
+    return F.exists(fields, lambda t: t.startswith('"') & ((F.length(t) - F.length(F.replace(t, F.lit('"'), F.lit("")))) % 2 == 1))
 
 
 def _divided(tagged: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
@@ -118,23 +129,27 @@ def _tagged_delimited(files: DataFrame, fmt: str | None, fields: tuple[str, ...]
     # A fixed format splits on its separator; otherwise each row's format name picks it.
     sep = SEPARATORS[fmt] if fmt is not None else F.col("__fmt")
     recs = files.select("file_id", *keep, fmt_col.alias("__fmt"), F.col("conteudo")).select(
-        "file_id", *keep, "__fmt", split_records(F.col("conteudo"), sep).alias("__recs")
+        "file_id", *keep, "__fmt", _computed(__recs=split_records(F.col("conteudo"), sep))
+    )
+    headed = recs.select(
+        "file_id", *keep, "__fmt", "__recs", _computed(__hdr=F.transform(split_fields(F.get("__recs", F.lit(0)), sep), field_value))
+    )
+    # Where the fields stand is looked up once for each file. No generated row carries the whole file.
+    placed = headed.select(
+        "file_id", *keep, "__fmt", "__recs",
+        _computed(__width=F.size("__hdr"), __places=F.array(*[F.array_position("__hdr", name).cast("int") for name in fields])),
     )
-    # Header and data are split before exploding, so no generated row carries the whole file.
-    split = recs.select(
-        "file_id", *keep, "__fmt",
-        F.transform(split_fields(F.element_at("__recs", 1), sep), field_value).alias("__hdr"),
-        F.slice(F.col("__recs"), 2, 1 << 30).alias("__data"),
+    rows = placed.select(
+        "file_id", *keep, "__fmt", "__width", "__places", F.posexplode(F.slice("__recs", 2, 1 << 30)).alias("__i", "__rec")
+    ).select("file_id", *keep, "__fmt", "__width", "__places", "__i", _computed(__written=split_fields(F.col("__rec"), sep)))
+    bad_count = F.size("__written") != F.col("__width")
+    reason = F.when(unterminated(F.col("__written")), F.lit("unterminated_quote")).when(bad_count, F.lit("field_count"))
+    parsed = rows.select(
+        "file_id", *keep, "__fmt", "__places", (F.col("__i") + 1).cast("long").alias("registro"),
+        _computed(__vals=F.transform("__written", field_value), __why=reason),
     )
-    rows = split.select("file_id", *keep, "__fmt", "__hdr", F.posexplode("__data").alias("__i", "__rec")).select(
-        "file_id", *keep, "__fmt", "__hdr", (F.col("__i") + 1).cast("long").alias("registro"), "__rec",
-        split_fields(F.col("__rec"), sep).alias("__written"),
-    ).withColumn("__vals", F.transform("__written", field_value))
-    bad_quote = unterminated(F.col("__written"))
-    bad_count = F.size("__vals") != F.size("__hdr")
-    reason = F.when(bad_quote, F.lit("unterminated_quote")).when(bad_count, F.lit("field_count"))
-    place = [(name, F.array_position("__hdr", name).cast("int")) for name in fields]
-    return rows.withColumn("__why", reason).select(
+    place = [(name, F.get("__places", F.lit(i))) for i, name in enumerate(fields)]
+    return parsed.select(
         *keep, "file_id", "registro", "__fmt", "__why",
         F.struct(*[F.when(F.col("__why").isNull() & (at > 0), F.element_at("__vals", at)).alias(name) for name, at in place]).alias("__fields"),
     )

@@ -58,3 +58,14 @@ def test_tricky_text_round_trip(spark, scratch_dir):
         path = f"{scratch_dir}/{fmt}"
         delimited.write_delimited(df, path, fmt)
         assert _ms(delimited.read_delimited(spark, path, df.schema, fmt)) == _ms(df)
+
+
+def test_records_are_parsed_once(spark, scratch_dir, capsys):
+    from regtidy.sources import delimited
+
+    df = spark.range(3).selectExpr("id", "'a' AS a", "'b' AS b")
+    delimited.write_delimited(df, f"{scratch_dir}/once")
+    delimited.read_delimited(spark, f"{scratch_dir}/once", df.schema).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    # The file's records, the header's fields and each record's fields.
+    assert plan.count("regexp_extract_all(") == 3
