apply_written_diff: shuffle short values instead of whole rows

Symptom: the query shuffles many times the size of the two registries it reads.
Evidence: patient ids went through every ordering step, and to find the row of each line all old cells were shuffled as text, twice.
Fix: positions alone name rows while they are ordered; lines and rows are matched by a SHA-256 digest of their cells, and the second search runs only if some line found no row.
Effect: at 1 GB of input CPU 1773 -> 1192 s, shuffle 3.79 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.87 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4248 -> 3379 s, shuffle 22.41 -> 15.31 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.17 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1625 -> 1560 s, shuffle 4.06 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.93 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -193,6 +193,11 @@ class FlatColumns:
                 self.new[column] = T.DataType.fromDDL(rows["@tipo", column].split("->")[-1])
 
 
+def _digest(cells: list[Column]) -> Column:
+    """A row's cells, none of them null, as one short value to compare, however long their texts are."""
+    return F.unhex(F.sha2(F.concat(*[part for c in cells for part in (F.octet_length(c).cast("string"), F.lit(":"), c)]), 256))
+
+
 def apply_flat(target: DataFrame, flat: DataFrame, pos: str, number: str) -> tuple[DataFrame, DataFrame]:
     """Apply a diff in the flat layout to the old version: (the new version, lines that match no row).
 
@@ -203,33 +208,37 @@ def apply_flat(target: DataFrame, flat: DataFrame, pos: str, number: str) -> tup
     head, data = split_head(flat)
     columns = FlatColumns(head)
     parts = {c: _before_after(c) for c in _table_columns(flat)}
+    before = [_marked(parts[c][1]) for c in columns.old]
     lines = storage.cut_lineage(data.filter(F.col(TAG) != HIDDEN).select(
         "linha", F.ltrim(F.col(TAG), F.lit(":")).alias("tag"), F.startswith(TAG, F.lit(":")).alias("moved"),
-        F.split(POSITIONS, ":")[0].try_cast("long").alias("at"), F.array(*[_marked(parts[c][1]) for c in columns.old]).alias("values"),
+        F.split(POSITIONS, ":")[0].try_cast("long").alias("at"), F.array(*before).alias("values"), _digest(before).alias("digest"),
         *[typed_value(parts[c][2], t).alias(f"n__{c}") for c, t in columns.new.items()],
     ))
     types = {f.name: f.dataType for f in target.schema.fields}
-    held = target.select(F.col(pos).alias("row"), F.array(*[_marked(cell_text(F.col(c), types[c])) for c in columns.old.values()]).alias("held"))
-    old = lines.filter("tag <> '+++'").select("linha", "at", "values")
-    placed = storage.cut_lineage(old.join(row_sized(held), (F.col("at") == F.col("row")) & (F.col("values") == F.col("held"))).select("linha", "row"))
-    # The others look for the only row left with their values.
-    lost = old.join(row_sized(placed), "linha", "left_anti").groupBy("values").agg(F.min("linha").alias("linha"), F.count(F.lit(1)).alias("n"))
-    free = held.join(row_sized(placed), "row", "left_anti").groupBy("held").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("m"))
-    found = lost.filter("n = 1").join(row_sized(free.filter("m = 1")), F.col("values") == F.col("held")).select("linha", "row")
-    placed = storage.cut_lineage(placed.unionByName(found))
-    unmatched = old.join(row_sized(placed), "linha", "left_anti")
+    held = target.select(F.col(pos).alias("row"), _digest([_marked(cell_text(F.col(c), types[c])) for c in columns.old.values()]).alias("held"))
+    old = lines.filter("tag <> '+++'")
+    sought = storage.cut_lineage(old.join(row_sized(held), (F.col("at") == F.col("row")) & (F.col("digest") == F.col("held")), "left").select(
+        "linha", "digest", "row"))
+    placed, lost = sought.filter("row IS NOT NULL").select("linha", "row"), sought.filter("row IS NULL")
+    if not lost.isEmpty():
+        # The others look for the only row left with their values.
+        alone = lost.groupBy("digest").agg(F.min("linha").alias("linha"), F.count(F.lit(1)).alias("n")).filter("n = 1")
+        free = held.join(row_sized(placed), "row", "left_anti").groupBy("held").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("m"))
+        found = alone.join(row_sized(free.filter("m = 1")), F.col("digest") == F.col("held")).select("linha", "row")
+        placed = storage.cut_lineage(placed.unionByName(found))
+    unmatched = old.select("linha", "at", "values").join(row_sized(placed), "linha", "left_anti")
 
     shown = lines.join(row_sized(placed), "linha", "left").filter("tag = '+++' OR (tag <> '---' AND row IS NOT NULL)")
     anchors = shown.filter("row IS NOT NULL AND NOT moved").select("row", "linha")
-    hidden = target.join(row_sized(placed), target[pos] == placed["row"], "left_anti")
+    hidden = target.select(F.col(pos).alias("row")).join(row_sized(placed), "row", "left_anti")
     # Unmoved rows stand in the same order in both versions.
-    slots = suffix_min(anchors.unionByName(hidden.select(F.col(pos).alias("row"), F.lit(None).cast("long").alias("linha"))), "row", "linha", "next")
+    slots = suffix_min(anchors.unionByName(hidden.withColumn("linha", F.lit(None).cast("long"))), "row", "linha", "next")
     slots = slots.filter("linha IS NULL").select("row", F.coalesce("next", F.lit(2**62)).alias("next"))
 
     def kept(c: str, t: T.DataType) -> Column:
         return F.col(columns.old[c]).cast(t).alias(c) if c in columns.old else F.lit(None).cast(t).alias(c)
 
-    between = hidden.join(row_sized(slots), hidden[pos] == slots["row"]).select(
+    between = target.join(row_sized(slots), target[pos] == slots["row"]).select(
         F.col("next").alias("__line"), F.lit(0).alias("__shown"), F.col("row").alias("__row"), *[kept(c, t) for c, t in columns.new.items()])
     listed = shown.select(F.col("linha").alias("__line"), F.lit(1).alias("__shown"), F.lit(0).cast("long").alias("__row"),
                           *[F.col(f"n__{c}").alias(c) for c in columns.new])

@@ -84,7 +84,8 @@ def diff_prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shown_changes(pai: DataFrame, rem: DataFrame) -> DataFrame:
     """The changes between two versions in display order, moved rows among them, with one unchanged row on each side."""
-    changes = storage.cut_lineage(registry_changes(pai, rem))
+    # Positions name the rows from here on, so their ids don't travel through the ordering.
+    changes = storage.cut_lineage(registry_changes(pai, rem).drop(KEY))
     moved = moved_rows(changes).filter("moved").select(F.col(A.L_POS).alias("__ml"), "moved")
     marked = changes.join(row_sized(moved), position_key(changes[A.L_POS], changes[A.R_POS]) == position_key(moved["__ml"]), "left").drop("__ml")
     action = F.when((F.col("action") == "same") & F.col("moved"), F.lit("move")).otherwise(F.col("action"))

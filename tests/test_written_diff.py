@@ -37,6 +37,32 @@ def test_lines_and_rows_are_not_gathered_in_the_driver(spark, mid_dir, diff, cap
     assert "BroadcastHashJoin" not in capsys.readouterr().out
 
 
+def test_only_short_values_are_dealt_out_to_find_rows(spark, mid_dir, diff, capsys, monkeypatch):
+    pai, rem = (read_registry(spark, mid_dir, v) for v in ("pai", "remoto"))
+    assert "id_paciente" not in X._shown_changes(pai, rem).columns
+    store = L.storage.cut_lineage
+    monkeypatch.setattr(L.storage, "cut_lineage", lambda df: df.explain() or store(df))
+    capsys.readouterr()
+    L.apply_flat(pai, diff, "ordem", "posicao")
+    joins = [line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line]
+    assert any("digest" in j for j in joins) and not any("values" in j for j in joins)
+
+
+@pytest.mark.parametrize("shift", [0, 100])
+def test_equal_rows_and_null_cells(spark, shift):
+    # Made-up table versions with null and repeated ids, and rows that are equal but for their position.
+    cells = [(None, "a"), (None, "a"), ("k", None), ("k", ""), ("", "NULL"), ("ab", "c"), ("a", "bc"), ("z", "q")]
+    left = spark.createDataFrame([(i, *c) for i, c in enumerate(cells, 1)], "ordem long, id_paciente string, v string")
+    new = [*cells[:1], *cells[2:5], ("ab", None), *cells[6:]]
+    right = spark.createDataFrame([(i, *c) for i, c in enumerate(new, 1)], left.schema)
+    marks = X.separator_for(left, right).select(F.col("separador").alias("sep"))
+    flat = L.flat_layout(left, right, X._shown_changes(left, right), "ordem", marks)
+    rows, unmatched = L.apply_flat(left.withColumn("ordem", F.col("ordem") + shift), flat, "ordem", "n_row")
+    # Elsewhere than at their old positions, equal rows can't be told apart: their lines change nothing.
+    assert unmatched.count() == (2 if shift else 0)
+    assert _rows(rows, "n_row") == [repr(c) for c in (new[:3] + cells[:2] + new[3:] if shift else new)]
+
+
 def test_lines_without_a_row_are_reported_and_change_nothing(spark, mid_dir, diff):
     # Made-up edit of the older version: the row of one deleting line now holds another note.
     line = diff.filter(F.col(L.TAG) == "---").orderBy("linha").first()
